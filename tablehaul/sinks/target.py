@@ -90,6 +90,16 @@ def target_schema(spark: SparkSession, target: str) -> StructType | None:
     return stored_schema(spark, version) if version else None
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """Range partitions for a clustered write: the shuffle width, and never fewer than the cores.
+
+    A fixed count keeps adaptive execution from coalescing a small input into
+    one task, which would then write every partition folder's file alone.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def cluster_rows(df: DataFrame, partition_by: str | None, cluster_by: tuple[str, ...] | list[str]) -> DataFrame:
     """Range-partition and sort rows by (partition key, clustering columns).
 
@@ -101,7 +111,7 @@ def cluster_rows(df: DataFrame, partition_by: str | None, cluster_by: tuple[str,
     if not keys:
         return df
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
-    ranged = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], tiebreak)
+    ranged = df.repartitionByRange(write_tasks(df.sparkSession), *[F.col(k).asc_nulls_first() for k in keys], tiebreak)
     return ranged.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
 
 
