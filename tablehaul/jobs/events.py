@@ -55,16 +55,18 @@ NET_CHANGES_BETWEEN_TRANSACTIONS_SQL = (
     + SNAPSHOT_CTES_SQL.format(w=MID_WATERMARK_SQL.format(f=667)).replace("committed", "c2").replace(
         "snapshot AS", "s2 AS")
     + """
-SELECT s2.*, CASE WHEN s1.shipment_id IS NULL THEN 'insert' ELSE 'update' END AS change
-FROM s2 LEFT JOIN s1 ON s1.shipment_id = s2.shipment_id
-WHERE s1.shipment_id IS NULL
-   OR s1.account_id IS DISTINCT FROM s2.account_id OR s1.status IS DISTINCT FROM s2.status
+SELECT s2.*, 'insert' AS change FROM s2
+WHERE NOT EXISTS (SELECT 1 FROM s1 WHERE s1.shipment_id IS NOT DISTINCT FROM s2.shipment_id)
+UNION ALL
+SELECT s2.*, 'update' AS change FROM s2 JOIN s1 ON s1.shipment_id IS NOT DISTINCT FROM s2.shipment_id
+WHERE s1.account_id IS DISTINCT FROM s2.account_id OR s1.status IS DISTINCT FROM s2.status
    OR s1.amount IS DISTINCT FROM s2.amount OR s1.weight_kg IS DISTINCT FROM s2.weight_kg
    OR s1.origin IS DISTINCT FROM s2.origin OR s1.destination IS DISTINCT FROM s2.destination
    OR s1.remarks IS DISTINCT FROM s2.remarks
    OR s1.ctl_last_source_update IS DISTINCT FROM s2.ctl_last_source_update OR s1.dt IS DISTINCT FROM s2.dt
 UNION ALL
-SELECT s1.*, 'delete' AS change FROM s1 WHERE s1.shipment_id NOT IN (SELECT shipment_id FROM s2)"""
+SELECT s1.*, 'delete' AS change FROM s1
+WHERE NOT EXISTS (SELECT 1 FROM s2 WHERE s2.shipment_id IS NOT DISTINCT FROM s1.shipment_id)"""
 )
 
 SHIPMENT_VERSION_HISTORY_SQL = """

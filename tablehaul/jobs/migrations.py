@@ -38,11 +38,12 @@ from tablehaul.jobs.common import (
 from tablehaul.operators.control import offset_for_table
 from tablehaul.operators.cutoff import filter_cutoff
 from tablehaul.operators.partition_keys import convert_partition_key, split_quarantine
-from tablehaul.operators.snapshot import net_changes, snapshot
+from tablehaul.operators.snapshot import snapshot
 from tablehaul.plans import migrate as plan
 from tablehaul.sinks.target import (
     read_target,
     refresh_partitions,
+    replace_changed_keys,
     target_properties,
     upsert,
     write_version,
@@ -379,10 +380,9 @@ def merge_snapshot_into_target(spark: SparkSession, tables_dir: str) -> DataFram
     events, txns = table(spark, tables_dir, ACID_EVENTS), table(spark, tables_dir, TXN_STATES)
     target = f"{job_folder(spark, 'merge_snapshot_into_target')}/target/{SHIPMENTS}"
     write_version(snapshot(events, txns, watermark=w1), target, properties={"watermark": str(w1)})
-    changes = net_changes(read_target(spark, target), snapshot(events, txns, watermark=w2))
-    keep = changes.where(F.col("change") != "delete").drop("change")
-    gone = changes.where(F.col("change") == "delete").select("shipment_id")
-    upsert(spark, target, keep, "shipment_id", gone, properties={"watermark": str(w2)})
+    replace_changed_keys(
+        spark, target, snapshot(events, txns, watermark=w2), "shipment_id", properties={"watermark": str(w2)}
+    )
     return read_target(spark, target)
 
 

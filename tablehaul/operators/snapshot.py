@@ -120,7 +120,7 @@ def net_changes(
     cols = after.columns
     b = before.select(F.struct(*cols).alias("b"), F.col(key).alias("_k"))
     a = after.select(F.struct(*cols).alias("a"), F.col(key).alias("_k2"))
-    joined = b.join(a, b["_k"] == a["_k2"], "full_outer")
+    joined = b.join(a, b["_k"].eqNullSafe(a["_k2"]), "full_outer")
     change = (
         F.when(F.col("b").isNull(), F.lit("insert"))
         .when(F.col("a").isNull(), F.lit("delete"))

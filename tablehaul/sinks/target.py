@@ -193,17 +193,41 @@ def upsert(
 ) -> LoadResult:
     """New version = live rows without changed or deleted keys, plus the changed rows.
 
-    One shuffle by ``key`` for the anti-join; ``changes`` must hold one row per key.
+    One shuffle by ``key`` for the anti-join (NULL keys match each other);
+    ``changes`` must hold one row per key.
     """
     live = read_target(spark, target)
     drop = changes.select(key)
     if deleted_keys is not None:
         drop = drop.unionByName(deleted_keys.select(key))
-    kept = live.join(drop, key, "left_anti")
+    kept = live.join(drop, live[key].eqNullSafe(drop[key]), "left_anti")
     merged = kept.unionByName(changes.select(*live.columns))
     return write_version(merged, target, partition_by=partition_by, cluster_by=cluster_by, properties=properties)
 
 
+def replace_changed_keys(
+    spark: SparkSession,
+    target: str,
+    wanted: DataFrame,
+    key: str,
+    *,
+    properties: dict[str, str] | None = None,
+) -> LoadResult:
+    """Bring ``target`` to exactly ``wanted``, rewriting only the rows of keys that changed.
+
+    A key changed when its multiset of rows differs between the live target
+    and ``wanted`` (``exceptAll`` both ways, exact, NULL keys included). The
+    new version keeps live rows of unchanged keys and takes every wanted row
+    of changed keys, so repeated keys and NULL keys come out right too.
+    """
+    live = read_target(spark, target)
+    wanted = wanted.select(*live.columns)
+    changed = live.exceptAll(wanted).select(key).unionByName(wanted.exceptAll(live).select(key)).distinct()
+    kept = live.join(changed, live[key].eqNullSafe(changed[key]), "left_anti")
+    fresh = wanted.join(changed, wanted[key].eqNullSafe(changed[key]), "left_semi")
+    return write_version(kept.unionByName(fresh), target, properties=properties)
+
+
 @contextmanager
 def staging_copy(df: DataFrame, folder: str):
     """Materialise ``df`` as a flat Parquet copy under a name unique to this run.
