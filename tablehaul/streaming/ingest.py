@@ -55,13 +55,17 @@ def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(with_batch).parquet(path).select(*schema.names)
 
 
-def _identity_match(left: DataFrame, right: DataFrame, key: str) -> F.Column:
-    cond = [left[c] == right[c] for c in IDENTITY]
-    cond.append(left[key].eqNullSafe(right[key]))
-    out = cond[0]
-    for c in cond[1:]:
-        out = out & c
-    return out
+def _keys_renamed(df: DataFrame, key: str) -> DataFrame:
+    """Identity columns under private names, so joins never confuse the two sides."""
+    return df.select(*[F.col(c).alias(f"_k_{c}") for c in (*IDENTITY, key)])
+
+
+def _identity_match(left: DataFrame, keys: DataFrame, key: str) -> F.Column:
+    """Identity equality between ``left`` and a frame from ``_keys_renamed`` (NULL partitions match)."""
+    cond = left[key].eqNullSafe(keys[f"_k_{key}"])
+    for c in IDENTITY:
+        cond = cond & (left[c] == keys[f"_k_{c}"])
+    return cond
 
 
 def maintain_snapshot(
@@ -74,7 +78,9 @@ def maintain_snapshot(
     snapshot partitions holding them are rewritten (current rows of those
     partitions minus the touched identities, plus their live rows). The
     rewrite goes through a per-batch staging copy because Spark cannot
-    overwrite partitions of a dataset the same job reads.
+    overwrite partitions of a dataset the same job reads. Dynamic partition
+    overwrite moves only committed partition folders into place, so their
+    presence (not a ``_SUCCESS`` marker) shows that earlier batches landed.
     """
     work = f"{snapshot_path.rstrip('/')}_staging"
 
@@ -82,13 +88,13 @@ def maintain_snapshot(
         spark = batch.sparkSession
         _write_batch_partitions(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), store, [BATCH_COLUMN])
         events = spark.read.parquet(store).drop(BATCH_COLUMN)
-        touched = batch.select(*IDENTITY, key).distinct()
-        relevant = events.join(touched.alias("t"), _identity_match(events, touched, key), "left_semi")
+        touched = _keys_renamed(batch, key).distinct()
+        relevant = events.join(touched, _identity_match(events, touched, key), "left_semi")
         live = snapshot_with_identity(relevant, txn_states, key)
-        parts = touched.select(key).distinct()
-        if storage.exists(spark, f"{snapshot_path}/_SUCCESS"):
+        parts = batch.select(F.col(key).alias("_part")).distinct()
+        if storage.glob(spark, f"{snapshot_path}/{key}=*"):
             current = spark.read.schema(live.schema).parquet(snapshot_path)
-            in_parts = current.join(parts, current[key].eqNullSafe(parts[key]), "left_semi")
+            in_parts = current.join(parts, current[key].eqNullSafe(parts["_part"]), "left_semi")
             kept = in_parts.join(touched, _identity_match(in_parts, touched, key), "left_anti")
             rows = kept.unionByName(live)
         else:
