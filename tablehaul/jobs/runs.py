@@ -137,3 +137,15 @@ def estimate_migration_duration(spark: SparkSession, tables_dir: str) -> DataFra
     a, b = duration_model(table(spark, tables_dir, RUN_LOG))
     catalog = table(spark, tables_dir, CATALOG).where(F.col("est_rows").isNotNull())
     return catalog.select("table_id", (F.lit(a) + F.lit(b) * F.col("est_rows")).alias("predicted_seconds"))
+
+
+def predict_table_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each catalog table fails in the next run, from catalog, schema and run history."""
+    from tablehaul.jobs.common import SCHEMA_VERSIONS
+    from tablehaul.operators.failure_model import predict_failures
+    from tablehaul.operators.schema_diff import evolution_verdicts
+
+    versions = table(spark, tables_dir, SCHEMA_VERSIONS)
+    return predict_failures(
+        table(spark, tables_dir, CATALOG), evolution_verdicts(versions), versions, table(spark, tables_dir, RUN_LOG)
+    )
