@@ -31,7 +31,8 @@ FROM (SELECT run_id, arg_max(table_id, started_at) AS table_id FROM run_log
 JOIN (SELECT run_id, count(*) AS n_attempts FROM run_log GROUP BY run_id) n USING (run_id)"""
 
 RESTART_SCHEMA_MIGRATION_SQL = """
-WITH chosen AS (SELECT min(run_id) AS run_id FROM run_log WHERE lower(status) = 'running' AND ended_at IS NULL),
+WITH per_table AS (SELECT run_id, table_id, arg_max(status, (attempt, started_at)) AS s FROM run_log GROUP BY ALL),
+chosen AS (SELECT min(run_id) AS run_id FROM per_table WHERE lower(s) NOT IN ('ok', 'success')),
 attempts AS (SELECT r.* FROM run_log r JOIN chosen c USING (run_id)),
 db AS (SELECT DISTINCT t.db_name FROM attempts a JOIN table_catalog t USING (table_id)),
 latest AS (SELECT table_id, arg_max(status, (attempt, started_at)) AS last_status FROM attempts GROUP BY table_id)
@@ -89,11 +90,17 @@ def stopped_run_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("_stuck") == 1).drop("_stuck")
 
 
-def stopped_run_to_restart(spark: SparkSession, tables_dir: str) -> int | None:
-    """The earliest stopped run (metadata: one id reaches the driver)."""
+def run_to_restart(spark: SparkSession, tables_dir: str) -> int | None:
+    """The earliest run left unfinished: some table's latest attempt in it was not a success.
+
+    That covers stopped runs (last attempt still running) and failed ones.
+    Metadata only: one id reaches the driver.
+    """
     log = table(spark, tables_dir, RUN_LOG)
-    stuck = (F.lower("status") == "running") & F.col("ended_at").isNull()
-    return log.where(stuck).agg(F.min("run_id")).first()[0]
+    latest = log.groupBy("run_id", "table_id").agg(
+        F.max_by("status", F.struct("attempt", "started_at")).alias("last_status")
+    )
+    return latest.where(~is_success(F.col("last_status"))).agg(F.min("run_id")).first()[0]
 
 
 def restart_list(log: DataFrame, catalog: DataFrame, run_id: int) -> DataFrame:
@@ -112,8 +119,8 @@ def restart_list(log: DataFrame, catalog: DataFrame, run_id: int) -> DataFrame:
 
 
 def restart_schema_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What a restart of the earliest stopped run must still migrate."""
-    run_id = stopped_run_to_restart(spark, tables_dir)
+    """What a restart of the earliest unfinished (stopped or failed) run must still migrate."""
+    run_id = run_to_restart(spark, tables_dir)
     log, catalog = table(spark, tables_dir, RUN_LOG), table(spark, tables_dir, CATALOG)
     if run_id is None:
         return restart_list(log, catalog, -1)
