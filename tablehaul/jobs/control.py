@@ -104,6 +104,36 @@ WHERE (SELECT "offset" FROM offsets WHERE table_name = 'usage_daily' AND db_name
    OR u.ctl_last_source_update <= CAST((SELECT "offset" FROM offsets
                                         WHERE table_name = 'usage_daily' AND db_name = 'ops') AS BIGINT)"""
 
+# Column changes between each table's latest and previous schema version.
+_SCHEMA_CHANGES_CTES = r"""
+ranked AS (
+    SELECT table_id, version, dense_rank() OVER (PARTITION BY table_id ORDER BY version DESC) AS rk
+    FROM (SELECT DISTINCT table_id, version FROM schema_versions)
+),
+two AS (SELECT table_id FROM ranked GROUP BY table_id HAVING max(rk) >= 2),
+cols AS (
+    SELECT DISTINCT ON (s.table_id, s.version, s.col_pos) s.table_id, r.rk, lower(s.col_name) AS col_name,
+           lower(regexp_replace(s.col_type, '\s+', '', 'g')) AS t, s.is_nullable AS n
+    FROM schema_versions s JOIN ranked r USING (table_id, version)
+    WHERE r.rk <= 2 AND s.table_id IN (SELECT table_id FROM two)
+),
+changes AS (
+    SELECT coalesce(o.table_id, w.table_id) AS table_id, coalesce(o.col_name, w.col_name) AS col_name,
+           CASE WHEN w.t IS NULL THEN 'dropped' WHEN o.t IS NULL THEN 'added' WHEN o.t <> w.t THEN 'retyped'
+                WHEN o.n AND NOT w.n THEN 'tightened' WHEN NOT o.n AND w.n THEN 'relaxed' END AS change
+    FROM (SELECT * FROM cols WHERE rk = 2) o
+    FULL OUTER JOIN (SELECT * FROM cols WHERE rk = 1) w ON o.table_id = w.table_id AND o.col_name = w.col_name
+)"""
+
+SCHEMA_CHANGE_CHECK_SQL = "WITH" + _SCHEMA_CHANGES_CTES + "\nSELECT * FROM changes WHERE change IS NOT NULL"
+
+LOAD_SCHEMA_EVOLUTION_SQL = "WITH" + _SCHEMA_CHANGES_CTES + """
+SELECT table_id, reason IS NULL AS accepted, reason FROM (
+    SELECT two.table_id,
+           CASE WHEN bool_or(change = 'dropped') THEN 'dropped' WHEN bool_or(change = 'retyped') THEN 'retyped'
+                WHEN bool_or(change = 'tightened') THEN 'tightened' END AS reason
+    FROM two LEFT JOIN changes USING (table_id) GROUP BY two.table_id)"""
+
 
 def _catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, CATALOG).select("table_id", "db_name", "table_name")

@@ -43,6 +43,8 @@ CASES = [
     (control.scan_jdbc_query, control.SCAN_JDBC_QUERY_SQL),
     (control.scan_control_table, control.SCAN_CONTROL_TABLE_SQL),
     (control.filter_cutoff, control.FILTER_CUTOFF_SQL),
+    (control.schema_change_check, control.SCHEMA_CHANGE_CHECK_SQL),
+    (control.load_schema_evolution, control.LOAD_SCHEMA_EVOLUTION_SQL),
     (runs.run_history_summary, runs.RUN_HISTORY_SUMMARY_SQL),
     (runs.failure_error_summary, runs.FAILURE_ERROR_SUMMARY_SQL),
     (runs.stopped_run_detection, runs.STOPPED_RUN_DETECTION_SQL),
