@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +49,14 @@ def bounded_sample(rows: DataFrame, key: str, at_most: int) -> DataFrame:
     if n <= at_most:
         return rows
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) < int(at_most / n * (1 << 30)))
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], text: int, at_most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``at_most`` bytes of text (column number ``text``), and at least one row each."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.cast(pc.binary_length(batch.column(text)), pa.int64()), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes) // at_most
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for start, end in zip(edges, edges[1:], strict=False):
+            if end > start:
+                yield batch.slice(start, end - start)

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.llm.frames import cut_lineage, remainder, row_key
+from tablehaul.llm.frames import cut_lineage, remainder, row_key, small_batches
 
 DEPTH = 2
 SYMBOL_SHARE = 1e-4
@@ -55,7 +55,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
             arrays = [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
             return pa.RecordBatch.from_arrays(arrays, names=["word", "n"])
 
-        for texts in batches:
+        for texts in small_batches(batches, 0):
             for text in texts.column(0).to_pylist():
                 counts.update(text_tokens(text))
             if len(counts) > 500_000:
@@ -156,7 +156,7 @@ def next_symbol_counts(texts: DataFrame, symbols, k: int, depth: int, candidates
     """(entry, n): how often each symbol follows each candidate context of ``depth`` symbols."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             ids, position, _ = symbol_stream(batch.column(0).to_pylist(), symbols.value)
             code, length = contexts_before(ids, position, depth, k)
             wanted = (length == depth) & _find(candidates, code)[1]
@@ -219,7 +219,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def by_lookup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, symbols, tree = known.value
         logs = {w: np.log10(n + 1) for w, n in common.items()}
-        for batch in batches:
+        for batch in small_batches(batches, 3):
             texts = batch.column(3).to_pylist()
             ids, position, sizes = symbol_stream(texts, symbols)
             p = np.ones(len(ids))
@@ -241,7 +241,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = known.value[0]
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             keys, words, counts = [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 rest = Counter(t for t in text_tokens(text) if t not in common)
