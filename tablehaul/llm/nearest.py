@@ -89,12 +89,15 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _in_blocks(rows: DataFrame, probes: DataFrame, blocks: Column) -> tuple[DataFrame, DataFrame]:
+    """Deal a cell's rows to its blocks and send each of its probes to all of them."""
+    block = F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block")
+    every = F.explode(F.sequence(F.lit(0), blocks.cast("int") - 1)).alias("block")
+    return rows.select("cell", block, "id", "vector"), probes.select("cell", every, "query_id", "query_vector")
+
+
 def _search(rows: DataFrame, probes: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best of the rows (cell, id, vector) that lie in the cells of each query's probes (cell, query_id, query_vector)."""
-    sizes = rows.groupBy("cell").count().select("cell", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
-    blocks = F.col("blocks")
-    left = rows.join(sizes, "cell").select("cell", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), "id", "vector")
-    right = probes.join(sizes, "cell").select("cell", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "query_id", "query_vector")
+    """The ``k`` best rows for each query among those that share a cell and block with one of its probes."""
 
     def rank(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -109,7 +112,7 @@ def _search(rows: DataFrame, probes: DataFrame, k: int) -> DataFrame:
                     found += [(query, ids[b], score[b]) for b in best if score[b] > -np.inf]
         return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype({"query_id": "int64", "id": "int64", "score": float})
 
-    near = left.groupBy("cell", "block").cogroup(right.groupBy("cell", "block")).applyInPandas(rank, "query_id long, id long, score double")
+    near = rows.groupBy("cell", "block").cogroup(probes.groupBy("cell", "block")).applyInPandas(rank, "query_id long, id long, score double")
     best = near.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -124,10 +127,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     dimensions, n = (lengths["length"], lengths["count"]) if lengths else (1, 0)
     rows = usable_rows.where(F.size("vector") == dimensions)
     queries = rows.where("is_query").select(F.col("id").alias("query_id"), F.col("vector").alias("query_vector"))
-    everything = rows.select(F.lit(0).cast("long").alias("cell"), "id", "vector")
 
     def exactly(some: DataFrame) -> DataFrame:
-        return _search(everything, some.select(F.lit(0).cast("long").alias("cell"), "query_id", "query_vector"), k)
+        one_cell = F.lit(0).cast("long").alias("cell")
+        return _search(*_in_blocks(rows.select(one_cell, "*"), some.select(one_cell, "*"), F.lit(-(-n // BLOCK_ROWS) or 1)), k)
 
     directions = min(5, round(math.log(max(1, n / CELL_ROWS), CELLS_PER_DIRECTION)))
     if directions < 1:
@@ -154,7 +157,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     kind = rows.schema["vector"].dataType.simpleString()
     indexed = rows.select("id", "vector").mapInPandas(cells, f"cell long, id long, vector {kind}")
     probes = queries.mapInPandas(visits, f"cell long, query_id long, query_vector {kind}")
-    found = cut_lineage(_search(indexed, probes, k))
+    sizes = indexed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    dealt = _in_blocks(indexed.join(sizes, "cell"), probes.join(sizes, "cell"), F.col("blocks"))
+    found = cut_lineage(_search(*dealt, k))
     full = found.groupBy("query_id").count().where(F.col("count") >= min(k, n - 1)).select("query_id")
     short = cut_lineage(queries.join(full, "query_id", "left_anti"))
     if short.isEmpty():

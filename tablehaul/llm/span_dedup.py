@@ -6,10 +6,10 @@ occurrence (smallest doc_id, then position) stays and the sentences covered by
 any later one are removed. What is left of a text keeps its own spacing, and a
 text without repeats comes back unchanged.
 
-A sentence ends at ``.``, ``!``, ``?`` or a line break. Runs have
-``run_sentences`` sentences and at least ``min_words`` words, so short phrases
-that occur everywhere are not taken for passages. A single sentence of
-``long_sentence`` words or more counts as a run by itself.
+A sentence ends at ``.``, ``!``, ``?`` or a line break. A run has at least
+``RUN_SENTENCES`` sentences and ``MIN_WORDS`` words, so short phrases that occur
+everywhere are not taken for passages. A single sentence of ``LONG_SENTENCE``
+words or more counts as a run by itself.
 
 Nulls and odd input: a null text stays null, an empty one empty; a text that
 repeats an earlier one as a whole becomes empty but its row stays. Exact
@@ -20,7 +20,9 @@ carried along.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -46,14 +48,15 @@ def sentences(text: str) -> list[str]:
 def spans(text: str | None, run: int = RUN_SENTENCES, min_words: int = MIN_WORDS, long: int = LONG_SENTENCE) -> list[tuple[int, int, int]]:
     """(hash, first sentence, number of sentences) of every run in the text."""
     words = [s.encode("utf-8", "surrogatepass").split() for s in sentences(text or "")]
-    joined, sizes = [b" ".join(w) for w in words], [len(w) for w in words]
-    found = [(joined[k], k, 1) for k, n in enumerate(sizes) if n >= long]
-    found += [
-        (b"\n".join(joined[k : k + run]), k, run)
-        for k in range(len(words) - run + 1)
-        if sum(sizes[k : k + run]) >= min_words
-    ]
-    return [(xxhash.xxh3_64_intdigest(content), at, n) for content, at, n in found]
+    joined, n = [b" ".join(w) for w in words], len(words)
+    before = list(accumulate(map(len, words), initial=0))  # words before each sentence
+    found = {(k, k + 1) for k in range(n) if len(words[k]) >= long}
+    # The shortest run from each sentence on, and the shortest up to each: together they reach both ends of a passage.
+    for k in range(n + 1):
+        end = max(k + run, bisect_left(before, before[k] + min_words))
+        start = min(k - run, bisect_right(before, before[k] - min_words) - 1)
+        found |= ({(k, end)} if end <= n else set()) | ({(start, k)} if start >= 0 else set())
+    return [(xxhash.xxh3_64_intdigest(b"\n".join(joined[a:b])), a, b - a) for a, b in sorted(found)]
 
 
 def span_table(docs: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ class SuffixTree:
         kinds = np.bincount(at, minlength=len(contexts)).astype(float)
         seen = np.bincount(at, counts, minlength=len(contexts))
         parent = self.probability(entries // k, np.full(len(entries), depth - 1), entries % k)
-        gain = np.bincount(at, counts * np.log(counts / totals[at] / parent), minlength=len(contexts))
+        gain = np.bincount(at, counts * np.log(counts / totals[at] / parent), minlength=len(contexts)).astype(float)
         rest, rest_parent = totals - seen, np.maximum(1e-12, 1 - np.bincount(at, parent, minlength=len(contexts)))
         gain += np.where(rest > 0, rest * np.log(np.maximum(rest, 1) / totals / rest_parent), 0)
         keep = gain > 0.5 * (kinds + 1) * np.log(np.maximum(totals, 2))
