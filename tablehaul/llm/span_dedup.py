@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablehaul.llm.frames import free_name, row_key
+from tablehaul.llm.frames import cut_lineage, free_name, row_key
 
 RUN_SENTENCES = 2
 MIN_WORDS = 12
@@ -89,7 +89,8 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
     table = span_table(docs)
     place = F.struct("doc_id", "doc_key", "at")
     # One row for each distinct run leaves a task, so a passage shared by very many documents is no hot key here.
-    firsts = (
+    # Kept apart from the join, whose hot runs Spark can then split over several tasks.
+    firsts = cut_lineage(
         table.groupBy("span")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where(~F.col("first").eqNullSafe(F.col("last")))
