@@ -321,6 +321,8 @@ def jdbc_read_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounds and row counts of 8 entry_id ranges spanning the ledger's min to max."""
     relation = table(spark, tables_dir, LEDGER)
     split = split_for(relation, SPLIT_COLUMN, READ_RANGES)
+    if split is None:  # no ids, no ranges
+        return read_bounds(spark, relation, RangeSplit(SPLIT_COLUMN, 0, 0, 1)).limit(0)
     return read_bounds(spark, relation, split)
 
 
@@ -370,8 +372,8 @@ def merge_ledger_once(spark: SparkSession, ledger: DataFrame, target: str) -> No
     recorded = target_properties(spark, target).get("offset")
     changed = ledger if recorded is None else ledger.where(F.col("row_version") > F.lit(int(recorded)))
     top = changed.agg(F.max("row_version")).first()[0]
-    new_offset = recorded if top is None else str(max(int(top), int(recorded or top)))
-    upsert(spark, target, changed, SPLIT_COLUMN, properties={"offset": new_offset} if new_offset else {})
+    if top is not None:  # else nothing changed, and the live version stays
+        upsert(spark, target, changed, SPLIT_COLUMN, properties={"offset": str(top)})
 
 
 def merge_snapshot_into_target(spark: SparkSession, tables_dir: str) -> DataFrame:

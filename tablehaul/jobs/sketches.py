@@ -49,25 +49,33 @@ def approx_partition_size_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 def approx_heavy_clustering_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meters holding at least 1% of readings, with their counts.
 
-    Counts come from one grouped aggregation (partial aggregation keeps one
-    row per meter and task); the total is a footer-level row count.
+    One pass: each task keeps a frequent-items sketch beside its row count. An
+    estimate is off by far less than a quarter of the wanted share, so that
+    much less is asked of it and no heavy meter is missed.
     """
     usage = table(spark, tables_dir, USAGE_DAILY)
-    total = usage.count()
+    seen = usage.agg(F.count(F.lit(1)).alias("total"), F.expr("approx_top_k(meter_id, 200, 10000)").alias("top"))
     return (
-        usage.groupBy("meter_id")
-        .agg(F.count(F.lit(1)).alias("approx_rows"))
-        .where(F.col("approx_rows") >= F.lit(HEAVY_SHARE * total))
+        seen.select("total", F.explode("top").alias("top"))
+        .where(F.col("top.count") >= 0.75 * HEAVY_SHARE * F.col("total"))
+        .select(F.col("top.item").alias("meter_id"), F.col("top.count").alias("approx_rows"))
     )
 
 
-def keep_with_probability(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Bernoulli sample decided by a seeded hash of each row: same seed, same sample, whatever the partitioning."""
+def keep_with_probability(df: DataFrame, fraction: float, seed: int, identity: list[str] | None = None) -> DataFrame:
+    """Bernoulli sample by a seeded hash of each row's identity (all columns by default), whatever the partitioning."""
     buckets = 1_000_000
-    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]), F.lit(buckets))
+    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in identity or df.columns]), F.lit(buckets))
     return df.where(h < F.lit(int(fraction * buckets)))
 
 
 def sample_rows_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A reproducible 1% sample of every landed day partition."""
-    return keep_with_probability(_converted_usage(spark, tables_dir), SAMPLE_FRACTION, SAMPLE_SEED)
+    """A reproducible 1% sample of every landed day partition.
+
+    A row is drawn by its place in the source files, so exact copies of a row
+    are kept or left independently.
+    """
+    usage = table(spark, tables_dir, USAGE_DAILY)
+    placed = usage.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    drawn = keep_with_probability(placed, SAMPLE_FRACTION, SAMPLE_SEED, ["_file", "_row"]).drop("_file", "_row")
+    return convert_partition_key(drawn, "dt", DAY)

@@ -59,7 +59,8 @@ def offset_literal(offset: str, audit_type: DataType) -> Column:
         except ValueError:
             raise BadOffset(f"offset {offset!r} is not a number") from None
     if isinstance(audit_type, (TimestampNTZType, TimestampType)):
-        return F.lit(_parse_date(text)).cast(audit_type)
+        # Cast from text: a Python datetime would be read in the machine's time zone first.
+        return F.lit(_parse_date(text).isoformat(sep=" ")).cast(audit_type)
     if isinstance(audit_type, DateType):
         return F.lit(_parse_date(text).date())
     if isinstance(audit_type, StringType):

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +58,9 @@ def predict_failures(catalog: DataFrame, verdicts: DataFrame, versions: DataFram
     train = table_features(catalog, verdicts, versions, earlier).join(labels, "table_id")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(maxIter=50, regParam=0.01, standardization=True).fit(assembler.transform(train))
-    scored = model.transform(assembler.transform(table_features(catalog, verdicts, versions, _history_features(log))))
-    p_fail = vector_to_array("probability")[1]
+    scored = table_features(catalog, verdicts, versions, _history_features(log))
+    # A column expression: the fitted model holds the session and cannot always be sent to tasks.
+    weights = [float(w) for w in model.coefficients]
+    margin = sum((F.col(name) * w for name, w in zip(FEATURES, weights, strict=True)), F.lit(float(model.intercept)))
+    p_fail = 1 / (1 + F.exp(-margin))
     return scored.select("table_id", p_fail.alias("p_fail"), (p_fail >= 0.5).alias("predicted_fail"))

@@ -18,8 +18,11 @@ de-duplication reuses the identity partitioning, so no second shuffle runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+
+from tablehaul.functions.kinds import holds_map
 
 INSERT = 0
 DELETE = 2
@@ -50,16 +53,35 @@ def identity_columns(partition_key: str | None = "dt") -> list[str]:
     return list(IDENTITY) + ([partition_key] if partition_key else [])
 
 
+def comparable(value: Column, kind: DataType) -> Column:
+    """The value with every map in it replaced by its sorted entries."""
+    if not holds_map(kind):
+        return value
+    if isinstance(kind, MapType):
+        entry = StructType([StructField("key", kind.keyType), StructField("value", kind.valueType)])
+        return F.array_sort(F.transform(F.map_entries(value), lambda e: comparable(e, entry)))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda x: comparable(x, kind.elementType))
+    fields = [comparable(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
 def live_inserts(events: DataFrame, partition_key: str | None = "dt") -> DataFrame:
     """Distinct insert events whose identity has no delete among ``events``."""
     ident = identity_columns(partition_key)
     has_delete = F.max((F.col("operation") == DELETE).cast("int")).over(Window.partitionBy(*ident))
-    return (
+    inserts = (
         events.withColumn("_deleted", has_delete)
         .where((F.col("operation") == INSERT) & (F.col("_deleted") == 0))
         .drop("_deleted")
-        .dropDuplicates()
     )
+    maps = [f for f in inserts.schema.fields if holds_map(f.dataType)]
+    if not maps:
+        return inserts.dropDuplicates()
+    # Spark cannot compare maps, so rows are told apart by their maps' sorted entries.
+    same = {f"_same_{f.name}": comparable(F.col(f.name), f.dataType) for f in maps}
+    plain = [f.name for f in inserts.schema.fields if f not in maps]
+    return inserts.withColumns(same).dropDuplicates([*plain, *same]).drop(*same)
 
 
 def flatten_rows(inserts: DataFrame, partition_key: str | None = "dt") -> DataFrame:

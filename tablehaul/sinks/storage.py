@@ -39,6 +39,25 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in (found or []))
 
 
+def newest(spark: SparkSession, pattern: str) -> str | None:
+    """The matching path that was written last, or None."""
+    fs, p = _fs_and_path(spark, pattern)
+    found = [(s.getModificationTime(), str(s.getPath().toString())) for s in (fs.globStatus(p) or [])]
+    return max(found)[1] if found else None
+
+
+def size_of(spark: SparkSession, files: list[str]) -> int:
+    """Bytes in the files; those that share a folder are counted by their folder."""
+    folders: dict[str, list[str]] = {}
+    for file in files:
+        folders.setdefault(file.rsplit("/", 1)[0], []).append(file)
+    total = 0
+    for folder, inside in folders.items():
+        fs, p = _fs_and_path(spark, folder if len(inside) > 1 else inside[0])
+        total += int(fs.getContentSummary(p).getLength())
+    return total
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a file or folder that the caller created in this same run."""
     fs, p = _fs_and_path(spark, path)

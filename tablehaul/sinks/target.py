@@ -5,10 +5,12 @@ live one, under ``<target>/_versions/<run id>/``:
 
 * ``schema.json`` - the declared schema of the load (types and nullability,
   which Parquet readers would otherwise widen to nullable);
-* ``data/`` - the rows, written by one Spark job.
+* ``layout.json`` - file format, partition column and clustering columns;
+* ``data/`` - the rows, written by one Spark job;
+* ``emptied/`` - partitions that a later refresh left without rows.
 
-Spark's job commit writes ``data/_SUCCESS`` last, so a version is live only
-once every task has committed. Readers take the newest committed version. A
+A marker is written last, so a version is live only once every task has
+committed. Readers take the version committed last. A
 load that fails midway never gets its marker, and the previous version stays
 the one readers see; nothing is renamed, which matters on object stores where
 a rename is a full copy. Superseded versions stay in place for time travel
@@ -33,13 +35,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablehaul.functions.kinds import holds_map
 from tablehaul.operators.schema_diff import check_evolution
 from tablehaul.sinks import storage
 
 VERSIONS = "_versions"
 SCHEMA_FILE = "schema.json"
 PROPERTIES_FILE = "properties.json"
+LAYOUT_FILE = "layout.json"
+EMPTIED = "emptied"
 DATA = "data"
+TASK_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -49,15 +55,32 @@ class LoadResult:
     n_rows: int
 
 
-def _version_dirs(spark: SparkSession, target: str) -> list[str]:
-    markers = storage.glob(spark, f"{target.rstrip('/')}/{VERSIONS}/*/{DATA}/_SUCCESS")
-    return [m.rsplit(f"/{DATA}/_SUCCESS", 1)[0] for m in markers]
+def _committed(version: str) -> str:
+    """Marker beside a version's data that tells when its load ended; refreshes do not touch it."""
+    return f"{version}/_COMMITTED"
 
 
 def current_version(spark: SparkSession, target: str) -> str | None:
-    """The newest committed version folder of a target, or None."""
-    versions = _version_dirs(spark, target)
-    return versions[-1] if versions else None
+    """The version folder committed last, or None."""
+    marker = storage.newest(spark, _committed(f"{target.rstrip('/')}/{VERSIONS}/*"))
+    return marker.rsplit("/", 1)[0] if marker else None
+
+
+def superseded_versions(spark: SparkSession, target: str) -> list[str]:
+    """Committed version folders that readers no longer use, for a retention job to remove."""
+    live = current_version(spark, target)
+    markers = storage.glob(spark, _committed(f"{target.rstrip('/')}/{VERSIONS}/*"))
+    return [v for v in (m.rsplit("/", 1)[0] for m in markers) if v != live]
+
+
+def stored_layout(spark: SparkSession, version: str) -> dict:
+    return json.loads(storage.read_text(spark, f"{version}/{LAYOUT_FILE}"))
+
+
+def _emptied(spark: SparkSession, version: str) -> list[str | None]:
+    """Partition values, as text, that the last refresh left without rows."""
+    lists = storage.glob(spark, f"{version}/{EMPTIED}/*.json")
+    return json.loads(storage.read_text(spark, lists[-1])) if lists else []
 
 
 def stored_schema(spark: SparkSession, version: str) -> StructType:
@@ -73,8 +96,11 @@ def target_properties(spark: SparkSession, target: str) -> dict[str, str]:
 
 
 def read_version(spark: SparkSession, version: str) -> DataFrame:
-    schema = stored_schema(spark, version)
-    return spark.read.schema(schema).parquet(f"{version}/{DATA}").select(*schema.names)
+    schema, layout = stored_schema(spark, version), stored_layout(spark, version)
+    rows = spark.read.schema(schema).format(layout["format"]).load(f"{version}/{DATA}").select(*schema.names)
+    for value in _emptied(spark, version):
+        rows = rows.where(~F.col(layout["partition_by"]).cast("string").eqNullSafe(F.lit(value)))
+    return rows
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
@@ -90,14 +116,14 @@ def target_schema(spark: SparkSession, target: str) -> StructType | None:
     return stored_schema(spark, version) if version else None
 
 
-def write_tasks(spark: SparkSession) -> int:
-    """Range partitions for a clustered write: the shuffle width, and never fewer than the cores.
+def write_tasks(df: DataFrame) -> int:
+    """Range partitions for a clustered write: one for each ``TASK_BYTES`` of input, never fewer than the cores.
 
-    A fixed count keeps adaptive execution from coalescing a small input into
+    A given count keeps adaptive execution from coalescing a small input into
     one task, which would then write every partition folder's file alone.
     """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
+    size = storage.size_of(df.sparkSession, df.inputFiles())
+    return max(-(-size // TASK_BYTES), df.sparkSession.sparkContext.defaultParallelism)
 
 
 def cluster_rows(df: DataFrame, partition_by: str | None, cluster_by: tuple[str, ...] | list[str]) -> DataFrame:
@@ -110,8 +136,8 @@ def cluster_rows(df: DataFrame, partition_by: str | None, cluster_by: tuple[str,
     keys = ([partition_by] if partition_by else []) + list(cluster_by)
     if not keys:
         return df
-    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
-    ranged = df.repartitionByRange(write_tasks(df.sparkSession), *[F.col(k).asc_nulls_first() for k in keys], tiebreak)
+    tiebreak = F.xxhash64(*[F.col(f.name) for f in df.schema.fields if not holds_map(f.dataType)], F.lit(0))
+    ranged = df.repartitionByRange(write_tasks(df), *[F.col(k).asc_nulls_first() for k in keys], tiebreak)
     return ranged.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
 
 
@@ -144,12 +170,15 @@ def write_version(
     try:
         storage.write_text(spark, f"{version}/{SCHEMA_FILE}", df.schema.json())
         storage.write_text(spark, f"{version}/{PROPERTIES_FILE}", json.dumps(properties or {}))
+        layout = {"format": fmt, "partition_by": partition_by, "cluster_by": list(cluster_by)}
+        storage.write_text(spark, f"{version}/{LAYOUT_FILE}", json.dumps(layout))
         writer = shaped.write.format(fmt).mode("errorifexists").option("partitionOverwriteMode", "static")
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.save(f"{version}/{DATA}")
+        storage.write_text(spark, _committed(version), "")
     except BaseException:
         storage.remove_own(spark, version)
         raise
@@ -160,7 +189,9 @@ def refresh_partitions(spark: SparkSession, target: str, rows: DataFrame, partit
     """Rewrite only the named partitions of the live version with ``rows``.
 
     Uses Spark's dynamic partition overwrite: partitions not named are not
-    touched, file for file. Returns the number of rows written.
+    touched, file for file. It leaves a named partition without new rows as it
+    was, so such partitions are listed and readers skip them. Returns the
+    number of rows written.
     """
     version = current_version(spark, target)
     if version is None:
@@ -172,14 +203,26 @@ def refresh_partitions(spark: SparkSession, target: str, rows: DataFrame, partit
     obs = Observation("refresh")
     shaped = picked.sortWithinPartitions(partition_by).observe(obs, F.count(F.lit(1)).alias("n_rows"))
     (
-        shaped.write.mode("overwrite")
+        shaped.write.format(stored_layout(spark, version)["format"])
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
-        .parquet(f"{version}/{DATA}")
+        .save(f"{version}/{DATA}")
     )
+    filled = {r[0] for r in picked.select(F.col(partition_by).cast("string")).distinct().collect()}
+    before, named = _emptied(spark, version), {None if v is None else str(v) for v in values}
+    emptied = [v for v in before if v not in named] + sorted(named - filled, key=str)
+    if emptied != before:
+        storage.write_text(spark, f"{version}/{EMPTIED}/{storage.new_run_id()}.json", json.dumps(emptied))
     return int(obs.get["n_rows"])
 
 
+def _layout_of(spark: SparkSession, target: str) -> dict:
+    """The live version's layout as arguments for the next ``write_version``."""
+    layout = stored_layout(spark, current_version(spark, target))
+    return {"fmt": layout["format"], "partition_by": layout["partition_by"], "cluster_by": layout["cluster_by"]}
+
+
 def upsert(
     spark: SparkSession,
     target: str,
@@ -187,14 +230,12 @@ def upsert(
     key: str,
     deleted_keys: DataFrame | None = None,
     *,
-    partition_by: str | None = None,
-    cluster_by: tuple[str, ...] | list[str] = (),
     properties: dict[str, str] | None = None,
 ) -> LoadResult:
     """New version = live rows without changed or deleted keys, plus the changed rows.
 
     One shuffle by ``key`` for the anti-join (NULL keys match each other);
-    ``changes`` must hold one row per key.
+    ``changes`` must hold one row per key. The target keeps its layout.
     """
     live = read_target(spark, target)
     drop = changes.select(key)
@@ -202,7 +243,7 @@ def upsert(
         drop = drop.unionByName(deleted_keys.select(key))
     kept = live.join(drop, live[key].eqNullSafe(drop[key]), "left_anti")
     merged = kept.unionByName(changes.select(*live.columns))
-    return write_version(merged, target, partition_by=partition_by, cluster_by=cluster_by, properties=properties)
+    return write_version(merged, target, properties=properties, **_layout_of(spark, target))
 
 
 def replace_changed_keys(
@@ -225,7 +266,7 @@ def replace_changed_keys(
     changed = live.exceptAll(wanted).select(key).unionByName(wanted.exceptAll(live).select(key)).distinct()
     kept = live.join(changed, live[key].eqNullSafe(changed[key]), "left_anti")
     fresh = wanted.join(changed, wanted[key].eqNullSafe(changed[key]), "left_semi")
-    return write_version(kept.unionByName(fresh), target, properties=properties)
+    return write_version(kept.unionByName(fresh), target, properties=properties, **_layout_of(spark, target))
 
 
 @contextmanager

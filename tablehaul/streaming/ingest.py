@@ -1,35 +1,47 @@
 """Structured Streaming ingestion into migration targets.
 
-Every stream uses ``foreachBatch`` with writes that are idempotent per batch
-id, so the at-least-once replay of the last batch after a restart from the
-checkpoint neither loses nor repeats rows:
-
-* ``land_partitioned`` appends each batch under ``batch_id=<id>`` inside its
-  day partition, replacing only that batch's folders on replay; late rows land
-  in old day partitions without rewriting them;
+Every stream uses ``foreachBatch`` with writes that are idempotent per batch,
+so the at-least-once replay of the last batch after a restart from the
+checkpoint neither loses nor repeats rows. A batch is known by the stream's own
+id and its number: a new checkpoint on an old target starts a new stream, whose
+numbers begin again at 0 without meeting those of the old one.
+
+* ``land_partitioned`` appends each batch under its own folder inside its day
+  partition, replacing only that batch's folders on replay; late rows land in
+  old day partitions without rewriting them;
 * ``maintain_snapshot`` keeps the committed snapshot of a row-event stream,
-  recomputing only the identities a batch touched and rewriting only the
-  partitions they live in;
+  recomputing only the identities a batch touched and reading and rewriting
+  only the partitions they live in;
 * ``merge_latest`` upserts changed rows by key, keeping the highest version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablehaul.operators.partition_keys import split_quarantine
 from tablehaul.operators.snapshot import IDENTITY, snapshot
 from tablehaul.sinks import storage
-from tablehaul.sinks.target import read_target, target_properties, write_version
+from tablehaul.sinks.target import current_version, read_target, staging_copy, target_properties, write_version
 
 BATCH_COLUMN = "batch_id"
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id Spark gave the stream when its checkpoint was made; it survives restarts."""
+    return json.loads(storage.read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+
+
 def _write_batch_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions that ``df`` has rows for; rows of a partition meet in few tasks, large ones are split."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -43,15 +55,16 @@ def land_partitioned(
 
     def one_batch(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_quarantine(batch, key, grain)
-        _write_batch_partitions(good.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), loaded, [key, BATCH_COLUMN])
-        _write_batch_partitions(bad.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), quarantine, [BATCH_COLUMN])
+        name = F.lit(f"{stream_id(batch.sparkSession, checkpoint)}-{batch_id}")
+        _write_batch_partitions(good.withColumn(BATCH_COLUMN, name), loaded, [key, BATCH_COLUMN])
+        _write_batch_partitions(bad.withColumn(BATCH_COLUMN, name), quarantine, [BATCH_COLUMN])
 
     return stream.writeStream.foreachBatch(one_batch).option("checkpointLocation", checkpoint)
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows landed so far, typed by the loaded rows' schema (not by inferred folder names)."""
-    with_batch = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
+    with_batch = StructType(schema.fields + [StructField(BATCH_COLUMN, StringType())])
     return spark.read.schema(with_batch).parquet(path).select(*schema.names)
 
 
@@ -60,7 +73,7 @@ def _keys_renamed(df: DataFrame, key: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"_k_{c}") for c in (*IDENTITY, key)])
 
 
-def _identity_match(left: DataFrame, keys: DataFrame, key: str) -> F.Column:
+def _identity_match(left: DataFrame, keys: DataFrame, key: str) -> Column:
     """Identity equality between ``left`` and a frame from ``_keys_renamed`` (NULL partitions match)."""
     cond = left[key].eqNullSafe(keys[f"_k_{key}"])
     for c in IDENTITY:
@@ -68,43 +81,62 @@ def _identity_match(left: DataFrame, keys: DataFrame, key: str) -> F.Column:
     return cond
 
 
+def _in_partitions(df: DataFrame, key: str, values: list[str | None]) -> DataFrame:
+    """Rows of the named partitions, as constants, so that Spark opens no other folder."""
+    named = F.col(key).isin([v for v in values if v is not None])
+    return df.where(named | F.col(key).isNull() if None in values else named)
+
+
 def maintain_snapshot(
-    stream: DataFrame, txn_states: DataFrame, store: str, snapshot_path: str, checkpoint: str, key: str = "dt"
+    stream: DataFrame,
+    txn_states: DataFrame | Callable[[], DataFrame],
+    store: str,
+    snapshot_path: str,
+    checkpoint: str,
+    key: str = "dt",
 ):
     """Start a query that keeps the committed snapshot of a row-event stream.
 
-    Each batch is first stored under its batch id. The identities it touches
-    are then recomputed from every stored event of those identities, and the
-    snapshot partitions holding them are rewritten (current rows of those
-    partitions minus the touched identities, plus their live rows). The
-    rewrite goes through a per-batch staging copy because Spark cannot
-    overwrite partitions of a dataset the same job reads. Dynamic partition
-    overwrite moves only committed partition folders into place, so their
-    presence (not a ``_SUCCESS`` marker) shows that earlier batches landed.
+    Each batch is first stored by partition. The identities it touches are then
+    recomputed from all their stored events, and so are those with events whose
+    transaction had not ended, or was unknown, when last looked at; pass
+    ``txn_states`` as a function to have it read anew for every batch. Only the
+    partitions of these identities are read and rewritten: their current rows
+    without the touched identities, plus the live rows. The rewrite goes
+    through a staging copy because Spark cannot overwrite partitions of a
+    dataset the same job reads. A partition left without rows gets one row
+    without identity, which ``read_snapshot`` skips, since overwriting with
+    nothing would leave the old rows.
     """
-    work = f"{snapshot_path.rstrip('/')}_staging"
+    waiting = f"{store.rstrip('/')}_waiting"
 
     def one_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _write_batch_partitions(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), store, [BATCH_COLUMN])
-        events = spark.read.parquet(store).drop(BATCH_COLUMN)
-        touched = _keys_renamed(batch, key).distinct()
+        states = txn_states() if callable(txn_states) else txn_states
+        name = f"{stream_id(spark, checkpoint)}-{batch_id}"
+        _write_batch_partitions(batch.withColumn(BATCH_COLUMN, F.lit(name)), store, [key, BATCH_COLUMN])
+        touched = _keys_renamed(batch, key)
+        if current_version(spark, waiting):
+            touched = touched.unionByName(read_target(spark, waiting))
+        touched = touched.distinct()
+        parts = [r[0] for r in touched.select(f"_k_{key}").distinct().collect()]
+        if not parts:
+            return
+        stored = StructType([*batch.schema.fields, StructField(BATCH_COLUMN, StringType())])
+        events = _in_partitions(spark.read.schema(stored).parquet(store), key, parts).drop(BATCH_COLUMN)
         relevant = events.join(touched, _identity_match(events, touched, key), "left_semi")
-        live = snapshot_with_identity(relevant, txn_states, key)
-        parts = batch.select(F.col(key).alias("_part")).distinct()
+        live = snapshot_with_identity(relevant, states, key)
+        rows = live
         if storage.glob(spark, f"{snapshot_path}/{key}=*"):
-            current = spark.read.schema(live.schema).parquet(snapshot_path)
-            in_parts = current.join(parts, current[key].eqNullSafe(parts["_part"]), "left_semi")
-            kept = in_parts.join(touched, _identity_match(in_parts, touched, key), "left_anti")
-            rows = kept.unionByName(live)
-        else:
-            rows = live
-        staged = f"{work}/{batch_id}-{storage.new_run_id()}"
-        try:
-            rows.write.parquet(staged)
-            _write_batch_partitions(spark.read.schema(live.schema).parquet(staged), snapshot_path, [key])
-        finally:
-            storage.remove_own(spark, staged)
+            current = _in_partitions(spark.read.schema(live.schema).parquet(snapshot_path), key, parts)
+            rows = current.join(touched, _identity_match(current, touched, key), "left_anti").unionByName(live)
+        empty = spark.createDataFrame([(p,) for p in parts], StructType([live.schema[key]]))
+        marks = empty.select(*(F.col(key) if f.name == key else F.lit(None).cast(f.dataType).alias(f.name) for f in live.schema))
+        with staging_copy(rows.where(F.col(IDENTITY[0]).isNotNull()).unionByName(marks), f"{snapshot_path.rstrip('/')}_staging") as (staged, _):
+            _write_batch_partitions(staged, snapshot_path, [key])
+        ended = states.where(F.lower("state").isin("c", "a")).select(F.col("txn_id").alias("current_transaction"))
+        open_events = relevant.join(ended, "current_transaction", "left_anti")
+        write_version(_keys_renamed(open_events, key).distinct(), waiting, replace_schema=True)
 
     return stream.writeStream.foreachBatch(one_batch).option("checkpointLocation", checkpoint)
 
@@ -118,7 +150,8 @@ def snapshot_with_identity(events: DataFrame, txn_states: DataFrame, key: str =
 
 def read_snapshot(spark: SparkSession, snapshot_path: str, schema: StructType, columns: list[str]) -> DataFrame:
     """The maintained snapshot, typed by its schema (partition values stay strings)."""
-    return spark.read.schema(schema).parquet(snapshot_path).select(*columns)
+    rows = spark.read.schema(schema).parquet(snapshot_path).where(F.col(IDENTITY[0]).isNotNull())
+    return rows.select(*columns)
 
 
 def merge_latest(stream: DataFrame, target: str, checkpoint: str, key: str, version_column: str):
@@ -126,17 +159,17 @@ def merge_latest(stream: DataFrame, target: str, checkpoint: str, key: str, vers
 
     def one_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        stream = f"batch_of_{stream_id(spark, checkpoint)}"
         latest_in_batch = _latest(batch, key, version_column)
-        done = target_properties(spark, target).get("batch_id")
-        if done is not None and int(done) >= batch_id:
+        known = target_properties(spark, target)
+        if batch_id <= int(known.get(stream, -1)):
             return
-        try:
-            current = read_target(spark, target)
-            rows = _latest(current.unionByName(latest_in_batch), key, version_column)
-        except FileNotFoundError:
-            rows = latest_in_batch
-        top = rows.agg(F.max(version_column)).first()[0]
-        write_version(rows, target, properties={"batch_id": str(batch_id), "offset": str(top)})
+        rows = latest_in_batch
+        if current_version(spark, target):
+            rows = _latest(read_target(spark, target).unionByName(latest_in_batch), key, version_column)
+        top = batch.agg(F.max(version_column)).first()[0]
+        offsets = [int(x) for x in (top, known.get("offset")) if x is not None]
+        write_version(rows, target, properties=known | {stream: str(batch_id)} | ({"offset": str(max(offsets))} if offsets else {}))
 
     return stream.writeStream.foreachBatch(one_batch).option("checkpointLocation", checkpoint)
 

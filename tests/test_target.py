@@ -150,3 +150,30 @@ def test_staging_copy_removed_on_success_and_failure(spark, scratch):
         with staging_copy(df, scratch) as (_, path2):
             raise RuntimeError("stop")
     assert not os.path.exists(path2)
+
+
+def test_refresh_can_empty_a_partition_and_fill_it_again(spark, scratch):
+    target, day = f"{scratch}/emptied", dt.date(2024, 1, 1)
+    rows = spark.createDataFrame([(1, day), (2, dt.date(2024, 1, 2)), (3, None)], "id long, dt date")
+    write_version(rows, target, partition_by="dt")
+    refresh_partitions(spark, target, rows.limit(0), "dt", [day])
+    assert sorted(r["id"] for r in read_target(spark, target).collect()) == [2, 3]
+    refresh_partitions(spark, target, spark.createDataFrame([(9, day)], "id long, dt date"), "dt", [day])
+    assert sorted(r["id"] for r in read_target(spark, target).collect()) == [2, 3, 9]
+
+
+def test_orc_maps_and_layout_are_kept(spark, scratch):
+    target = f"{scratch}/orc"
+    rows = spark.createDataFrame([(1, {"a": 1}, "x"), (2, {"b": 2}, "y")], "k long, m map<string,int>, p string")
+    write_version(rows, target, partition_by="p", cluster_by=["k"], fmt="orc")
+    result = upsert(spark, target, spark.createDataFrame([(2, {"c": 3}, "y")], rows.schema), "k")
+    assert {r["k"]: r["m"] for r in read_target(spark, target).collect()} == {1: {"a": 1}, 2: {"c": 3}}
+    assert glob.glob(f"{_local(result.version)}/data/p=x/*.orc")
+
+
+def test_failure_scores_after_a_load_in_the_same_session(spark, small, scratch):
+    from tablehaul.jobs import runs
+
+    write_version(spark.range(3).toDF("id"), f"{scratch}/any")
+    scored = runs.predict_table_failure(spark, small)
+    assert scored.where("p_fail between 0 and 1").count() == scored.count() > 0
