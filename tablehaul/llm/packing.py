@@ -15,6 +15,7 @@ empty table gives no rows. Extra columns are ignored.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -37,23 +38,39 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordEncoder:
     """Token ids of texts as little-endian bytes, remembering those of words.
 
-    The tokenizer splits at white space before anything else, so a text's ids
-    are its words' ids in a row. The memory is emptied when it is full.
+    The tokenizer lower-cases and splits at white space before anything else,
+    so a text's ids are its words' ids in a row. A full stop or comma behind a
+    letter or digit is a token of its own, so ``word.`` is put together from
+    ``word`` and ``.`` and only few different words need the tokenizer. The
+    memory is emptied when it is full.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 400_000):
+    def __init__(self, tokenizer_json: str, most: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most, self.known = Tokenizer.from_str(tokenizer_json), most, {"": b""}
 
     def encode(self, text: str) -> bytes:
+        if "<|" not in text:  # where it is, upper case may tell a special token from plain text
+            text = text.encode("utf-8").lower().decode("utf-8")
         words = text.replace("\n", " ").split(" ")
         new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > self.most:
+        if len(self.known) + 2 * len(new) > self.most:
             self.known, new = {"": b""}, [w for w in set(words) if w]
-        for word, ids in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(ids.ids, "<u4").tobytes()
+        ended = [w for w in new if w[-1] in ".," and w[-2:-1].isalnum()]
+        whole = list((set(new).difference(ended) | {w[:-1] for w in ended} | {".", ","}).difference(self.known))
+        letters = [w for w in whole if w.isalpha()]
+        if letters:  # each is one word to the tokenizer, which takes them faster as one text
+            together = self.tokenizer.encode(" ".join(letters), add_special_tokens=False)
+            ids, sizes = np.array(together.ids, "<u4").tobytes(), np.bincount(together.word_ids, minlength=len(letters))
+            ends = (4 * np.cumsum(sizes)).tolist()
+            self.known.update(zip(letters, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        others = [w for w in whole if not w.isalpha()]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = struct.pack(f"<{len(found)}I", *found.ids)
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         return b"".join(map(self.known.__getitem__, words))
 
 
