@@ -47,3 +47,26 @@ def watermarks(spark: SparkSession, tables_dir: str, fractions: tuple[float, ...
     row = table(spark, tables_dir, TXN_STATES).agg(F.min("txn_id").alias("lo"), F.max("txn_id").alias("hi")).first()
     lo, hi = int(row["lo"]), int(row["hi"])
     return [lo + (hi - lo) * int(round(f * 1000)) // 1000 for f in fractions]
+
+
+def value_at_share(rows: DataFrame, column: str, part: int, of: int, buckets: int = 10_000) -> int | None:
+    """The smallest value of an integer column with at least ``part``/``of`` of all values at or below it.
+
+    Exact without sorting: counts of equal ranges find the range that holds the
+    value, which is then divided again. At most ``buckets`` counts reach the driver.
+    """
+    value = F.col(column)
+    row = rows.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(value).alias("n")).first()
+    if not row["n"]:
+        return None
+    low, high, wanted = int(row["lo"]), int(row["hi"]), -(-row["n"] * part // of)
+    while low < high:
+        width = -(-(high - low + 1) // buckets)
+        inside = rows.where((value >= low) & (value <= high))
+        counts = inside.groupBy(F.expr(f"(`{column}` - {low}) div {width}").alias("bucket")).count().collect()
+        for bucket, n in sorted((r["bucket"], r["count"]) for r in counts):
+            if n >= wanted:
+                break
+            wanted -= n
+        low, high = low + bucket * width, min(high, low + (bucket + 1) * width - 1)
+    return low

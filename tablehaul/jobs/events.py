@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablehaul.functions.keys import month_key_to_date
-from tablehaul.jobs.common import ACID_EVENTS, TXN_STATES, job_folder, table, watermarks
+from tablehaul.jobs.common import ACID_EVENTS, TXN_STATES, job_folder, table, value_at_share, watermarks
 from tablehaul.operators import snapshot as snap
-from tablehaul.sinks.target import staging_copy
+from tablehaul.sinks.target import read_target, staging_copy, write_version
 
 ROW_FIELDS = (
     "shipment_id", "account_id", "status", "amount", "weight_kg", "origin", "destination", "remarks",
@@ -54,20 +54,52 @@ NET_CHANGES_BETWEEN_TRANSACTIONS_SQL = (
     + ","
     + SNAPSHOT_CTES_SQL.format(w=MID_WATERMARK_SQL.format(f=667)).replace("committed", "c2").replace(
         "snapshot AS", "s2 AS")
-    + """
-SELECT s2.*, 'insert' AS change FROM s2
-WHERE NOT EXISTS (SELECT 1 FROM s1 WHERE s1.shipment_id IS NOT DISTINCT FROM s2.shipment_id)
-UNION ALL
-SELECT s2.*, 'update' AS change FROM s2 JOIN s1 ON s1.shipment_id IS NOT DISTINCT FROM s2.shipment_id
-WHERE s1.account_id IS DISTINCT FROM s2.account_id OR s1.status IS DISTINCT FROM s2.status
-   OR s1.amount IS DISTINCT FROM s2.amount OR s1.weight_kg IS DISTINCT FROM s2.weight_kg
-   OR s1.origin IS DISTINCT FROM s2.origin OR s1.destination IS DISTINCT FROM s2.destination
-   OR s1.remarks IS DISTINCT FROM s2.remarks
-   OR s1.ctl_last_source_update IS DISTINCT FROM s2.ctl_last_source_update OR s1.dt IS DISTINCT FROM s2.dt
+    + """,
+counted AS (
+    SELECT * EXCLUDE (b, n), sum(b) AS b, sum(n) AS n
+    FROM (SELECT *, 1 AS b, 0 AS n FROM s1 UNION ALL SELECT *, 0, 1 FROM s2) GROUP BY ALL
+),
+keyed AS (
+    SELECT *, sum(b) OVER k AS had, sum(n) OVER k AS has, bool_or(b <> n) OVER k AS differs
+    FROM counted WINDOW k AS (PARTITION BY shipment_id)
+),
+copies AS (SELECT *, unnest(range(CAST(CASE WHEN has = 0 THEN b ELSE n END AS BIGINT))) AS copy FROM keyed WHERE differs)
+SELECT * EXCLUDE (b, n, had, has, differs, copy),
+       CASE WHEN had = 0 THEN 'insert' WHEN has = 0 THEN 'delete' ELSE 'update' END AS change
+FROM copies"""
+)
+
+INCREMENTAL_SNAPSHOT_SQL = """
+WITH w AS (SELECT quantile_disc(txn_id, 0.5) AS w1, quantile_disc(txn_id, 0.75) AS w2 FROM txn_states),
+between_them AS (
+    SELECT DISTINCT e.* FROM acid_events e JOIN txn_states t ON t.txn_id = e.current_transaction AND t.state = 'c', w
+    WHERE e.current_transaction > w1 AND e.current_transaction <= w2
+),
+keyed AS (
+    SELECT *, bool_or(operation = 2) OVER i AS deleted, bool_or(operation = 0) OVER i AS inserted
+    FROM between_them WINDOW i AS (PARTITION BY original_transaction, bucket, row_id, dt)
+)
+SELECT 'insert' AS change, original_transaction, bucket, row_id, row.shipment_id, row.account_id, row.status,
+       row.amount, row.weight_kg, row.origin, row.destination, row.remarks, row.ctl_last_source_update, dt
+FROM keyed WHERE operation = 0 AND NOT deleted
 UNION ALL
-SELECT s1.*, 'delete' AS change FROM s1
-WHERE NOT EXISTS (SELECT 1 FROM s2 WHERE s2.shipment_id IS NOT DISTINCT FROM s1.shipment_id)"""
+SELECT DISTINCT 'delete', original_transaction, bucket, row_id, NULL::BIGINT, NULL::BIGINT, NULL::VARCHAR,
+       NULL::DECIMAL(18, 2), NULL::DOUBLE, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR, NULL::TIMESTAMP, dt
+FROM keyed WHERE operation = 2 AND NOT inserted"""
+
+COMPACT_ROW_EVENTS_SQL = """
+WITH known AS (
+    SELECT DISTINCT e.*, coalesce(t.state, 'o') = 'c' AS committed
+    FROM acid_events e LEFT JOIN txn_states t ON t.txn_id = e.current_transaction WHERE coalesce(t.state, 'o') <> 'a'
+),
+no_ended AS (
+    SELECT * FROM known i WHERE NOT (operation = 0 AND committed AND EXISTS (
+        SELECT 1 FROM known d WHERE d.operation = 2 AND d.committed AND d.original_transaction = i.original_transaction
+          AND d.bucket = i.bucket AND d.row_id = i.row_id AND d.dt IS NOT DISTINCT FROM i.dt))
 )
+SELECT * EXCLUDE (committed) FROM no_ended d WHERE NOT (operation = 2 AND committed AND NOT EXISTS (
+    SELECT 1 FROM no_ended i WHERE i.operation = 0 AND d.original_transaction = i.original_transaction
+      AND d.bucket = i.bucket AND d.row_id = i.row_id AND d.dt IS NOT DISTINCT FROM i.dt))"""
 
 SHIPMENT_VERSION_HISTORY_SQL = """
 WITH committed AS (
@@ -160,7 +192,20 @@ def net_changes_between_transactions(spark: SparkSession, tables_dir: str) -> Da
     """Change feed keyed by shipment between the transactions at one and two thirds of the id range."""
     w1, w2 = watermarks(spark, tables_dir, (0.333, 0.667))
     events, txns = _events(spark, tables_dir)
-    return snap.net_changes(snap.snapshot(events, txns, watermark=w1), snap.snapshot(events, txns, watermark=w2))
+    return snap.net_changes(events, txns, w1, w2)
+
+
+def incremental_snapshot_between_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row changes written between the transactions at one half and three quarters of all ids, by identity."""
+    events, txns = _events(spark, tables_dir)
+    return snap.changes_from_events(events, txns, value_at_share(txns, "txn_id", 1, 2), value_at_share(txns, "txn_id", 3, 4))
+
+
+def compact_row_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the event log without events that no longer matter beside the full one; read it back."""
+    target = f"{job_folder(spark, 'compact_row_events')}/target/{ACID_EVENTS}"
+    write_version(snap.compact_events(*_events(spark, tables_dir)), target)
+    return read_target(spark, target)
 
 
 def shipment_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:

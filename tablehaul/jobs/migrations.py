@@ -38,12 +38,13 @@ from tablehaul.jobs.common import (
 from tablehaul.operators.control import offset_for_table
 from tablehaul.operators.cutoff import filter_cutoff
 from tablehaul.operators.partition_keys import convert_partition_key, split_quarantine
-from tablehaul.operators.snapshot import snapshot
+from tablehaul.operators.snapshot import net_changes, snapshot
 from tablehaul.plans import migrate as plan
 from tablehaul.sinks.target import (
+    in_partitions,
     read_target,
     refresh_partitions,
-    replace_changed_keys,
+    staging_copy,
     target_properties,
     upsert,
     write_version,
@@ -95,6 +96,11 @@ SELECT * EXCLUDE (dt), """ + MONTH_DATE_EXPR_SQL + """ AS dt FROM snapshot"""
 MIGRATE_CATALOG_TABLE_SQL = "SELECT * EXCLUDE (dt), " + DAY_DATE_EXPR_SQL + " AS dt FROM usage_daily"
 LOAD_CLUSTERED_SQL = MIGRATE_CATALOG_TABLE_SQL
 OVERWRITE_SELECTED_PARTITIONS_SQL = MIGRATE_CATALOG_TABLE_SQL
+REFRESH_LATE_PARTITIONS_SQL = "WITH" + CONTROL_MATCHES_CTES_SQL + """,
+cut AS (SELECT CAST("offset" AS BIGINT) AS o FROM offsets WHERE db_name = 'ops' AND table_name = 'usage_daily'),
+days AS (SELECT ctl_last_source_update AS u, """ + DAY_DATE_EXPR_SQL + """ AS dt FROM usage_daily)
+SELECT dt, count(*) FILTER (WHERE u <= o) AS rows_before, count(u) AS rows_after
+FROM days, cut GROUP BY dt HAVING count(*) FILTER (WHERE u > coalesce(o, -9223372036854775808)) > 0"""
 USAGE_DAILY_PARTITION_TOTALS_SQL = (
     "SELECT " + DAY_DATE_EXPR_SQL + " AS dt, count(*) AS n_rows, sum(kwh) AS kwh_total FROM usage_daily GROUP BY 1"
 )
@@ -139,7 +145,7 @@ class FolderSources(plan.TableSources):
     def split_read(self, db: str, name: str) -> DataFrame:
         """A relational table read in ranges of its key, as a parallel JDBC read would."""
         relation = self.plain(db, name)
-        split = split_for(relation, SPLIT_COLUMN, READ_RANGES)
+        split = split_for(relation, SPLIT_COLUMN)
         return relation if split is None else split_read(relation, split)
 
 
@@ -160,6 +166,7 @@ def _migrate_shipments(spark: SparkSession, tables_dir: str, job: str) -> tuple[
         events, txns, layout, target, f"{folder}/work",
         table_name=SHIPMENTS, control=_control(spark, tables_dir), job_type=JOB_TYPE,
     )
+    plan.report(spark, [outcome]).write.parquet(f"{folder}/report")
     return outcome, target
 
 
@@ -293,6 +300,46 @@ def overwrite_selected_partitions(spark: SparkSession, tables_dir: str) -> DataF
     return read_target(spark, target)
 
 
+def refresh_late_days(spark: SparkSession, source: DataFrame, target: str, audit: str, key: str = "dt") -> DataFrame:
+    """Add the source's rows above the target's recorded offset by rewriting only their partitions.
+
+    Such a partition is written anew from all source rows up to the new offset,
+    so a refresh that failed midway can simply be repeated. Returns one row per
+    rewritten partition with its rows before and after; the partitions' counts
+    are all that reaches the driver.
+    """
+    offset = target_properties(spark, target).get("offset")
+    fresh = source.where(F.col(audit).isNotNull() if offset is None else F.col(audit) > int(offset))
+    late = fresh.groupBy(key).agg(F.max(audit).alias("top")).collect()
+    days = [r[key] for r in late]
+
+    def counts() -> dict:
+        rows = in_partitions(read_target(spark, target), key, days)
+        return {r[key]: r["count"] for r in rows.groupBy(key).count().collect()}
+
+    before, after = {}, {}
+    if days:
+        top = max(r["top"] for r in late)
+        before = counts()
+        refresh_partitions(
+            spark, target, source.where(F.col(audit) <= top), key, days, properties={"offset": str(top)}
+        )
+        after = counts()
+    return spark.createDataFrame(
+        [(d, before.get(d, 0), after.get(d, 0)) for d in days], f"{key} date, rows_before long, rows_after long"
+    )
+
+
+def refresh_late_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load readings up to the control table's offset, then bring in the later batches day by day."""
+    source = convert_partition_key(table(spark, tables_dir, USAGE_DAILY), "dt", DAY)
+    offset, _, _ = offset_for_table(_control(spark, tables_dir), USAGE_DAILY, JOB_TYPE)
+    target = f"{job_folder(spark, 'refresh_late_partitions')}/target/{USAGE_DAILY}"
+    old = source.limit(0) if offset is None else source.where(F.col(plan.AUDIT_COLUMN) <= int(offset))
+    write_version(old, target, partition_by="dt", properties={} if offset is None else {"offset": offset})
+    return refresh_late_days(spark, source, target, plan.AUDIT_COLUMN)
+
+
 # ---------------------------------------------------------------- relational table
 
 
@@ -302,8 +349,10 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def migrate_jdbc_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy ``finance.ledger_entries``, read in entry_id ranges, unchanged; read it back."""
-    target = f"{job_folder(spark, 'migrate_jdbc_table')}/target/{LEDGER}"
-    plan.migrate_jdbc_table(_ledger(spark, tables_dir), target, table_name=LEDGER)
+    folder = job_folder(spark, "migrate_jdbc_table")
+    target = f"{folder}/target/{LEDGER}"
+    outcome = plan.migrate_jdbc_table(_ledger(spark, tables_dir), target, table_name=LEDGER)
+    plan.report(spark, [outcome]).write.parquet(f"{folder}/report")
     return read_target(spark, target)
 
 
@@ -380,11 +429,12 @@ def merge_snapshot_into_target(spark: SparkSession, tables_dir: str) -> DataFram
     """Bring a target holding the snapshot at W1 to the snapshot at W2 (ids at 1/3 and 2/3 of the range)."""
     w1, w2 = watermarks(spark, tables_dir, (0.333, 0.667))
     events, txns = table(spark, tables_dir, ACID_EVENTS), table(spark, tables_dir, TXN_STATES)
-    target = f"{job_folder(spark, 'merge_snapshot_into_target')}/target/{SHIPMENTS}"
+    folder = job_folder(spark, "merge_snapshot_into_target")
+    target = f"{folder}/target/{SHIPMENTS}"
     write_version(snapshot(events, txns, watermark=w1), target, properties={"watermark": str(w1)})
-    replace_changed_keys(
-        spark, target, snapshot(events, txns, watermark=w2), "shipment_id", properties={"watermark": str(w2)}
-    )
+    with staging_copy(net_changes(events, txns, w1, w2), f"{folder}/work") as (changes, _):
+        stay = changes.where("change <> 'delete'").drop("change")
+        upsert(spark, target, stay, "shipment_id", changes.where("change = 'delete'"), properties={"watermark": str(w2)})
     return read_target(spark, target)
 
 

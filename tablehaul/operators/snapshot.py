@@ -66,6 +66,17 @@ def comparable(value: Column, kind: DataType) -> Column:
     return F.when(value.isNotNull(), F.struct(*fields))
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """The rows without exact repeats, maps compared by their content."""
+    maps = [f for f in rows.schema.fields if holds_map(f.dataType)]
+    if not maps:
+        return rows.dropDuplicates()
+    # Spark cannot compare maps, so rows are told apart by their maps' sorted entries.
+    same = {f"_same_{f.name}": comparable(F.col(f.name), f.dataType) for f in maps}
+    plain = [f.name for f in rows.schema.fields if f not in maps]
+    return rows.withColumns(same).dropDuplicates([*plain, *same]).drop(*same)
+
+
 def live_inserts(events: DataFrame, partition_key: str | None = "dt") -> DataFrame:
     """Distinct insert events whose identity has no delete among ``events``."""
     ident = identity_columns(partition_key)
@@ -75,13 +86,7 @@ def live_inserts(events: DataFrame, partition_key: str | None = "dt") -> DataFra
         .where((F.col("operation") == INSERT) & (F.col("_deleted") == 0))
         .drop("_deleted")
     )
-    maps = [f for f in inserts.schema.fields if holds_map(f.dataType)]
-    if not maps:
-        return inserts.dropDuplicates()
-    # Spark cannot compare maps, so rows are told apart by their maps' sorted entries.
-    same = {f"_same_{f.name}": comparable(F.col(f.name), f.dataType) for f in maps}
-    plain = [f.name for f in inserts.schema.fields if f not in maps]
-    return inserts.withColumns(same).dropDuplicates([*plain, *same]).drop(*same)
+    return distinct_rows(inserts)
 
 
 def flatten_rows(inserts: DataFrame, partition_key: str | None = "dt") -> DataFrame:
@@ -105,52 +110,117 @@ def distinct_committed(events: DataFrame, txn_states: DataFrame) -> DataFrame:
     return committed_events(events, txn_states).dropDuplicates()
 
 
-def version_history(events: DataFrame, txn_states: DataFrame, partition_key: str = "dt") -> DataFrame:
-    """Every committed insert with its validity interval in transaction ids.
+def version_history(
+    events: DataFrame, txn_states: DataFrame, partition_key: str = "dt", watermark: int | None = None
+) -> DataFrame:
+    """Every committed insert, up to ``watermark`` when given, with its validity interval in transaction ids.
 
     ``valid_to_txn`` is the transaction of the committed delete of the same
     identity (the earliest one, if repeated), NULL while the row is current.
     Computed with one window over the identity.
     """
     ident = identity_columns(partition_key)
-    committed = distinct_committed(events, txn_states)
     deleted_by = F.min(
         F.when(F.col("operation") == DELETE, F.col("current_transaction"))
     ).over(Window.partitionBy(*ident))
-    return (
-        committed.withColumn("valid_to_txn", deleted_by)
+    inserts = (
+        committed_events(events, txn_states, watermark)
+        .withColumn("valid_to_txn", deleted_by)
         .where(F.col("operation") == INSERT)
-        .select(
-            "row.*",
-            partition_key,
-            F.col("current_transaction").alias("valid_from_txn"),
-            "valid_to_txn",
-        )
+    )
+    return distinct_rows(inserts).select(
+        "row.*",
+        partition_key,
+        F.col("current_transaction").alias("valid_from_txn"),
+        "valid_to_txn",
     )
 
 
 def net_changes(
-    before: DataFrame, after: DataFrame, key: str = "shipment_id"
+    events: DataFrame,
+    txn_states: DataFrame,
+    after: int,
+    until: int,
+    key: str = "shipment_id",
+    partition_key: str = "dt",
 ) -> DataFrame:
-    """Change feed between two snapshots keyed by ``key``.
+    """Change feed, by ``key``, between the snapshots at transactions ``after`` and ``until``.
 
-    One row per key whose row differs: 'insert' (only after), 'delete' (only
-    before) or 'update' (both, some field differs, NULLs equal). Fields are
-    those after the change, or before it for deletes. One full outer join on
-    the key.
+    A key whose rows are the same at both, order aside and repeats counted, has
+    no output. Otherwise its later rows appear as 'insert' (it had none before)
+    or 'update', or its earlier rows as 'delete' (it has none left). NULL is a
+    key like any other.
+
+    The events are scanned once: a row's first and last transaction tell which
+    of the snapshots hold it. Rows are then counted and compared in one shuffle
+    by ``key``.
     """
-    cols = after.columns
-    b = before.select(F.struct(*cols).alias("b"), F.col(key).alias("_k"))
-    a = after.select(F.struct(*cols).alias("a"), F.col(key).alias("_k2"))
-    joined = b.join(a, b["_k"].eqNullSafe(a["_k2"]), "full_outer")
-    change = (
-        F.when(F.col("b").isNull(), F.lit("insert"))
-        .when(F.col("a").isNull(), F.lit("delete"))
-        .when(~F.col("a").eqNullSafe(F.col("b")), F.lit("update"))
+    rows = version_history(events, txn_states, partition_key, until)
+    cols = [c for c in rows.columns if c not in ("valid_from_txn", "valid_to_txn")]
+    open_later = F.col("valid_to_txn").isNull()
+    before = (F.col("valid_from_txn") <= after) & (open_later | (F.col("valid_to_txn") > after))
+    counted = (
+        rows.withColumns({"_before": before.cast("int"), "_now": open_later.cast("int")})
+        .where("_before + _now > 0")
+        .repartition(key)
+        .groupBy(*cols)
+        .agg(F.sum("_before").alias("_before"), F.sum("_now").alias("_now"))
     )
-    picked = F.when(F.col("a").isNull(), F.col("b")).otherwise(F.col("a"))
+    same_key = Window.partitionBy(key)
+    had, has = F.sum("_before").over(same_key), F.sum("_now").over(same_key)
+    differs = F.max(F.col("_before") != F.col("_now")).over(same_key)
+    change = F.when(had == 0, "insert").when(has == 0, "delete").otherwise("update")
+    copies = F.when(F.col("change") == "delete", F.col("_before")).otherwise(F.col("_now"))
     return (
-        joined.select(picked.alias("r"), change.alias("change"))
-        .where(F.col("change").isNotNull())
-        .select("r.*", "change")
+        counted.withColumns({"change": change, "_differs": differs})
+        .where("_differs")
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+        .select(*cols, "change")
+    )
+
+
+def changes_from_events(
+    events: DataFrame, txn_states: DataFrame, after: int, until: int, partition_key: str = "dt"
+) -> DataFrame:
+    """Row changes, by identity, read from the events after one transaction and up to another alone.
+
+    'insert' rows carry the row's fields; 'delete' rows name an identity that
+    was there before. What was inserted and deleted in between does not appear.
+    Applying the changes to the snapshot at ``after`` gives the one at ``until``.
+    """
+    ident = identity_columns(partition_key)
+    between = committed_events(events.where(F.col("current_transaction") > after), txn_states, until)
+    is_insert = F.col("operation") == INSERT
+    same_identity = Window.partitionBy(*ident)
+    lone = F.min("operation").over(same_identity) == F.max("operation").over(same_identity)
+    changed = between.withColumn("_lone", lone).where("_lone").select(
+        F.when(is_insert, "insert").otherwise("delete").alias("change"),
+        *ident,
+        F.when(is_insert, F.col("row")).alias("row"),
+        F.when(is_insert, F.col("current_transaction")).alias("_by"),
+    )
+    return distinct_rows(changed).select("change", *IDENTITY, "row.*", *ident[len(IDENTITY):])
+
+
+def compact_events(events: DataFrame, txn_states: DataFrame, partition_key: str = "dt") -> DataFrame:
+    """The events that can still affect the table's rows, each once.
+
+    Dropped are events of aborted transactions, committed inserts that a
+    committed delete has ended, and those deletes themselves unless an insert
+    of the same identity is still open. A transaction without a known state
+    counts as open. One join with the transactions, one shuffle by identity.
+    """
+    states = txn_states.select(F.col("txn_id").alias("current_transaction"), F.col("state").alias("_state"))
+    known = events.join(states, "current_transaction", "left").where(~F.col("_state").eqNullSafe(ABORTED))
+    committed = F.col("_state").eqNullSafe(COMMITTED)
+    is_insert, is_delete = F.col("operation") == INSERT, F.col("operation") == DELETE
+    same_identity = Window.partitionBy(*identity_columns(partition_key))
+    marked = known.withColumns(
+        {
+            "_committed": committed,
+            "_ended": F.max(committed & is_delete).over(same_identity),
+            "_open_insert": F.max(~committed & is_insert).over(same_identity),
+        }
     )
+    needless = F.col("_committed") & ((is_insert & F.col("_ended")) | (is_delete & ~F.col("_open_insert")))
+    return distinct_rows(marked.where(~needless).select(*events.columns))

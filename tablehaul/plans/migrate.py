@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from tablehaul.operators.control import offset_for_table
 from tablehaul.operators.cutoff import filter_cutoff
 from tablehaul.operators.partition_keys import convert_partition_key, detect_key_grain
 from tablehaul.operators.snapshot import snapshot
-from tablehaul.sinks.target import LoadResult, staging_copy, write_version
-from tablehaul.sources.catalog import Layout, TEMPORARY_VIEW, layout_from_row
+from tablehaul.sinks.target import LoadResult, read_version, staging_copy, stored_layout, write_version
+from tablehaul.sources.catalog import TEMPORARY_VIEW, Layout, layout_from_row, layout_from_spark_catalog, qualified
 
 REPORT_SCHEMA = StructType(
     [
@@ -59,6 +60,8 @@ class Outcome:
     cutoff: str | None = None
     error: str | None = None
     load: LoadResult | None = field(default=None, repr=False)
+    started_at: datetime | None = field(default=None, repr=False)
+    ended_at: datetime | None = field(default=None, repr=False)
 
     def row(self) -> tuple:
         return (self.table_name, self.status, self.n_rows, self.grain, self.cutoff, self.error)
@@ -80,9 +83,14 @@ class TableSources:
 
     ``plain(db, table)`` returns the rows of a plain table, ``row_events(db,
     table)`` the (events, transaction states) pair of a transactional one.
-    Both raise ``LookupError`` for a table they cannot serve.
+    ``ready_snapshot(db, table)`` returns a transactional table's committed rows
+    where the source serves them itself, so that no events need replaying, and
+    None elsewhere. The others raise ``LookupError`` for a table they cannot serve.
     """
 
+    def ready_snapshot(self, db: str, table: str) -> DataFrame | None:
+        return None
+
     def plain(self, db: str, table: str) -> DataFrame:
         raise LookupError(f"no rows available for {db}.{table}")
 
@@ -91,16 +99,17 @@ class TableSources:
 
 
 class SparkCatalogSources(TableSources):
-    """Plain tables read through the Spark catalog."""
+    """Tables read through the Spark catalog, which serves committed rows."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
     def plain(self, db: str, table: str) -> DataFrame:
-        from tablehaul.sources.catalog import qualified
-
         return self.spark.table(qualified(db, table))
 
+    def ready_snapshot(self, db: str, table: str) -> DataFrame:
+        return self.plain(db, table)
+
 
 def migrate_transactional_table(
     events: DataFrame,
@@ -109,6 +118,20 @@ def migrate_transactional_table(
     target: str,
     work_folder: str,
     *,
+    named_key: str | None = None,
+    **options,
+) -> Outcome:
+    """Snapshot a transactional table's row events, then migrate the snapshot."""
+    rows = snapshot(events, txn_states, partition_key=layout.resolve_partition_key(named_key))
+    return migrate_snapshot(rows, layout, target, work_folder, named_key=named_key, **options)
+
+
+def migrate_snapshot(
+    committed: DataFrame,
+    layout: Layout,
+    target: str,
+    work_folder: str,
+    *,
     table_name: str,
     control: DataFrame | None = None,
     job_type: str = "daily",
@@ -116,13 +139,12 @@ def migrate_transactional_table(
     named_grain: str | None = None,
     named_key: str | None = None,
 ) -> Outcome:
-    """Snapshot, stage, cut off, convert and load one transactional table."""
+    """Stage, cut off, convert and load a transactional table's committed rows."""
     offset = None
     if control is not None:
         offset, _, _ = offset_for_table(control, table_name, job_type)
     key = layout.resolve_partition_key(named_key)
-    snap = snapshot(events, txn_states, partition_key=key)
-    with staging_copy(snap, work_folder) as (staged, _):
+    with staging_copy(committed, work_folder) as (staged, _):
         rows = filter_cutoff(staged, audit_column, offset)
         grain = None
         if key:
@@ -167,10 +189,13 @@ def run_each(
     """Migrate tables in turn; a failure is recorded and the rest continue."""
     outcomes = []
     for name in tables:
+        started = datetime.now(timezone.utc).replace(tzinfo=None)
         try:
-            outcomes.append(migrate_one(name))
+            outcome = migrate_one(name)
         except Exception as err:
-            outcomes.append(Outcome(name, FAILED, error=_error_text(err)))
+            outcome = Outcome(name, FAILED, error=_error_text(err))
+        outcome.started_at, outcome.ended_at = started, datetime.now(timezone.utc).replace(tzinfo=None)
+        outcomes.append(outcome)
     if raise_on_failure and any(o.status != OK for o in outcomes):
         raise MigrationFailed(outcomes)
     return outcomes
@@ -208,18 +233,21 @@ def migrate_catalog_entry(
     *,
     control: DataFrame | None = None,
     job_type: str = "daily",
+    named_grain: str | None = None,
+    named_key: str | None = None,
 ) -> Outcome:
     """Migrate one catalog entry: transactional or plain flow by its metadata."""
     db_name, name = entry["db_name"], entry["table_name"]
     target = f"{target_root.rstrip('/')}/{name}"
     layout = layout_from_row(entry)
-    if entry["is_transactional"]:
-        events, txns = sources.row_events(db_name, name)
-        return migrate_transactional_table(
-            events, txns, layout, target, work_folder,
-            table_name=name, control=control, job_type=job_type,
-        )
-    return migrate_catalog_table(sources.plain(db_name, name), layout, target, table_name=name)
+    named = dict(table_name=name, named_grain=named_grain, named_key=named_key)
+    if not entry["is_transactional"]:
+        return migrate_catalog_table(sources.plain(db_name, name), layout, target, **named)
+    ready = sources.ready_snapshot(db_name, name)
+    if ready is not None:
+        return migrate_snapshot(ready, layout, target, work_folder, control=control, job_type=job_type, **named)
+    events, txns = sources.row_events(db_name, name)
+    return migrate_transactional_table(events, txns, layout, target, work_folder, control=control, job_type=job_type, **named)
 
 
 def migrate_catalog_schema(
@@ -234,19 +262,71 @@ def migrate_catalog_schema(
     job_type: str = "daily",
     raise_on_failure: bool = True,
     only: set[str] | None = None,
+    grains: dict[str, str] | None = None,
+    time_keys: dict[str, str] | None = None,
 ) -> list[Outcome]:
-    """Migrate every listed table of a catalog database (or those in ``only``), in name order."""
+    """Migrate every listed table of a catalog database (or those in ``only``), in name order.
+
+    ``grains`` and ``time_keys`` name, by table, the grain of mixed partition
+    keys and the time key among several partition columns.
+    """
     entries = {r["table_name"]: r for r in catalog_tables(catalog, db_name)}
     names = [n for n in entries if only is None or n in only]
 
     def one(name: str) -> Outcome:
         return migrate_catalog_entry(
-            entries[name], sources, target_root, work_folder, control=control, job_type=job_type
+            entries[name], sources, target_root, work_folder, control=control, job_type=job_type,
+            named_grain=(grains or {}).get(name), named_key=(time_keys or {}).get(name),
         )
 
     return run_each(names, one, raise_on_failure=raise_on_failure)
 
 
+def migrate_registered_database(
+    spark: SparkSession,
+    db_name: str,
+    target_root: str,
+    *,
+    grains: dict[str, str] | None = None,
+    time_keys: dict[str, str] | None = None,
+    raise_on_failure: bool = True,
+) -> list[Outcome]:
+    """Migrate every table of a database as the session's own catalog lists and describes it.
+
+    Transactional tables are served as their committed rows, so they load like
+    plain ones. Temporary views are left out.
+    """
+    listed = [t.name for t in spark.catalog.listTables(f"`{db_name}`") if not t.isTemporary]
+    sources = SparkCatalogSources(spark)
+
+    def one(name: str) -> Outcome:
+        return migrate_catalog_table(
+            sources.plain(db_name, name), layout_from_spark_catalog(spark, qualified(db_name, name)),
+            f"{target_root.rstrip('/')}/{name}",
+            table_name=name, named_grain=(grains or {}).get(name), named_key=(time_keys or {}).get(name),
+        )
+
+    return run_each(sorted(listed), one, raise_on_failure=raise_on_failure)
+
+
+def layout_report(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
+    """One row per table: its outcome and, where it loaded, the target's layout and number of partitions."""
+    rows = []
+    for o in outcomes:
+        if o.status != OK:
+            rows.append((o.table_name, o.status, None, None, None, None, None, o.error))
+            continue
+        layout = stored_layout(spark, o.load.version)
+        key = layout["partition_by"]
+        parts = read_version(spark, o.load.version).select(key).distinct().count() if key else None
+        rows.append((o.table_name, o.status, o.n_rows, key, o.grain, layout["cluster_by"], parts, None))
+    return spark.createDataFrame(
+        rows,
+        "table_name string, status string, n_rows long, partition_key string, grain string, "
+        "clustering array<string>, n_partitions long, error string",
+    )
+
+
 def migrate_jdbc_schema(
     spark: SparkSession,
     tables: list[str],

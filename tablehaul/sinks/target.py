@@ -7,7 +7,8 @@ live one, under ``<target>/_versions/<run id>/``:
   which Parquet readers would otherwise widen to nullable);
 * ``layout.json`` - file format, partition column and clustering columns;
 * ``data/`` - the rows, written by one Spark job;
-* ``emptied/`` - partitions that a later refresh left without rows.
+* ``emptied/`` - partitions that a later refresh left without rows;
+* ``refreshed/`` - properties that later refreshes recorded.
 
 A marker is written last, so a version is live only once every task has
 committed. Readers take the version committed last. A
@@ -44,6 +45,7 @@ SCHEMA_FILE = "schema.json"
 PROPERTIES_FILE = "properties.json"
 LAYOUT_FILE = "layout.json"
 EMPTIED = "emptied"
+REFRESHED = "refreshed"
 DATA = "data"
 TASK_BYTES = 256 * 1024 * 1024
 
@@ -92,7 +94,8 @@ def target_properties(spark: SparkSession, target: str) -> dict[str, str]:
     version = current_version(spark, target)
     if version is None:
         return {}
-    return json.loads(storage.read_text(spark, f"{version}/{PROPERTIES_FILE}"))
+    refreshed = storage.glob(spark, f"{version}/{REFRESHED}/*.json")
+    return json.loads(storage.read_text(spark, refreshed[-1] if refreshed else f"{version}/{PROPERTIES_FILE}"))
 
 
 def read_version(spark: SparkSession, version: str) -> DataFrame:
@@ -185,13 +188,27 @@ def write_version(
     return LoadResult(target, version, int(obs.get["n_rows"]))
 
 
-def refresh_partitions(spark: SparkSession, target: str, rows: DataFrame, partition_by: str, values: list) -> int:
-    """Rewrite only the named partitions of the live version with ``rows``.
+def in_partitions(df: DataFrame, key: str, values: list) -> DataFrame:
+    """Rows of the named partitions (None for NULL), as constants, so that Spark opens no other folder."""
+    named = F.col(key).isin([v for v in values if v is not None])
+    return df.where(named | F.col(key).isNull() if None in values else named)
+
+
+def refresh_partitions(
+    spark: SparkSession,
+    target: str,
+    rows: DataFrame,
+    partition_by: str,
+    values: list,
+    *,
+    properties: dict[str, str] | None = None,
+) -> int:
+    """Rewrite only the named partitions of the live version with ``rows``; None names the NULL partition.
 
     Uses Spark's dynamic partition overwrite: partitions not named are not
     touched, file for file. It leaves a named partition without new rows as it
-    was, so such partitions are listed and readers skip them. Returns the
-    number of rows written.
+    was, so such partitions are listed and readers skip them. ``properties``,
+    recorded last, replace the target's own. Returns the number of rows written.
     """
     version = current_version(spark, target)
     if version is None:
@@ -199,11 +216,11 @@ def refresh_partitions(spark: SparkSession, target: str, rows: DataFrame, partit
     schema = stored_schema(spark, version)
     if [f.name for f in rows.schema.fields] != schema.names:
         raise ValueError("refresh rows must have the target's columns in order")
-    picked = rows.where(F.col(partition_by).isin(values))
+    picked, layout = in_partitions(rows, partition_by, values), stored_layout(spark, version)
     obs = Observation("refresh")
-    shaped = picked.sortWithinPartitions(partition_by).observe(obs, F.count(F.lit(1)).alias("n_rows"))
+    shaped = cluster_rows(picked, partition_by, layout["cluster_by"]).observe(obs, F.count(F.lit(1)).alias("n_rows"))
     (
-        shaped.write.format(stored_layout(spark, version)["format"])
+        shaped.write.format(layout["format"])
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
@@ -214,6 +231,8 @@ def refresh_partitions(spark: SparkSession, target: str, rows: DataFrame, partit
     emptied = [v for v in before if v not in named] + sorted(named - filled, key=str)
     if emptied != before:
         storage.write_text(spark, f"{version}/{EMPTIED}/{storage.new_run_id()}.json", json.dumps(emptied))
+    if properties is not None:
+        storage.write_text(spark, f"{version}/{REFRESHED}/{storage.new_run_id()}.json", json.dumps(properties))
     return int(obs.get["n_rows"])
 
 
@@ -235,7 +254,7 @@ def upsert(
     """New version = live rows without changed or deleted keys, plus the changed rows.
 
     One shuffle by ``key`` for the anti-join (NULL keys match each other);
-    ``changes`` must hold one row per key. The target keeps its layout.
+    ``changes`` holds every row of the keys it names. The target keeps its layout.
     """
     live = read_target(spark, target)
     drop = changes.select(key)

@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 
+RANGE_ROWS = 5_000_000
+MIN_RANGES, MAX_RANGES = 8, 1_000
+
+
 @dataclass(frozen=True)
 class RangeSplit:
     """Split a read into ``num_ranges`` ranges of ``column`` between two bounds."""
@@ -123,11 +127,16 @@ RANGE_SCHEMA = StructType(
 )
 
 
-def split_for(relation: DataFrame, column: str, num_ranges: int) -> RangeSplit | None:
-    """A split spanning the column's actual min and max (one aggregate row)."""
-    row = relation.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+def split_for(relation: DataFrame, column: str, num_ranges: int | None = None) -> RangeSplit | None:
+    """A split spanning the column's actual min and max (one aggregate row).
+
+    Without ``num_ranges``, a range holds about ``RANGE_ROWS`` rows.
+    """
+    row = relation.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if row is None or row["lo"] is None:
         return None
+    if num_ranges is None:
+        num_ranges = min(MAX_RANGES, max(MIN_RANGES, -(-row["n"] // RANGE_ROWS)))
     return RangeSplit(column, int(row["lo"]), int(row["hi"]), num_ranges)
 
 

@@ -27,7 +27,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tablehaul.operators.partition_keys import split_quarantine
 from tablehaul.operators.snapshot import IDENTITY, snapshot
 from tablehaul.sinks import storage
-from tablehaul.sinks.target import current_version, read_target, staging_copy, target_properties, write_version
+from tablehaul.sinks.target import (
+    current_version,
+    in_partitions,
+    read_target,
+    staging_copy,
+    target_properties,
+    write_version,
+)
 
 BATCH_COLUMN = "batch_id"
 
@@ -81,12 +88,6 @@ def _identity_match(left: DataFrame, keys: DataFrame, key: str) -> Column:
     return cond
 
 
-def _in_partitions(df: DataFrame, key: str, values: list[str | None]) -> DataFrame:
-    """Rows of the named partitions, as constants, so that Spark opens no other folder."""
-    named = F.col(key).isin([v for v in values if v is not None])
-    return df.where(named | F.col(key).isNull() if None in values else named)
-
-
 def maintain_snapshot(
     stream: DataFrame,
     txn_states: DataFrame | Callable[[], DataFrame],
@@ -123,12 +124,12 @@ def maintain_snapshot(
         if not parts:
             return
         stored = StructType([*batch.schema.fields, StructField(BATCH_COLUMN, StringType())])
-        events = _in_partitions(spark.read.schema(stored).parquet(store), key, parts).drop(BATCH_COLUMN)
+        events = in_partitions(spark.read.schema(stored).parquet(store), key, parts).drop(BATCH_COLUMN)
         relevant = events.join(touched, _identity_match(events, touched, key), "left_semi")
         live = snapshot_with_identity(relevant, states, key)
         rows = live
         if storage.glob(spark, f"{snapshot_path}/{key}=*"):
-            current = _in_partitions(spark.read.schema(live.schema).parquet(snapshot_path), key, parts)
+            current = in_partitions(spark.read.schema(live.schema).parquet(snapshot_path), key, parts)
             rows = current.join(touched, _identity_match(current, touched, key), "left_anti").unionByName(live)
         empty = spark.createDataFrame([(p,) for p in parts], StructType([live.schema[key]]))
         marks = empty.select(*(F.col(key) if f.name == key else F.lit(None).cast(f.dataType).alias(f.name) for f in live.schema))

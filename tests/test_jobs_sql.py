@@ -20,6 +20,8 @@ CASES = [
     (events.snapshot_transactional, events.SNAPSHOT_TRANSACTIONAL_SQL),
     (events.snapshot_as_of_transaction, events.SNAPSHOT_AS_OF_TRANSACTION_SQL),
     (events.net_changes_between_transactions, events.NET_CHANGES_BETWEEN_TRANSACTIONS_SQL),
+    (events.incremental_snapshot_between_watermarks, events.INCREMENTAL_SNAPSHOT_SQL),
+    (events.compact_row_events, events.COMPACT_ROW_EVENTS_SQL),
     (events.shipment_version_history, events.SHIPMENT_VERSION_HISTORY_SQL),
     (events.transaction_state_impact, events.TRANSACTION_STATE_IMPACT_SQL),
     (events.orphan_event_check, events.ORPHAN_EVENT_CHECK_SQL),
@@ -57,6 +59,7 @@ CASES = [
     (migrations.replace_partition_column, migrations.REPLACE_PARTITION_COLUMN_SQL),
     (migrations.migrate_catalog_table, migrations.MIGRATE_CATALOG_TABLE_SQL),
     (migrations.usage_daily_partition_totals, migrations.USAGE_DAILY_PARTITION_TOTALS_SQL),
+    (migrations.refresh_late_partitions, migrations.REFRESH_LATE_PARTITIONS_SQL),
     (migrations.scan_catalog_table, migrations.SCAN_CATALOG_TABLE_SQL),
     (migrations.dedupe_plain_table, migrations.DEDUPE_PLAIN_TABLE_SQL),
     (migrations.quarantine_bad_partition_keys, keys.QUARANTINE_BAD_PARTITION_KEYS_SQL),

@@ -68,8 +68,7 @@ def test_snapshot_matches_replay(spark):
 def test_change_feed_and_history(spark):
     events = spark.createDataFrame(EVENT_ROWS, EVENTS)
     txns = spark.createDataFrame(TXN_ROWS, TXNS)
-    feed = {r["shipment_id"]: r["change"] for r in net_changes(
-        snapshot(events, txns, watermark=1), snapshot(events, txns, watermark=3)).collect()}
+    feed = {r["shipment_id"]: r["change"] for r in net_changes(events, txns, 1, 3).collect()}
     assert feed == {101: "update", 102: "delete"}
     hist = {(r["shipment_id"], r["valid_from_txn"]): r["valid_to_txn"] for r in version_history(events, txns).collect()}
     assert hist == {(101, 1): 2, (102, 1): 3, (103, 1): None, (101, 2): None}
