@@ -15,12 +15,16 @@ from tablehaul.jobs.common import (
     SHIPMENTS,
     TXN_STATES,
     USAGE_DAILY,
+    job_folder,
     table,
 )
 from tablehaul.operators import control as ctl
 from tablehaul.operators.cutoff import filter_cutoff as cut_rows, offset_literal
-from tablehaul.operators.schema_diff import column_changes, evolution_verdicts
+from tablehaul.operators.schema_diff import column_changes, evolution_verdicts, schema_at
 from tablehaul.operators.snapshot import snapshot
+from tablehaul.operators.view_order import view_waves
+from tablehaul.sinks.storage import work_root
+from tablehaul.sinks.target import upsert, write_version
 from tablehaul.sources.catalog import TEMPORARY_VIEW, is_view, resolve_layouts
 from tablehaul.sources.control import project_control, scan_control_table as read_control
 
@@ -104,6 +108,24 @@ WHERE (SELECT "offset" FROM offsets WHERE table_name = 'usage_daily' AND db_name
    OR u.ctl_last_source_update <= CAST((SELECT "offset" FROM offsets
                                         WHERE table_name = 'usage_daily' AND db_name = 'ops') AS BIGINT)"""
 
+PLAN_VIEW_WAVES_SQL = """
+WITH RECURSIVE covered AS (SELECT * FROM table_catalog WHERE table_type NOT IN ('TEMPORARY_VIEW', 'VIEW')),
+entries AS (SELECT DISTINCT table_id, unnest(depends_on) AS entry FROM covered WHERE table_type = 'VIRTUAL_VIEW'),
+edges AS (SELECT e.table_id, c.table_id AS reads
+          FROM entries e LEFT JOIN covered c ON c.db_name || '.' || c.table_name = e.entry),
+reach AS (SELECT table_id, reads FROM edges UNION
+          SELECT r.table_id, e.reads FROM reach r JOIN edges e ON e.table_id = r.reads),
+lost AS (SELECT DISTINCT table_id FROM reach WHERE reads IS NULL),
+looped AS (SELECT table_id FROM reach WHERE table_id = reads UNION
+           SELECT r.table_id FROM reach r JOIN reach l ON l.table_id = r.reads AND l.reads = l.table_id),
+fine AS (SELECT table_id, table_type = 'VIRTUAL_VIEW' AS is_view FROM covered
+         WHERE table_id NOT IN (FROM lost) AND table_id NOT IN (FROM looped)),
+steps AS (SELECT table_id, CAST(is_view AS INTEGER) AS wave FROM fine UNION
+          SELECT e.table_id, s.wave + 1 FROM steps s JOIN edges e ON e.reads = s.table_id JOIN fine f ON f.table_id = e.table_id)
+SELECT c.table_id, CAST(max(s.wave) AS INTEGER) AS wave,
+       CASE WHEN c.table_id IN (FROM lost) THEN 'missing' WHEN c.table_id IN (FROM looped) THEN 'cycle' END AS blocked
+FROM covered c LEFT JOIN steps s USING (table_id) GROUP BY c.table_id"""
+
 # Column changes between each table's latest and previous schema version.
 _SCHEMA_CHANGES_CTES = r"""
 ranked AS (
@@ -205,6 +227,12 @@ def migration_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).join(offsets, "table_id", "left")
 
 
+def plan_view_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wave in which each catalog table and view can migrate, and why some views cannot."""
+    work_root(spark)
+    return view_waves(table(spark, tables_dir, CATALOG))
+
+
 def scan_jdbc_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base tables of relational schema ``finance`` from the exported catalog listing."""
     catalog = table(spark, tables_dir, CATALOG)
@@ -254,5 +282,16 @@ def schema_change_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each table's latest schema may replace the previous one, and the first reason if not."""
-    return evolution_verdicts(table(spark, tables_dir, SCHEMA_VERSIONS))
+    """Reload every table's stored schema; whether its latest one was accepted, and the first reason if not.
+
+    The schemas are kept in one target, a row for each column. It first holds
+    the previous schemas; the reload replaces those whose successor is accepted
+    and leaves the others as they are.
+    """
+    versions = table(spark, tables_dir, SCHEMA_VERSIONS)
+    target = f"{job_folder(spark, 'load_schema_evolution')}/target/{SCHEMA_VERSIONS}"
+    write_version(schema_at(versions, 2), target)
+    verdicts = evolution_verdicts(versions)
+    accepted = schema_at(versions, 1).join(verdicts.where("accepted"), "table_id", "left_semi")
+    upsert(spark, target, accepted, "table_id")
+    return verdicts

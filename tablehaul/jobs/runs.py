@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablehaul.jobs.common import CATALOG, RUN_LOG, table
+from tablehaul.jobs.common import CATALOG, CONTROL, JOB_TYPE, RUN_LOG, job_folder, table
+from tablehaul.jobs.migrations import FolderSources
+from tablehaul.plans import migrate as plan
+from tablehaul.plans.migrate import Outcome
 from tablehaul.sources.catalog import TEMPORARY_VIEW
+from tablehaul.sources.control import project_control
 
 SUCCESS_STATUSES = ("ok", "success")
 
@@ -118,13 +122,47 @@ def restart_list(log: DataFrame, catalog: DataFrame, run_id: int) -> DataFrame:
     )
 
 
+def new_attempts(log: DataFrame, listed: DataFrame, run_id: int, outcomes: list[Outcome]) -> DataFrame:
+    """Log rows for tables migrated again in a run, numbered after its earlier attempts."""
+    earlier = log.where(F.col("run_id") == run_id).groupBy("table_id").agg(F.max("attempt").alias("earlier"))
+    ran = log.sparkSession.createDataFrame(
+        [(k, o.table_name, o.status, o.started_at, o.ended_at, o.n_rows, o.error) for k, o in enumerate(outcomes, 1)],
+        "number long, table_name string, status string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+        "n_rows long, error_message string",
+    )
+    last_id = log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+    rows = ran.join(listed.select("table_id", "table_name"), "table_name").join(earlier, "table_id", "left")
+    return rows.withColumns(
+        {
+            "log_id": F.col("number") + last_id,
+            "run_id": F.lit(run_id),
+            "attempt": F.coalesce("earlier", F.lit(0)) + 1,
+        }
+    ).select(*[F.col(f.name).cast(f.dataType) for f in log.schema])
+
+
 def restart_schema_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What a restart of the earliest unfinished (stopped or failed) run must still migrate."""
+    """Restart the earliest unfinished (stopped or failed) run; return the tables it still had to migrate.
+
+    Each of them is migrated, or fails, on its own; the attempts are written as
+    ``run_log`` rows beside the targets.
+    """
     run_id = run_to_restart(spark, tables_dir)
     log, catalog = table(spark, tables_dir, RUN_LOG), table(spark, tables_dir, CATALOG)
     if run_id is None:
         return restart_list(log, catalog, -1)
-    return restart_list(log, catalog, run_id)
+    remaining = restart_list(log, catalog, run_id)
+    folder = job_folder(spark, "restart_schema_migration")
+    listed = remaining.collect()
+    outcomes = []
+    for db_name in sorted({r["db_name"] for r in listed}):
+        outcomes += plan.migrate_catalog_schema(
+            spark, catalog, db_name, FolderSources(spark, tables_dir), f"{folder}/target/{db_name}", f"{folder}/work",
+            control=project_control(table(spark, tables_dir, CONTROL)), job_type=JOB_TYPE, raise_on_failure=False,
+            only={r["table_name"] for r in listed if r["db_name"] == db_name},
+        )
+    new_attempts(log, remaining, run_id, outcomes).write.parquet(f"{folder}/{RUN_LOG}")
+    return remaining
 
 
 def duration_model(log: DataFrame) -> tuple[float, float]:

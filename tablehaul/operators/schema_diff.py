@@ -66,6 +66,13 @@ def check_evolution(old: StructType, new: StructType) -> None:
         raise SchemaChangeRejected(f"reload rejected ({reason}): columns {cols}")
 
 
+def schema_at(versions: DataFrame, back: int) -> DataFrame:
+    """Column rows of each table's latest version (``back`` 1) or the one before (2), for tables with both."""
+    cols = versions.dropDuplicates(["table_id", "version", "col_pos"])
+    slot = "new" if back == 1 else "old"
+    return cols.join(_latest_two(cols).where(F.col("slot") == slot), ["table_id", "version"], "left_semi")
+
+
 def _latest_two(versions: DataFrame) -> DataFrame:
     """(table_id, version, slot) for the newest ('new') and the one before ('old')."""
     ranked = versions.select("table_id", "version").distinct().withColumn(

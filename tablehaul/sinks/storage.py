@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -47,9 +48,9 @@ def newest(spark: SparkSession, pattern: str) -> str | None:
 
 
 def size_of(spark: SparkSession, files: list[str]) -> int:
-    """Bytes in the files; those that share a folder are counted by their folder."""
+    """Bytes in the files, named as ``inputFiles`` does (URL-encoded); those that share a folder are counted by it."""
     folders: dict[str, list[str]] = {}
-    for file in files:
+    for file in map(unquote, files):
         folders.setdefault(file.rsplit("/", 1)[0], []).append(file)
     total = 0
     for folder, inside in folders.items():

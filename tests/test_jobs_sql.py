@@ -42,6 +42,7 @@ CASES = [
     (control.control_match_like_mode, control.CONTROL_MATCH_LIKE_MODE_SQL),
     (control.table_layout_resolution, control.TABLE_LAYOUT_RESOLUTION_SQL),
     (control.migration_plan, control.MIGRATION_PLAN_SQL),
+    (control.plan_view_waves, control.PLAN_VIEW_WAVES_SQL),
     (control.scan_jdbc_query, control.SCAN_JDBC_QUERY_SQL),
     (control.scan_control_table, control.SCAN_CONTROL_TABLE_SQL),
     (control.filter_cutoff, control.FILTER_CUTOFF_SQL),
