@@ -16,6 +16,7 @@ CATALOG = "table_catalog"
 CONTROL = "control_offsets"
 SCHEMA_VERSIONS = "schema_versions"
 RUN_LOG = "run_log"
+VIEWS = "view_definitions"
 
 JOB_TYPE = "daily"
 SHIPMENTS = "shipments"

@@ -30,6 +30,7 @@ from tablehaul.jobs.common import (
     SHIPMENTS,
     TXN_STATES,
     USAGE_DAILY,
+    VIEWS,
     catalog_row,
     job_folder,
     table,
@@ -40,6 +41,7 @@ from tablehaul.operators.cutoff import filter_cutoff
 from tablehaul.operators.partition_keys import convert_partition_key, split_quarantine
 from tablehaul.operators.snapshot import net_changes, snapshot
 from tablehaul.plans import migrate as plan
+from tablehaul.plans.views import migrate_views
 from tablehaul.sinks.target import (
     in_partitions,
     read_target,
@@ -49,7 +51,7 @@ from tablehaul.sinks.target import (
     upsert,
     write_version,
 )
-from tablehaul.sources.catalog import layout_from_row
+from tablehaul.sources.catalog import is_view, layout_from_row
 from tablehaul.sources.control import project_control
 from tablehaul.sources.jdbc import RangeSplit, read_bounds, split_for, split_read
 
@@ -452,6 +454,26 @@ def migrate_catalog_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.report(spark, outcomes)
 
 
+def migrate_catalog_schema_with_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migrate the tables of ``ops`` and every view over them; one outcome row for each."""
+    folder = job_folder(spark, "migrate_catalog_schema_with_views")
+    catalog, src = table(spark, tables_dir, CATALOG), FolderSources(spark, tables_dir)
+    outcomes = plan.migrate_catalog_schema(
+        spark, catalog.where(~is_view(F.col("table_type"))), OPS, src, f"{folder}/target", f"{folder}/work",
+        control=_control(spark, tables_dir), job_type=JOB_TYPE, raise_on_failure=False, grains={USAGE_DAILY: DAY},
+    )
+    texts = table(spark, tables_dir, VIEWS).where(F.col("db_name") == OPS).select("view_name", "view_sql").collect()
+    with staging_copy(snapshot(*src.row_events(OPS, SHIPMENTS)), f"{folder}/work") as (_, shipments):
+        served = {
+            SHIPMENTS: f"SELECT * FROM parquet.`{shipments}`",
+            USAGE_DAILY: f"SELECT * FROM parquet.`{tables_dir.rstrip('/')}/{USAGE_DAILY}.parquet`",
+        }
+        outcomes += migrate_views(
+            spark, OPS, served, {r["view_name"]: r["view_sql"] for r in texts}, f"{folder}/target", raise_on_failure=False
+        )
+    return plan.report(spark, outcomes)
+
+
 def migrate_jdbc_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy every base table of relational schema ``finance``; one outcome row per table."""
     folder = job_folder(spark, "migrate_jdbc_schema")
