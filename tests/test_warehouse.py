@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tablehaul.jobs.common import value_at_share
+from tablehaul.jobs import migrations
+from tablehaul.jobs.common import LEDGER, table, value_at_share
 from tablehaul.jobs.migrations import refresh_late_days
 from tablehaul.operators.view_order import view_waves
 from tablehaul.plans.views import migrate_views
@@ -70,3 +71,9 @@ def test_value_at_share_is_exact(spark):
     rows = spark.createDataFrame([(v,) for v in values], "k long")
     for part, of in ((1, 2), (3, 4), (1, 7), (1, 1)):
         assert value_at_share(rows, "k", part, of, buckets=10) == values[-(-len(values) * part // of) - 1]
+
+
+def test_relational_schema_loads_unchanged(spark, small):
+    (row,) = migrations.migrate_jdbc_schema(spark, small).where("status = 'ok'").collect()
+    assert (row["table_name"], row["n_rows"]) == ("ledger_entries", table(spark, small, LEDGER).count())
+    assert {r["n_diff"] for r in migrations.ledger_type_roundtrip_check(spark, small).collect()} == {0}
