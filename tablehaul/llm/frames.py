@@ -43,12 +43,12 @@ def remainder(doc_id: str, modulus: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % modulus, F.lit(-1))
 
 
-def bounded_sample(rows: DataFrame, key: str, at_most: int) -> DataFrame:
-    """All rows, or a repeatable share of about ``at_most`` of them chosen by a hash of ``key``."""
+def bounded_sample(rows: DataFrame, key: str | list[str], at_most: int) -> DataFrame:
+    """All rows, or a repeatable share of about ``at_most`` of them chosen by a hash of the columns ``key``."""
     n = rows.count()
     if n <= at_most:
         return rows
-    return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) < int(at_most / n * (1 << 30)))
+    return rows.where(F.pmod(F.xxhash64(*([key] if isinstance(key, str) else key), F.lit("sample")), F.lit(1 << 30)) < int(at_most / n * (1 << 30)))
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: int, at_most: int = 8_000_000) -> Iterator[pa.RecordBatch]:

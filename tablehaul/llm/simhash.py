@@ -13,7 +13,8 @@ as connect what it found, never all pairs of a group.
 
 Nulls and odd input: a null or blank text has fingerprint zero and is linked
 like any other; repeated rows share a fingerprint; a null doc_id takes part but
-never names a group while another id is there. Extra columns are ignored by
+never names a group while another id is there; an empty table gives no rows.
+Extra columns are ignored by
 ``near_duplicates`` and carried along by ``keep_one_of_each``.
 """
 
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.llm.components import component_roots
-from tablehaul.llm.frames import cut_lineage
+from tablehaul.llm.frames import cut_lineage, free_name, row_key
 
 SHINGLE = 3
 RADIUS = 2
@@ -58,14 +59,14 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """(doc_id, bits): the fingerprint as a signed long."""
+    """(doc_id, doc_key, bits): the fingerprint as a signed long."""
 
     @F.pandas_udf("long")
     def bits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", bits("text").alias("bits"))
+    return docs.select("doc_id", row_key("doc_id", "text").alias("doc_key"), bits("text").alias("bits"))
 
 
 def spanning_links(own: np.ndarray, others: np.ndarray, radius: int) -> list[tuple[int, int]]:
@@ -168,23 +169,40 @@ def near_links(distinct: DataFrame, radius: int = RADIUS, block: int = 8_192) ->
     return own.union(visitors).groupBy(batch).applyInPandas(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """Per document: doc_id, fingerprint as 16 hex digits, and component_id, the smallest id it is linked to."""
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """Per document: doc_id, doc_key, bits, and ``first``, the (id, key) of the group's smallest document."""
     marked = cut_lineage(fingerprints(docs, shingle))
-    distinct = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "doc_key")  # null ids come last
+    distinct = cut_lineage(marked.groupBy("bits").agg(F.min(place).alias("first")))
     roots = component_roots(near_links(distinct, radius))
     placed = distinct.join(roots, distinct["bits"] == roots["node"], "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root")
+        "bits", "first", F.coalesce("root", "bits").alias("root")
     )
     placed = cut_lineage(placed)
-    groups = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(groups, "root").select("bits", "component_id")
-    return marked.join(named, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+    groups = placed.groupBy("root").agg(F.min("first").alias("first"))
+    return marked.join(placed.select("bits", "root").join(groups, "root").select("bits", "first"), "bits")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+    """Per document: doc_id, fingerprint as 16 hex digits, and component_id, the smallest id it is linked to."""
+    return _grouped(docs, shingle, radius).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The documents without those linked to one of a smaller id, with all their columns."""
-    extra = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """The document of the smallest id of each group, with all its columns.
+
+    Documents are told apart by id and text: one that shares its id with another text is judged by its own,
+    and of rows that repeat both, one stays.
+    """
+    key = free_name(docs, "doc_key")
+    grouped = _grouped(docs, shingle, radius).select(F.col("doc_key").alias(key), F.col("first.doc_key").alias("first_key"))
+    fates = grouped.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.first("first_key").alias("first_key"))
+    fates = cut_lineage(fates.where((F.col("n") > 1) | (F.col(key) != F.col("first_key"))))
+    keyed = docs.withColumn(key, row_key("doc_id", "text"))
+    kept = keyed.join(fates.select(key), key, "left_anti")
+    repeated = fates.where(F.col(key) == F.col("first_key")).select(key)
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.select([F.col(f"`{c}`") for c in docs.columns])

@@ -106,7 +106,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, max
         by_suffix = labelled.groupBy("suffix").agg(((F.sum("blocked") + 20 * prior) / (F.count(F.lit(1)) + 20)).alias("suffix_blocked"))
         full = described.join(by_suffix, "suffix", "left").fillna(prior, ["suffix_blocked"])
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(full)
-        sample = bounded_sample(vectors.where(F.col("blocked").isNotNull()), "url", max_labelled)
+        sample = bounded_sample(vectors.where(F.col("blocked").isNotNull()), ["page_id", "url"], max_labelled)
         learner = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=4, seed=5, minInstancesPerNode=5)
         judged = learner.fit(sample.select("blocked", "features")).transform(vectors).withColumn(
             "p_block", vector_to_array("probability")[1]

@@ -63,6 +63,15 @@ def test_near_duplicates_and_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays_under_repeated_and_missing_ids(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(50)) for name in ("red", "blue", "green")]
+    rows = [(1, texts[0], "a"), (5, texts[0], "a"), (5, texts[1], "a"), (7, texts[1], None), (7, texts[1], None)]
+    rows += [(None, texts[2], "a"), (None, texts[2], "a"), (None, texts[0], "a"), (9, None, "b"), (9, None, "b")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, DOCS).withColumn("doc_key", F.lit("x")))
+    found = sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str)
+    assert found == sorted([(1, texts[0]), (5, texts[1]), (None, texts[2]), (9, None)], key=str)
+
+
 def test_later_passages_go_and_the_rest_stays(spark):
     passage = "Here begins a passage of many words that two texts have. It goes on for a while longer. And it ends at last here."
     rows = [
