@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tablehaul.llm.frames import WORD, cut_lineage, free_name, row_key
 
 MAX_REPEATS = 3
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 LANDING = 12
 
 
