@@ -18,6 +18,7 @@ from tablehaul.jobs.common import (
     job_folder,
     table,
 )
+from tablehaul.jobs.events import SNAPSHOT_CTES_SQL
 from tablehaul.operators import control as ctl
 from tablehaul.operators.cutoff import filter_cutoff as cut_rows, offset_literal
 from tablehaul.operators.schema_diff import column_changes, evolution_verdicts, schema_at
@@ -108,6 +109,21 @@ WHERE (SELECT "offset" FROM offsets WHERE table_name = 'usage_daily' AND db_name
    OR u.ctl_last_source_update <= CAST((SELECT "offset" FROM offsets
                                         WHERE table_name = 'usage_daily' AND db_name = 'ops') AS BIGINT)"""
 
+AUDIT_COLUMN_PROFILE_SQL = "WITH" + SNAPSHOT_CTES_SQL.format(w="9223372036854775807") + "," + CONTROL_MATCHES_CTES_SQL + """,
+cut AS (SELECT table_name, max("offset") AS o FROM offsets WHERE db_name = 'ops' GROUP BY table_name)
+SELECT 'shipments' AS table_name, CAST(min(ctl_last_source_update) AS VARCHAR) AS min_value,
+       CAST(max(ctl_last_source_update) AS VARCHAR) AS max_value,
+       count(*) FILTER (WHERE ctl_last_source_update IS NULL) AS n_null,
+       count(*) FILTER (WHERE ctl_last_source_update
+                        > CAST((SELECT o FROM cut WHERE table_name = 'shipments') AS TIMESTAMP)) AS n_above
+FROM snapshot
+UNION ALL
+SELECT 'usage_daily', CAST(min(ctl_last_source_update) AS VARCHAR), CAST(max(ctl_last_source_update) AS VARCHAR),
+       count(*) FILTER (WHERE ctl_last_source_update IS NULL),
+       count(*) FILTER (WHERE ctl_last_source_update
+                        > CAST((SELECT o FROM cut WHERE table_name = 'usage_daily') AS BIGINT))
+FROM usage_daily"""
+
 PLAN_VIEW_WAVES_SQL = """
 WITH RECURSIVE covered AS (SELECT * FROM table_catalog WHERE table_type NOT IN ('TEMPORARY_VIEW', 'VIEW')),
 entries AS (SELECT DISTINCT table_id, unnest(depends_on) AS entry FROM covered WHERE table_type = 'VIRTUAL_VIEW'),

@@ -78,6 +78,11 @@ landed AS (
 
 MIGRATE_TRANSACTIONAL_TABLE_SQL = "WITH" + _SHIPMENTS_CTES + "\nSELECT * FROM landed"
 
+MIGRATE_TABLE_ENTRY_SQL = "WITH" + _SHIPMENTS_CTES + """
+SELECT 'shipments' AS table_name, 'ok' AS status, count(*) AS n_rows, 'MONTH' AS grain,
+       (SELECT "offset" FROM cut) AS cutoff, CAST(NULL AS VARCHAR) AS error
+FROM landed"""
+
 PARTITION_ROW_TOTALS_SQL = "WITH" + _SHIPMENTS_CTES + """
 SELECT dt, count(*) AS n_rows, coalesce(sum(CAST(amount * 100 AS BIGINT)), 0) AS total_cents
 FROM landed GROUP BY dt"""

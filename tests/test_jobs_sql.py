@@ -46,6 +46,7 @@ CASES = [
     (control.scan_jdbc_query, control.SCAN_JDBC_QUERY_SQL),
     (control.scan_control_table, control.SCAN_CONTROL_TABLE_SQL),
     (control.filter_cutoff, control.FILTER_CUTOFF_SQL),
+    (control.audit_column_profile, control.AUDIT_COLUMN_PROFILE_SQL),
     (control.schema_change_check, control.SCHEMA_CHANGE_CHECK_SQL),
     (control.load_schema_evolution, control.LOAD_SCHEMA_EVOLUTION_SQL),
     (runs.run_history_summary, runs.RUN_HISTORY_SUMMARY_SQL),
@@ -54,6 +55,7 @@ CASES = [
     (runs.restart_schema_migration, runs.RESTART_SCHEMA_MIGRATION_SQL),
     (runs.estimate_migration_duration, runs.ESTIMATE_MIGRATION_DURATION_SQL),
     (migrations.migrate_transactional_table, migrations.MIGRATE_TRANSACTIONAL_TABLE_SQL),
+    (migrations.migrate_table_entry, migrations.MIGRATE_TABLE_ENTRY_SQL),
     (migrations.partition_row_totals, migrations.PARTITION_ROW_TOTALS_SQL),
     (migrations.reconcile_migration, migrations.RECONCILE_MIGRATION_SQL),
     (migrations.load_time_partitioned, migrations.LOAD_TIME_PARTITIONED_SQL),
