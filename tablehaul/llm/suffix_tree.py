@@ -1,17 +1,19 @@
 """Language-model scores from a probabilistic suffix tree.
 
-The model predicts each word from a variable number of words before it. Common
-words are symbols of their own and all others share one symbol, within which a
-word's corpus count decides. A context is a candidate if it is frequent enough,
-and it is kept if its next-symbol distribution diverges from its parent's (the
-same context without its oldest word) by more than describing it costs. Each
-kept distribution is smoothed with its parent's, and a text is scored with the
-longest kept suffix at every position.
-
-Counts cover all training texts. Only what holds a fixed share of all tokens
-reaches the driver: at most 1 / ``ENTRY_SHARE`` entries for each context
-length. The counts of all other words stay in Spark and are joined to the words
-of the documents; common words, which would be hot keys there, are looked up.
+The model predicts each word from a variable number of words before it. A
+context is a candidate if it occurs ``MIN_CONTEXT`` times, and it is kept if its
+next-word distribution diverges from its parent's (the same context without its
+oldest word) by more than describing it costs. Each kept distribution is
+smoothed with its parent's, and a text is scored with the longest kept suffix at
+every position.
+
+The tree grows with the corpus: the thresholds are fixed counts, and all counts
+stay in Spark. Runs of words are known by 64-bit codes. A kept context changes the log
+probability of what follows it by its own part, and by one more part for each
+next word it has counted, so a text's score is a sum over its runs of words,
+found by joining them to the table of parts. Runs that hold a fixed share of all
+tokens, which would be hot keys there, are looked up. Before a join, a bitmap of
+bounded size drops most runs that cannot find a partner, and never another one.
 
 Nulls and odd input: a null or blank text is one end token; a null doc_id is
 trained on; with no training text every word is unknown. Exact repeats of a row
@@ -21,263 +23,252 @@ ignored.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tablehaul.llm.frames import cut_lineage, remainder, row_key, small_batches
 
-DEPTH = 2
-SYMBOL_SHARE = 1e-4
-CONTEXT_SHARE = 1e-5
-ENTRY_SHARE = 1e-6
-START, RARE, END = 0, 1, 2  # symbols beside those of common words
-END_WORD = b""
+DEPTH = 4
+MIN_CONTEXT = 10
+MIN_ENTRY = 2
+COMMON_SHARE = 1e-6
+MOST_BITS = 1 << 28
+START, END = (xxhash.xxh3_64_intdigest(b"\n" + name) for name in (b"start", b"end"))  # no word holds a line break
 
 
-def text_tokens(text: str | None) -> list[bytes]:
-    """Words with A-Z in lower case, then the end token."""
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END_WORD]
+def word_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of all texts' words in a row, A-Z in lower case, each text between START and END; positions; text sizes."""
+    whole = texts.take(pa.array(np.arange(len(texts))))  # the kernels below misread slices of an array
+    plain = pc.fill_null(whole.cast(pa.large_string()), "")
+    split = pc.ascii_split_whitespace(pc.ascii_lower(plain))
+    words = split.flatten().dictionary_encode()
+    known = [xxhash.xxh3_64_intdigest(w) for w in words.dictionary.cast(pa.large_binary()).to_pylist()]
+    filled = pc.not_equal(words.dictionary, "").to_numpy(zero_copy_only=False)
+    at = words.indices.to_numpy(zero_copy_only=False)
+    real = filled[at] if len(at) else np.zeros(0, bool)
+    text_of = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy(zero_copy_only=False))[real]
+    sizes = np.bincount(text_of, minlength=len(texts)).astype(np.int64) + 1
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    position = np.arange(int((sizes + 1).sum())) - np.repeat(starts, sizes + 1)
+    codes = np.full(len(position), END, np.uint64)
+    codes[starts] = START
+    codes[np.arange(len(text_of)) + 2 * text_of + 1] = np.array(known, np.uint64)[at[real]]
+    return codes, position, sizes
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) over the column ``text``."""
+def joined_code(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Code of a run of words from those of the run without its last and without its first word."""
+    code = context * np.uint64(0x9E3779B97F4A7C15)
+    code ^= code >> np.uint64(32)
+    code = (code + suffix) * np.uint64(0xD6E8FEB86659FD93)
+    return code ^ (code >> np.uint64(32))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
 
-        def batch() -> pa.RecordBatch:
-            arrays = [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(arrays, names=["word", "n"])
+@F.pandas_udf(LongType())
+def _joined_code(context: pd.Series, suffix: pd.Series) -> pd.Series:
+    return pd.Series(joined_code(context.to_numpy(np.int64).view(np.uint64), suffix.to_numpy(np.int64).view(np.uint64)).view(np.int64))
 
-        for texts in small_batches(batches, 0):
-            for text in texts.column(0).to_pylist():
-                counts.update(text_tokens(text))
-            if len(counts) > 500_000:
-                yield batch()
-                counts.clear()
-        yield batch()
 
-    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def longer_runs(codes: np.ndarray) -> np.ndarray:
+    """From the code of the run that ends at each place, that of the run one word longer; the first place means nothing."""
+    return joined_code(np.concatenate([codes[:1], codes[:-1]]), codes)
 
 
 @dataclass
-class Level:
-    """Kept contexts of one length: sorted codes, the weight of the parent, and the next symbols' own parts."""
+class Bitmap:
+    """Tells for certain that a code is not in a table; its size is bounded, so some others pass as well."""
 
-    contexts: np.ndarray
-    parent_weight: np.ndarray
-    entries: np.ndarray
-    own_part: np.ndarray
+    bits: np.ndarray
 
+    @staticmethod
+    def of(codes: DataFrame, column: str, n: int) -> Bitmap:
+        size = min(MOST_BITS, max(1 << 12, 1 << (16 * n).bit_length()))
+        place = F.col(column).bitwiseAND(F.lit(size - 1))
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+        words = codes.select(F.shiftright(place, 6).alias("word"), mask.alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("mask"))
+        found = words.toPandas()
+        bits = np.zeros(size // 64, np.int64)
+        bits[found["word"].to_numpy(np.int64)] = found["mask"].to_numpy(np.int64)
+        return Bitmap(bits.view(np.uint64))
 
-def _find(where: np.ndarray, what: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of ``what`` in sorted ``where``, and whether it is there."""
-    if not len(where):
-        return np.zeros(len(what), np.int64), np.zeros(len(what), bool)
-    at = np.minimum(np.searchsorted(where, what), len(where) - 1)
-    return at, where[at] == what
+    def may_hold(self, codes: np.ndarray) -> np.ndarray:
+        place = codes & np.uint64(len(self.bits) * 64 - 1)
+        return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-@dataclass
-class SuffixTree:
-    """Next-symbol probabilities; a context's code is its symbols as digits, the latest last."""
-
-    root: np.ndarray
-    levels: list[Level] = field(default_factory=list)
-
-    def probability(self, code: np.ndarray, length: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """P(symbol | context), each context having ``length`` known symbols."""
-        k, p = len(self.root), self.root[symbol]
-        for depth, level in enumerate(self.levels, 1):
-            context = code % k**depth
-            at, kept = _find(level.contexts, context)
-            entry, own = _find(level.entries, context * k + symbol)
-            if len(level.contexts):
-                longer = level.parent_weight[at] * p
-                if len(level.entries):
-                    longer = longer + np.where(own, level.own_part[entry], 0.0)
-                p = np.where(kept & (length >= depth), longer, p)
-        return p
-
-    def add_level(self, contexts: np.ndarray, totals: np.ndarray, entries: np.ndarray, counts: np.ndarray) -> None:
-        """Test the candidate contexts of the next length and keep those that diverge from their parents."""
-        k, depth = len(self.root), len(self.levels) + 1
-        at, known = _find(contexts, entries // k)
-        entries, counts, at = entries[known], counts[known].astype(float), at[known]
-        kinds = np.bincount(at, minlength=len(contexts)).astype(float)
-        seen = np.bincount(at, counts, minlength=len(contexts))
-        parent = self.probability(entries // k, np.full(len(entries), depth - 1), entries % k)
-        gain = np.bincount(at, counts * np.log(counts / totals[at] / parent), minlength=len(contexts)).astype(float)
-        rest, rest_parent = totals - seen, np.maximum(1e-12, 1 - np.bincount(at, parent, minlength=len(contexts)))
-        gain += np.where(rest > 0, rest * np.log(np.maximum(rest, 1) / totals / rest_parent), 0)
-        keep = gain > 0.5 * (kinds + 1) * np.log(np.maximum(totals, 2))
-        mass = totals + kinds + 1
-        self.levels.append(
-            Level(contexts[keep], ((rest + kinds + 1) / mass)[keep], entries[keep[at]], (counts / mass[at])[keep[at]])
-        )
-
-
-def symbol_stream(texts: list[str | None], symbols: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' symbols in a row, each text led by START; positions in the text; and each text's number of tokens."""
-    ids: list[int] = []
-    sizes = []
-    for text in texts:
-        tokens = text_tokens(text)
-        ids.append(START)
-        ids += [symbols.get(t, RARE) for t in tokens]
-        sizes.append(len(tokens))
-    lengths = np.array(sizes, np.int64) + 1
-    position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return np.array(ids, np.int64), position, lengths - 1
-
-
-def _sums(values: np.ndarray, starts: np.ndarray, kind: type) -> np.ndarray:
-    """Sums of the stretches that begin at ``starts``."""
-    return np.add.reduceat(values.astype(kind), starts) if len(starts) else np.zeros(0, kind)
-
-
-def contexts_before(ids: np.ndarray, position: np.ndarray, depth: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Code of up to ``depth`` symbols before each position, and how many there are."""
-    code = np.zeros(len(ids), np.int64)
-    for back in range(depth, 0, -1):
-        before = np.zeros(len(ids), np.int64)
-        before[back:] = ids[:-back] if back < len(ids) else 0
-        code = code * k + np.where(position >= back, before, 0)
-    return code, np.minimum(position, depth)
-
-
-def next_symbol_counts(texts: DataFrame, symbols, k: int, depth: int, candidates: np.ndarray) -> DataFrame:
-    """(entry, n): how often each symbol follows each candidate context of ``depth`` symbols."""
+def _longs(**columns: np.ndarray) -> pa.RecordBatch:
+    arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c.astype(np.int64)) for c in columns.values()]
+    return pa.RecordBatch.from_arrays(arrays, names=list(columns))
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(run, n) of every word, and of START and END, over the column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 0):
-            ids, position, _ = symbol_stream(batch.column(0).to_pylist(), symbols.value)
-            code, length = contexts_before(ids, position, depth, k)
-            wanted = (length == depth) & _find(candidates, code)[1]
-            entries, n = np.unique(code[wanted] * k + ids[wanted], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(n.astype(np.int64))], names=["entry", "n"])
+            run, n = np.unique(word_stream(batch.column(0))[0], return_counts=True)
+            yield _longs(run=run, n=n)
+
+    return texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+
+
+def run_counts(texts: DataFrame, length: int, contexts) -> DataFrame:
+    """(context, suffix, n) of the runs of ``length`` words whose context, all but the last word, may be a candidate."""
 
-    return texts.select("text").mapInArrow(count, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 0):
+            shorter, position, _ = word_stream(batch.column(0))
+            for _ in range(length - 2):
+                shorter = longer_runs(shorter)
+            last = np.flatnonzero(position >= length - 1)
+            last = last[contexts.value.may_hold(shorter[last - 1])]
+            context, suffix = shorter[last - 1], shorter[last]
+            _, first, n = np.unique(joined_code(context, suffix), return_index=True, return_counts=True)
+            yield _longs(context=context[first], suffix=suffix[first], n=n)
+
+    counted = texts.select("text").mapInArrow(count, "context long, suffix long, n long")
+    return counted.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+
+
+def grow(shorter: DataFrame, counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs one word longer as (run, n, ends, p, part), and the kept contexts as (run, n, part).
+
+    ``p`` is the probability of a run's last word after the others, ``part`` what is added to a text's log10 score.
+    """
+    parents = shorter.select(F.col("run").alias("suffix"), F.col("p").alias("parent"), "ends")
+    entries = cut_lineage(counted.where(F.col("n") >= MIN_ENTRY).join(parents, "suffix"))
+    seen = entries.groupBy("context").agg(
+        F.sum("n").alias("seen"),
+        F.count(F.lit(1)).alias("kinds"),
+        F.sum("parent").alias("known"),
+        F.sum(F.col("n") * F.log(F.col("n") / F.col("parent"))).alias("gain"),
+    )
+    candidates = shorter.where(~F.col("ends") & (F.col("n") >= MIN_CONTEXT)).select(F.col("run").alias("context"), F.col("n").alias("total"))
+    rest = F.col("total") - F.col("seen")
+    rest_gain = F.when(rest > 0, rest * F.log(rest / F.col("total") / F.greatest(1 - F.col("known"), F.lit(1e-12)))).otherwise(0.0)
+    gain = F.col("gain") - F.col("seen") * F.log("total") + rest_gain
+    mass = F.col("total") + F.col("kinds") + 1
+    kept = cut_lineage(
+        candidates.join(seen, "context")
+        .where(gain > 0.5 * (F.col("kinds") + 1) * F.log("total"))
+        .select("context", "total", mass.alias("mass"), ((rest + F.col("kinds") + 1) / mass).alias("passed_on"))
+    )
+    own = F.col("n") / F.col("mass") + F.col("passed_on") * F.col("parent")
+    longer = entries.join(kept, "context", "left").select(
+        _joined_code("context", "suffix").alias("run"),
+        "n",
+        "ends",
+        F.coalesce(own, "parent").alias("p"),
+        F.coalesce(F.log10(own / F.col("parent") / F.col("passed_on")), F.lit(0.0)).alias("part"),
+    )
+    return cut_lineage(longer), kept.select(F.col("context").alias("run"), F.col("total").alias("n"), F.log10("passed_on").alias("part"))
 
 
 @dataclass
 class LanguageModel:
-    counts: DataFrame  # (word, n) of every training word
+    parts: DataFrame  # (run, n, known, word_log, part) of all words, kept contexts and their next words
     tokens: int
     distinct: int
-    common: dict[bytes, int]  # counts of the words that hold a fixed share of all tokens
-    symbols: dict[bytes, int]
-    tree: SuffixTree
-    rare_tokens: int
-    rare_distinct: int
+    longest: int  # words of the longest run in ``parts``
 
 
 def fit_language_model(texts: DataFrame, depth: int = DEPTH) -> LanguageModel:
     """Count all training texts and grow the tree one context length at a time."""
-    spark = texts.sparkSession
-    counts = cut_lineage(word_counts(texts))
-    total = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
+    start, end = (int(np.uint64(x).view(np.int64)) for x in (START, END))
+    words = cut_lineage(word_counts(texts))
+    is_word = F.col("run") != start
+    total = words.where(is_word).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     tokens, distinct = int(total["n"] or 0), int(total["v"])
-    common = {bytes(r["word"]): int(r["n"]) for r in counts.where(F.col("n") >= ENTRY_SHARE * tokens).collect()}
-    ranked = sorted(w for w, n in common.items() if w != END_WORD and n >= SYMBOL_SHARE * tokens)
-    symbols = {END_WORD: END} | {w: END + 1 + k for k, w in enumerate(ranked)}
-    k = len(symbols) + 2
-    seen = np.zeros(k)
-    for word, symbol in symbols.items():
-        seen[symbol] = common.get(word, 0)
-    texts_n = int(seen[END])
-    seen[RARE] = tokens - seen.sum()
-    tree = SuffixTree(np.where(np.arange(k) == START, 0.0, (seen + 1) / (tokens + k - 1)))
-    shared = spark.sparkContext.broadcast(symbols)
-    totals = seen.copy()
-    totals[START], totals[END] = texts_n, 0
-    contexts = np.flatnonzero(totals >= max(1, CONTEXT_SHARE * tokens))
-    totals = totals[contexts]
-    for length in range(1, depth + 1):
-        found = next_symbol_counts(texts, shared, k, length, contexts)
-        rows = found.where(F.col("n") >= ENTRY_SHARE * tokens).toPandas().sort_values("entry")
-        entries, n = rows["entry"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-        tree.add_level(contexts, totals, entries, n)
-        grown = (n >= CONTEXT_SHARE * tokens) & (entries % k != END)
-        contexts, totals = entries[grown], n[grown].astype(float)
-    return LanguageModel(
-        counts, tokens, distinct, common, symbols, tree, int(seen[RARE]), distinct - sum(w in common for w in symbols)
-    )
+    nothing = F.lit(0.0).alias("word_log")
+    parts = words.where(is_word).select("run", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("word_log"), F.lit(0.0).alias("part"))
+    runs = words.select("run", "n", (F.col("run") == end).alias("ends"), ((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("p"))
+    longest = 1
+    for length in range(2, depth + 2):
+        candidates = runs.where(~F.col("ends") & (F.col("n") >= MIN_CONTEXT))
+        n = candidates.count()
+        if not n:
+            break
+        bitmap = texts.sparkSession.sparkContext.broadcast(Bitmap.of(candidates, "run", n))
+        longest = length
+        runs, kept = grow(runs, run_counts(texts, length, bitmap))
+        for more in (kept, runs.where("part != 0")):
+            parts = parts.unionByName(more.select("run", "n", F.lit(0).alias("known"), nothing, "part"))
+    merged = parts.groupBy("run").agg(*(f(c).alias(c) for f, c in ((F.max, "n"), (F.max, "known"), (F.max, "word_log"), (F.sum, "part"))))
+    return LanguageModel(cut_lineage(merged), tokens, distinct, longest)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of (doc_id, held_out, text): token counts, the single-word base score and the tree's score, log10."""
-    known = docs.sparkSession.sparkContext.broadcast((model.common, model.symbols, model.tree))
+    share = F.col("n") >= max(1.0, COMMON_SHARE * model.tokens)
+    common = model.parts.where(share).toPandas().sort_values("run")
+    rest = model.parts.where(~share)
+    table = [common[c].to_numpy() for c in ("run", "known", "word_log", "part")]
+    known = docs.sparkSession.sparkContext.broadcast((table, Bitmap.of(rest, "run", rest.count())))
+    model_longest = model.longest
     keyed = docs.select("doc_id", "held_out", row_key("doc_id", "text").alias("doc_key"), "text")
 
+    def runs(codes: np.ndarray, position: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Text number and code of the runs of each length, their places in the table of common ones, and whether they are there."""
+        text_of = np.repeat(np.arange(len(sizes)), sizes + 1)
+        where = known.value[0][0]
+        for length in range(1, model_longest + 1):
+            codes = longer_runs(codes) if length > 1 else codes
+            some = position >= length - 1
+            run = codes[some].view(np.int64)
+            at = np.minimum(np.searchsorted(where, run), max(0, len(where) - 1))
+            yield text_of[some], run.view(np.uint64), at, where[at] == run if len(where) else np.zeros(len(run), bool)
+
     def by_lookup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, symbols, tree = known.value
-        logs = {w: np.log10(n + 1) for w, n in common.items()}
         for batch in small_batches(batches, 3):
-            texts = batch.column(3).to_pylist()
-            ids, position, sizes = symbol_stream(texts, symbols)
-            p = np.ones(len(ids))
-            told = position > 0
-            code, length = contexts_before(ids, position, len(tree.levels), len(tree.root))
-            p[told] = tree.probability(code[told], length[told], ids[told])
-            starts = np.flatnonzero(position == 0)
-            words = [[logs[t] for t in text_tokens(text) if t in logs] for text in texts]
-            in_tree = [sum(logs.get(t, 0.0) for t in text_tokens(text) if t in symbols) for text in texts]
-            base = np.array([sum(w) for w in words], float)
-            columns = [
-                sizes, np.array([len(w) for w in words], np.int64), base, base - np.array(in_tree, float),
-                _sums(ids == RARE, starts, np.int64), _sums(np.log10(p), starts, float),
-            ]
+            sums = np.zeros((3, len(batch)))
+            stream = word_stream(batch.column(3))
+            for text, _, at, found in runs(*stream):
+                for k, values in enumerate(known.value[0][1:]):
+                    sums[k] += np.bincount(text[found], values[at[found]], minlength=len(batch))
+            columns = [stream[2], sums[0].astype(np.int64), sums[1], sums[2]]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in range(3)), *map(pa.array, columns)],
-                names=["doc_id", "held_out", "doc_key", "n_tokens", "known", "word_logs", "rare_logs", "n_rare", "tree_log"],
+                names=["doc_id", "held_out", "doc_key", "n_tokens", "known", "word_logs", "parts"],
             )
 
-    def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = known.value[0]
+    def other_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
-            keys, words, counts = [], [], []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                rest = Counter(t for t in text_tokens(text) if t not in common)
-                keys.append(np.full(len(rest), key, np.int64))
-                words += rest.keys()
-                counts += rest.values()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])), pa.array(words, pa.binary()), pa.array(counts, pa.int64())],
-                names=["doc_key", "word", "times"],
-            )
+            keys = batch.column(0).to_numpy(zero_copy_only=False)
+            for text, run, _, found in runs(*word_stream(batch.column(1))):
+                wanted = ~found
+                wanted[wanted] = known.value[1].may_hold(run[wanted])
+                key, run = keys[text[wanted]], run[wanted]
+                _, first, times = np.unique(joined_code(key.view(np.uint64), run), return_index=True, return_counts=True)
+                yield _longs(doc_key=key[first], run=run[first], times=times)
 
     looked_up = keyed.mapInArrow(
-        by_lookup,
-        "doc_id long, held_out boolean, doc_key long, n_tokens long, known long, word_logs double, "
-        "rare_logs double, n_rare long, tree_log double",
+        by_lookup, "doc_id long, held_out boolean, doc_key long, n_tokens long, known long, word_logs double, parts double"
     )
-    rest = model.counts.where(F.col("n") < ENTRY_SHARE * model.tokens)
     joined = (
-        keyed.select("doc_key", "text").mapInArrow(other_words, "doc_key long, word binary, times long")
-        .join(rest, "word")
-        .dropDuplicates(["word", "doc_key"])
+        keyed.select("doc_key", "text").mapInArrow(other_runs, "doc_key long, run long, times long")
+        .join(rest, "run")
+        .dropDuplicates(["run", "doc_key"])
         .groupBy("doc_key")
-        .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
+        .agg(*(F.sum(F.col("times") * F.col(c)).alias(f"more_{c}") for c in ("known", "word_log", "part")))
     )
-    more = F.coalesce("more_logs", F.lit(0.0))
+    base = F.col("word_logs") + F.coalesce("more_word_log", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))
     return looked_up.join(joined, "doc_key", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("word_logs") + more - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))).alias("base_score"),
-        (
-            F.col("tree_log") + F.col("rare_logs") + more
-            - F.col("n_rare") * float(np.log10(model.rare_tokens + model.rare_distinct + 1))
-        ).alias("score"),
+        base.alias("base_score"),
+        (base + F.col("parts") + F.coalesce("more_part", F.lit(0.0))).alias("score"),
     )
 
 

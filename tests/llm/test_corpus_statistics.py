@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tablehaul.llm import license_scan, quality_rules, suffix_tree, toxicity, url_filter
@@ -83,10 +84,76 @@ def test_base_score_and_probabilities(spark):
         assert row["n_tokens"] == len(words) and row["n_known"] == sum(counts[w] > 0 for w in words)
         assert math.isclose(row["base_score"], sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in words), rel_tol=1e-9)
         assert row["train_tokens"] == n and row["score"] <= 0
-    k = len(model.tree.root)
-    for code in range(k * k):  # next-symbol distributions sum to 1 after any context
-        p = model.tree.probability(np.full(k, code), np.full(k, 2), np.arange(k))
-        assert math.isclose(p.sum(), 1, rel_tol=1e-6)
+
+
+class PlainTree:
+    """The same model over tuples of words."""
+
+    def __init__(self, texts: list[str], depth: int):
+        streams = [["<", *t.lower().split(), ">"] for t in texts]
+        self.counts = [Counter(tuple(s[k : k + n]) for s in streams for k in range(len(s) - n + 1)) for n in range(1, depth + 2)]
+        words = {w: n for (w,), n in self.counts[0].items() if w != "<"}
+        size = sum(words.values()) + len(words) + 1
+        self.words = [*words, "?"]
+        self.root = {w: (words.get(w, 0) + 1) / size for w in self.words}
+        self.kept: dict[tuple, tuple] = {}
+        for n in range(1, depth + 1):
+            following: dict[tuple, dict] = {}
+            for run, count in self.counts[n].items():
+                if count >= suffix_tree.MIN_ENTRY:
+                    following.setdefault(run[:-1], {})[run[-1]] = count
+            for context, seen in following.items():
+                total = self.counts[n - 1][context]
+                parent = {w: self.chance(context[1:], w) for w in seen}
+                rest = total - sum(seen.values())
+                gain = sum(c * math.log(c / total / parent[w]) for w, c in seen.items())
+                gain += rest * math.log(rest / total / max(1e-12, 1 - sum(parent.values()))) if rest else 0
+                if total >= suffix_tree.MIN_CONTEXT and gain > 0.5 * (len(seen) + 1) * math.log(total):
+                    self.kept[context] = seen, rest + len(seen) + 1, total + len(seen) + 1
+
+    def chance(self, context: tuple, word: str) -> float:
+        if not context:
+            return self.root.get(word, self.root["?"])
+        shorter = self.chance(context[1:], word)
+        seen, passed_on, mass = self.kept.get(context, ({}, 1, 1))
+        return seen.get(word, 0) / mass + passed_on / mass * shorter
+
+
+def test_scores_equal_those_of_a_plain_tree(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.02)  # most runs are joined, some looked up
+    rng = np.random.default_rng(7)
+    songs = ["a b c d e f", "x b c d e g", "b c h", "A\tc", "f f f f f"]
+    texts = [" ".join(songs[k] for k in rng.integers(0, 5, 6)) for _ in range(150)]
+    plain = PlainTree(texts, suffix_tree.DEPTH)
+    assert {len(c) for c in plain.kept} == set(range(1, suffix_tree.DEPTH + 1))
+    for context in plain.kept:
+        assert math.isclose(sum(plain.chance(context, w) for w in plain.words), 1, rel_tol=1e-9)
+    model = suffix_tree.fit_language_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = [(k, t, False) for k, t in enumerate([*texts[:40], "a b unseen c d e g", "", texts[0]])]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, held_out boolean")
+    scored = suffix_tree.score_texts(docs, model).collect()
+    assert len(scored) == len(rows) + 1
+    for row in scored:
+        words = ["<", *rows[row["doc_id"]][1].lower().split(), ">"]
+        chances = [plain.chance(tuple(words[max(0, k - suffix_tree.DEPTH) : k]), words[k]) for k in range(1, len(words))]
+        assert math.isclose(row["score"], sum(map(math.log10, chances)), rel_tol=1e-9)
+
+
+def test_parts_of_a_batch_hold_their_own_words():
+    texts = pa.array(["a b", None, " c\x0bD ", "", "e f g", "a"])
+    codes, position, sizes = suffix_tree.word_stream(texts.slice(2, 3))
+    expected = suffix_tree.word_stream(pa.array(["c d", "", "e f g"]))
+    assert (codes == expected[0]).all() and sizes.tolist() == [3, 1, 4]
+    assert position.tolist() == [0, 1, 2, 3, 0, 1, 0, 1, 2, 3, 4]
+
+
+def test_rare_words_predict_what_follows_them(spark):
+    rng = np.random.default_rng(8)
+    names = rng.permutation(np.repeat(np.arange(11_000), 14)).reshape(-1, 100)
+    texts = [(k, " ".join(f"name{n} town{n}" for n in line), "x") for k, line in enumerate(names.tolist())]
+    scored = suffix_tree.score_held_out(spark.createDataFrame(texts, DOCS)).where("held_out")
+    base, score = scored.agg(F.sum("base_score"), F.sum("score")).first()
+    assert score > 0.8 * base
 
 
 def test_longer_contexts_help_where_they_matter(spark):
