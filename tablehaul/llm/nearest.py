@@ -3,21 +3,21 @@
 Vectors are scaled to length 1, where the nearest by cosine are the nearest by
 distance. Each table projects them on a few random (2-stable, normal)
 directions and cuts the projections into cells. A query estimates, from the
-distance at which its neighbours usually lie, how likely one falls into each
+distance within which neighbours lie, how likely one falls into each
 cell around it, and visits cells in that order until the tables together reach
 the wanted chance of success. The candidates of all tables are merged and ranked by exact cosine in
 double precision.
 
 The number of directions grows with the logarithm of the table, so a cell's
 size does not grow with it; a table that fits one cell is searched as a whole.
-The usual distance is measured by an exact search for a bounded sample of
-queries. Cells that hold many vectors are cut into blocks for different tasks.
+That distance is the largest one that an exact search finds for a bounded sample
+of queries, so a crowd of copies does not narrow the search of the others. Cells that hold many vectors are cut into blocks for different tasks.
 
 Nulls and odd input: vectors that are null, empty, zero, or hold null or
 non-finite numbers take no part, nor do those whose length is not the commonest
 one. Rows with a query's own id are never its neighbours; an id that occurs
-twice is returned once. A query that finds too few candidates in its cells is
-searched again exactly. Extra columns are ignored.
+twice is returned once. A query that finds too few candidates in its cells, or
+whose last one lies beyond that distance, is searched again exactly. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -136,8 +136,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     if directions < 1:
         return exactly(queries)
     sample = exactly(queries.orderBy(F.xxhash64("query_id")).limit(SAMPLE_QUERIES))
-    usual = sample.where(F.col("rank") == k).agg(F.avg(F.sqrt(F.greatest(2 - 2 * F.col("score"), F.lit(0.0))))).first()[0]
-    hashing = Hashing(dimensions, min(directions, dimensions), usual or 1.0)
+    distance = F.sqrt(F.greatest(2 - 2 * F.col("score"), F.lit(0.0)))
+    farthest = sample.where(F.col("rank") == k).agg(F.max(distance)).first()[0]
+    hashing = Hashing(dimensions, min(directions, dimensions), farthest or 1.0)
 
     def cells(batches):
         for batch in batches:
@@ -160,7 +161,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     sizes = indexed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     dealt = _in_blocks(indexed.join(sizes, "cell"), probes.join(sizes, "cell"), F.col("blocks"))
     found = cut_lineage(_search(*dealt, k))
-    full = found.groupBy("query_id").count().where(F.col("count") >= min(k, n - 1)).select("query_id")
+    reached = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.max(distance).alias("last"))
+    full = reached.where((F.col("n") >= min(k, n - 1)) & (F.col("last") <= hashing.distance + 1e-9)).select("query_id")
     short = cut_lineage(queries.join(full, "query_id", "left_anti"))
     if short.isEmpty():
         return found

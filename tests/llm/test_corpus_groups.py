@@ -180,6 +180,21 @@ def test_neighbours_against_brute_force(spark):
     assert np.mean(hits) >= 0.9
 
 
+def test_copies_do_not_narrow_the_search_of_others(spark):
+    rng = np.random.default_rng(12)
+    x = rng.standard_normal((12000, 24))
+    x[:6000] = x[0]
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest.nearest(vectors, F.col("vec_id") % 60 == 0).where("query_id >= 6000").toPandas()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    hits = []
+    for query, mine in found.groupby("query_id"):
+        scores = unit @ unit[query]
+        scores[query] = -2
+        hits.append((mine["score"] >= np.sort(scores)[-5] - 1e-9).sum() / 5)
+    assert len(hits) == 100 and np.mean(hits) >= 0.9
+
+
 def test_few_vectors_are_all_returned(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [2.0, 2.0]), (3, [0.0, -1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
