@@ -1,7 +1,8 @@
 """License scans: exact set-similarity join of text blocks with license templates.
 
-A block is a sentence or line. It matches a template if it contains at least
-``CONTAINMENT`` of the template's distinct words. Words are ordered by how rare
+A block is a line of a sentence, or the words around a line break within one, so
+that a license is found however its text is wrapped. It matches a template if it
+contains at least ``CONTAINMENT`` of the template's distinct words. Words are ordered by how rare
 they are in the corpus, and three filters leave few pairs to compare, without
 losing a match:
 
@@ -46,7 +47,7 @@ CONTAINMENT = 0.8
 #: ASCII characters that are neither letters nor digits separate words; all others belong to words.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_BLOCK_END = r"[.!?]\s+|\n"
+_SENTENCE_END = r"[.!?]\s+|\n\s*\n"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -76,17 +77,32 @@ def phrase_places(text: Column) -> dict[str, Column]:
     }
 
 
+def _words(text: Column) -> Column:
+    return F.split(F.translate(text, _UPPER, _LOWER), GAP + "+")
+
+
+def _blocks(sentence: Column, reach: int) -> Column:
+    """Words of each line, and for each line break up to ``reach`` words on both sides of it."""
+    lines = F.filter(F.transform(F.split(sentence, "\n"), lambda line: F.array_remove(_words(line), "")), lambda w: F.size(w) > 0)
+
+    def across(line: Column, k: Column) -> Column:
+        end = F.slice(line, F.greatest(F.size(line) - reach, F.lit(0)) + 1, reach)
+        return F.concat(end, F.slice(F.flatten(F.slice(lines, k + 2, reach)), 1, reach))
+
+    return F.when(F.contains(sentence, F.lit("\n")), F.concat(lines, F.transform(lines, across))).otherwise(F.array(_words(sentence)))
+
+
 def template_matches(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """(doc_key, label, score): every template that some block of the document contains, with its best share."""
     spark = docs.sparkSession
     words_of = [(label, sorted(set(re.findall("[a-z0-9]+", text.lower())))) for label, text in templates]
     needed = [math.ceil(containment * len(words) - 1e-9) for _, words in words_of]
     vocabulary = F.array(*map(F.lit, sorted({w for _, words in words_of for w in words})))
-    block = F.explode(F.split(F.col("text"), _BLOCK_END))
-    words = F.split(F.translate("block", _UPPER, _LOWER), GAP + "+")
+    longest = max(len(re.findall("[A-Za-z0-9]+", text)) for _, text in templates)
     blocks = (
-        docs.select(row_key("doc_id", "text").alias("doc_key"), block.alias("block"))
-        .select("doc_key", F.array_intersect(vocabulary, words).alias("words"))
+        docs.select(row_key("doc_id", "text").alias("doc_key"), F.explode(F.split("text", _SENTENCE_END)).alias("sentence"))
+        .select("doc_key", F.explode(_blocks(F.col("sentence"), longest)).alias("block"))
+        .select("doc_key", F.array_intersect(vocabulary, "block").alias("words"))
         .where(F.size("words") >= min(needed))
     )
     blocks = cut_lineage(blocks)

@@ -189,6 +189,16 @@ def test_license_places_and_labels(spark):
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_wrapped_licenses_are_found(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    narrow = " * Permission is\n * hereby granted, free\n * of charge, to any\n *\n * person obtaining a\n * copy of this software"
+    apart = "Released under\n\nthe MIT License"
+    far = "Released under the\n" + "other words " * 30 + "\nMIT License"
+    docs = spark.createDataFrame([(1, bsd, "x"), (2, narrow, "x"), (3, apart, "x"), (4, far, "x")], DOCS)
+    found = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {1: "bsd", 2: "mit", 3: "", 4: ""}
+
+
 def test_set_join_finds_what_comparing_all_pairs_finds(spark):
     rng = np.random.default_rng(5)
     words = "licensed under the apache license version 2 0 mit released terms public of".split()
