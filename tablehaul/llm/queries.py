@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.llm import (
+    byte_pairs,
     license_scan,
     mixing,
     nearest,
@@ -22,8 +23,8 @@ from tablehaul.llm import (
 from tablehaul.sources.files import read_table
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,3 +80,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licenses named in every document."""
     return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digests of every document's byte-level tokens, and of the text decoded from them."""
+    return byte_pairs.token_digests(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
