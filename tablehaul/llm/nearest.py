@@ -16,13 +16,14 @@ of queries, so a crowd of copies does not narrow the search of the others. Cells
 Nulls and odd input: vectors that are null, empty, zero, or hold null or
 non-finite numbers take no part, nor do those whose length is not the commonest
 one. Rows with a query's own id are never its neighbours; an id that occurs
-twice is returned once. A query that finds too few candidates in its cells, or
-whose last one lies beyond that distance, is searched again exactly. Extra columns are ignored.
+several times is returned once. Queries that find too few candidates in their cells, or
+whose last one lies beyond that distance, are hashed again for a larger distance. Extra columns are ignored.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,7 @@ CELLS_PER_DIRECTION = 6
 MOST_CELLS = 4_096
 BLOCK_ROWS = 1_024
 SAMPLE_QUERIES = 64
+WIDER = 1.3
 _DIGIT = 1_000  # cells along one direction lie well within +-500 of the origin
 _NORMAL = np.vectorize(lambda z: 0.5 * (1 + math.erf(z / math.sqrt(2))), otypes=[float])
 
@@ -103,12 +105,16 @@ def _search(rows: DataFrame, probes: DataFrame, k: int) -> DataFrame:
         found = []
         if len(candidates) and len(queries):
             ids, x = candidates["id"].to_numpy(np.int64), _unit(candidates["vector"])
+            repeated = len(np.unique(ids)) < len(ids)
             for start in range(0, len(queries), 256):
                 part = queries.iloc[start : start + 256]
                 scores = _unit(part["query_vector"]) @ x.T
                 for query, score in zip(part["query_id"], scores, strict=True):
                     score = np.where(ids == query, -np.inf, score)
-                    best = np.lexsort((ids, -score))[: 2 * k]
+                    best = np.lexsort((ids, -score))
+                    if repeated:  # only the best row of each id counts
+                        best = best[np.sort(np.unique(ids[best], return_index=True)[1])]
+                    best = best[:k]
                     found += [(query, ids[b], score[b]) for b in best if score[b] > -np.inf]
         return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype({"query_id": "int64", "id": "int64", "score": float})
 
@@ -136,9 +142,28 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     if directions < 1:
         return exactly(queries)
     sample = exactly(queries.orderBy(F.xxhash64("query_id")).limit(SAMPLE_QUERIES))
-    distance = F.sqrt(F.greatest(2 - 2 * F.col("score"), F.lit(0.0)))
-    farthest = sample.where(F.col("rank") == k).agg(F.max(distance)).first()[0]
-    hashing = Hashing(dimensions, min(directions, dimensions), farthest or 1.0)
+    apart = F.sqrt(F.greatest(2 - 2 * F.col("score"), F.lit(0.0)))
+    farthest = sample.where(F.col("rank") == k).agg(F.max(apart)).first()[0] or 1.0
+    done, open_ = [], queries
+    while True:
+        hashing = Hashing(dimensions, min(directions, dimensions), farthest)
+        found = cut_lineage(_in_cells(rows, open_, hashing, k))
+        reached = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.max(apart).alias("last"))
+        full = reached.where((F.col("n") >= min(k, n - 1)) & (F.col("last") <= hashing.distance + 1e-9)).select("query_id")
+        done.append(found.join(full, "query_id", "left_semi"))
+        open_ = cut_lineage(open_.join(full, "query_id", "left_anti"))
+        if open_.isEmpty():
+            break
+        if farthest > 2:  # no two vectors of length 1 are farther apart, so these have hardly any others around
+            done.append(exactly(open_))
+            break
+        farthest = hashing.distance * WIDER
+    return reduce(DataFrame.unionByName, done)
+
+
+def _in_cells(rows: DataFrame, queries: DataFrame, hashing: Hashing, k: int) -> DataFrame:
+    """The nearest rows of each query among those in the cells it visits."""
+    dimensions = hashing.along[0].shape[0]
 
     def cells(batches):
         for batch in batches:
@@ -160,10 +185,4 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     probes = queries.mapInPandas(visits, f"cell long, query_id long, query_vector {kind}")
     sizes = indexed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     dealt = _in_blocks(indexed.join(sizes, "cell"), probes.join(sizes, "cell"), F.col("blocks"))
-    found = cut_lineage(_search(*dealt, k))
-    reached = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.max(distance).alias("last"))
-    full = reached.where((F.col("n") >= min(k, n - 1)) & (F.col("last") <= hashing.distance + 1e-9)).select("query_id")
-    short = cut_lineage(queries.join(full, "query_id", "left_anti"))
-    if short.isEmpty():
-        return found
-    return found.join(full, "query_id", "left_semi").unionByName(exactly(short))
+    return _search(*dealt, k)

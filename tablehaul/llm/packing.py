@@ -15,6 +15,7 @@ empty table gives no rows. Extra columns are ignored.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections import defaultdict
@@ -41,10 +42,15 @@ class WordEncoder:
     The tokenizer lower-cases and splits at white space before anything else,
     so a text's ids are its words' ids in a row. A full stop or comma behind a
     letter or digit is a token of its own, so ``word.`` is put together from
-    ``word`` and ``.`` and only few different words need the tokenizer. The
-    memory is emptied when it is full.
+    ``word`` and ``.`` and only few different words need the tokenizer. Letters
+    that change their number when composed or lower-cased are left to it, and so is
+    the case of a text that has any. The memory is emptied when it is full.
     """
 
+    #: Letters of which each stays one letter whatever the tokenizer does to them.
+    LETTER = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
+    PLAIN, ENDING = re.compile(f"[{LETTER}]+"), re.compile(f"[{LETTER}0-9][.,]")
+
     def __init__(self, tokenizer_json: str, most: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -52,26 +58,31 @@ class WordEncoder:
         self.tokenizer, self.most, self.known = Tokenizer.from_str(tokenizer_json), most, {"": b""}
 
     def encode(self, text: str) -> bytes:
-        if "<|" not in text:  # where it is, upper case may tell a special token from plain text
-            text = text.encode("utf-8").lower().decode("utf-8")
+        if text.isascii() and "<|" not in text:  # where it is, upper case may tell a special token from plain text
+            text = text.lower()
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
+        new = set(words).difference(self.known)
         if len(self.known) + 2 * len(new) > self.most:
-            self.known, new = {"": b""}, [w for w in set(words) if w]
-        ended = [w for w in new if w[-1] in ".," and w[-2:-1].isalnum()]
-        whole = list((set(new).difference(ended) | {w[:-1] for w in ended} | {".", ","}).difference(self.known))
-        letters = [w for w in whole if w.isalpha()]
-        if letters:  # each is one word to the tokenizer, which takes them faster as one text
-            together = self.tokenizer.encode(" ".join(letters), add_special_tokens=False)
-            ids, sizes = np.array(together.ids, "<u4").tobytes(), np.bincount(together.word_ids, minlength=len(letters))
+            self.known = {"": b""}
+            new = set(words).difference(self.known)
+        if new:
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, new: set[str]) -> None:
+        ended = [w for w in new if self.ENDING.fullmatch(w[-2:])]
+        whole = new.difference(ended).union([w[:-1] for w in ended], (".", ",")).difference(self.known)
+        plain = list(filter(self.PLAIN.fullmatch, whole))
+        if plain:  # each is one word to the tokenizer, which takes them faster as one text
+            together = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
+            ids, sizes = np.array(together.ids, "<u4").tobytes(), np.bincount(together.word_ids, minlength=len(plain))
             ends = (4 * np.cumsum(sizes)).tolist()
-            self.known.update(zip(letters, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=True))
-        others = [w for w in whole if not w.isalpha()]
+            self.known.update(zip(plain, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        others = list(whole.difference(plain))
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.known[word] = struct.pack(f"<{len(found)}I", *found.ids)
         for word in ended:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        return b"".join(map(self.known.__getitem__, words))
 
 
 _encoders: dict[int, WordEncoder] = {}

@@ -243,8 +243,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def other_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
             keys = batch.column(0).to_numpy(zero_copy_only=False)
+            once = np.zeros(len(keys), bool)
+            once[np.unique(keys, return_index=True)[1]] = True  # equal rows share a key, so one of them speaks for all
             for text, run, _, found in runs(*word_stream(batch.column(1))):
-                wanted = ~found
+                wanted = ~found & once[text]
                 wanted[wanted] = known.value[1].may_hold(run[wanted])
                 key, run = keys[text[wanted]], run[wanted]
                 _, first, times = np.unique(joined_code(key.view(np.uint64), run), return_index=True, return_counts=True)
