@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.sinks.storage import run_folder
+from tablehaul.sinks.target import ensure_database
 from tablehaul.sources.files import read_table
 
 ACID_EVENTS = "acid_events"
@@ -32,6 +35,17 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return run_folder(spark, job)
 
 
+def job_database(spark: SparkSession, folder: str, part: str = "targets") -> str:
+    """A new database for the targets of one run, in the run's folder."""
+    job, run = folder.rsplit("/", 2)[1:]
+    return ensure_database(spark, re.sub(r"[^0-9a-z]", "_", f"{job}_{run}_{part}".lower()), f"{folder}/{part}")
+
+
+def job_target(spark: SparkSession, job: str, name: str) -> str:
+    """A new target of its own for one run of a job."""
+    return f"{job_database(spark, job_folder(spark, job))}.{name}"
+
+
 def catalog_row(spark: SparkSession, tables_dir: str, db_name: str, table_name: str):
     rows = (
         table(spark, tables_dir, CATALOG)

@@ -15,7 +15,7 @@ from tablehaul.jobs.common import (
     SHIPMENTS,
     TXN_STATES,
     USAGE_DAILY,
-    job_folder,
+    job_target,
     table,
 )
 from tablehaul.jobs.events import SNAPSHOT_CTES_SQL
@@ -305,7 +305,7 @@ def load_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     and leaves the others as they are.
     """
     versions = table(spark, tables_dir, SCHEMA_VERSIONS)
-    target = f"{job_folder(spark, 'load_schema_evolution')}/target/{SCHEMA_VERSIONS}"
+    target = job_target(spark, "load_schema_evolution", SCHEMA_VERSIONS)
     write_version(schema_at(versions, 2), target)
     verdicts = evolution_verdicts(versions)
     accepted = schema_at(versions, 1).join(verdicts.where("accepted"), "table_id", "left_semi")

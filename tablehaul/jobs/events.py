@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablehaul.functions.keys import month_key_to_date
-from tablehaul.jobs.common import ACID_EVENTS, TXN_STATES, job_folder, table, value_at_share, watermarks
+from tablehaul.jobs.common import ACID_EVENTS, TXN_STATES, job_folder, job_target, table, value_at_share, watermarks
 from tablehaul.operators import snapshot as snap
 from tablehaul.sinks.target import read_target, staging_copy, write_version
 
@@ -203,7 +203,7 @@ def incremental_snapshot_between_watermarks(spark: SparkSession, tables_dir: str
 
 def compact_row_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the event log without events that no longer matter beside the full one; read it back."""
-    target = f"{job_folder(spark, 'compact_row_events')}/target/{ACID_EVENTS}"
+    target = job_target(spark, "compact_row_events", ACID_EVENTS)
     write_version(snap.compact_events(*_events(spark, tables_dir)), target)
     return read_target(spark, target)
 

@@ -32,7 +32,9 @@ from tablehaul.jobs.common import (
     USAGE_DAILY,
     VIEWS,
     catalog_row,
+    job_database,
     job_folder,
+    job_target,
     table,
     watermarks,
 )
@@ -168,7 +170,7 @@ def _migrate_shipments(spark: SparkSession, tables_dir: str, job: str) -> tuple[
     src = FolderSources(spark, tables_dir)
     events, txns = src.row_events(OPS, SHIPMENTS)
     layout = layout_from_row(catalog_row(spark, tables_dir, OPS, SHIPMENTS))
-    target = f"{folder}/target/{SHIPMENTS}"
+    target = f"{job_database(spark, folder)}.{SHIPMENTS}"
     outcome = plan.migrate_transactional_table(
         events, txns, layout, target, f"{folder}/work",
         table_name=SHIPMENTS, control=_control(spark, tables_dir), job_type=JOB_TYPE,
@@ -229,7 +231,7 @@ def load_time_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the snapshot partitioned by month; one row per landed partition with rows and amount."""
     events, txns = table(spark, tables_dir, ACID_EVENTS), table(spark, tables_dir, TXN_STATES)
     rows = convert_partition_key(snapshot(events, txns), "dt", MONTH)
-    target = f"{job_folder(spark, 'load_time_partitioned')}/target/{SHIPMENTS}"
+    target = job_target(spark, "load_time_partitioned", SHIPMENTS)
     write_version(rows, target, partition_by="dt")
     return read_target(spark, target).groupBy("dt").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("amount").cast("decimal(28,2)").alias("total_amount")
@@ -247,9 +249,10 @@ def replace_partition_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _migrate_usage(spark: SparkSession, tables_dir: str, job: str) -> str:
     layout = layout_from_row(catalog_row(spark, tables_dir, OPS, USAGE_DAILY))
-    target = f"{job_folder(spark, job)}/target/{USAGE_DAILY}"
+    target = job_target(spark, job, USAGE_DAILY)
     plan.migrate_catalog_table(
-        table(spark, tables_dir, USAGE_DAILY), layout, target, table_name=USAGE_DAILY, named_grain=DAY
+        table(spark, tables_dir, USAGE_DAILY), layout, target, table_name=USAGE_DAILY,
+        settings=plan.TableSettings(grain=DAY),
     )
     return target
 
@@ -277,18 +280,18 @@ def scan_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_plain_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Migrate ``ops.usage_daily`` with exact repeated rows collapsed to one."""
-    target = f"{job_folder(spark, 'dedupe_plain_table')}/target/{USAGE_DAILY}"
+    target = job_target(spark, "dedupe_plain_table", USAGE_DAILY)
     write_version(table(spark, tables_dir, USAGE_DAILY).dropDuplicates(), target)
     return read_target(spark, target)
 
 
 def quarantine_bad_partition_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load readings with a valid day key; return the quarantined rest with its reason."""
-    folder = job_folder(spark, "quarantine_bad_partition_keys")
+    target = job_target(spark, "quarantine_bad_partition_keys", USAGE_DAILY)
     good, bad = split_quarantine(table(spark, tables_dir, USAGE_DAILY), "dt", DAY)
-    write_version(good, f"{folder}/target/{USAGE_DAILY}", partition_by="dt")
-    write_version(bad, f"{folder}/target/{USAGE_DAILY}_quarantine")
-    return read_target(spark, f"{folder}/target/{USAGE_DAILY}_quarantine")
+    write_version(good, target, partition_by="dt")
+    write_version(bad, f"{target}_quarantine")
+    return read_target(spark, f"{target}_quarantine")
 
 
 REFRESHED_DAYS = 3
@@ -341,7 +344,7 @@ def refresh_late_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load readings up to the control table's offset, then bring in the later batches day by day."""
     source = convert_partition_key(table(spark, tables_dir, USAGE_DAILY), "dt", DAY)
     offset, _, _ = offset_for_table(_control(spark, tables_dir), USAGE_DAILY, JOB_TYPE)
-    target = f"{job_folder(spark, 'refresh_late_partitions')}/target/{USAGE_DAILY}"
+    target = job_target(spark, "refresh_late_partitions", USAGE_DAILY)
     old = source.limit(0) if offset is None else source.where(F.col(plan.AUDIT_COLUMN) <= int(offset))
     write_version(old, target, partition_by="dt", properties={} if offset is None else {"offset": offset})
     return refresh_late_days(spark, source, target, plan.AUDIT_COLUMN)
@@ -357,7 +360,7 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def migrate_jdbc_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy ``finance.ledger_entries``, read in entry_id ranges, unchanged; read it back."""
     folder = job_folder(spark, "migrate_jdbc_table")
-    target = f"{folder}/target/{LEDGER}"
+    target = f"{job_database(spark, folder)}.{LEDGER}"
     outcome = plan.migrate_jdbc_table(_ledger(spark, tables_dir), target, table_name=LEDGER)
     plan.report(spark, [outcome]).write.parquet(f"{folder}/report")
     return read_target(spark, target)
@@ -415,7 +418,7 @@ def merge_ledger_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ledger = table(spark, tables_dir, LEDGER)
     offset, _, _ = offset_for_table(_control(spark, tables_dir), LEDGER, JOB_TYPE)
-    target = f"{job_folder(spark, 'merge_ledger_changes')}/target/{LEDGER}"
+    target = job_target(spark, "merge_ledger_changes", LEDGER)
     initial = ledger if offset is None else ledger.where(F.col("row_version") <= F.lit(int(offset)))
     write_version(initial, target, properties={"offset": offset} if offset is not None else {})
     for _ in range(2):
@@ -437,7 +440,7 @@ def merge_snapshot_into_target(spark: SparkSession, tables_dir: str) -> DataFram
     w1, w2 = watermarks(spark, tables_dir, (0.333, 0.667))
     events, txns = table(spark, tables_dir, ACID_EVENTS), table(spark, tables_dir, TXN_STATES)
     folder = job_folder(spark, "merge_snapshot_into_target")
-    target = f"{folder}/target/{SHIPMENTS}"
+    target = f"{job_database(spark, folder)}.{SHIPMENTS}"
     write_version(snapshot(events, txns, watermark=w1), target, properties={"watermark": str(w1)})
     with staging_copy(net_changes(events, txns, w1, w2), f"{folder}/work") as (changes, _):
         stay = changes.where("change <> 'delete'").drop("change")
@@ -453,7 +456,7 @@ def migrate_catalog_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "migrate_catalog_schema")
     outcomes = plan.migrate_catalog_schema(
         spark, table(spark, tables_dir, CATALOG), OPS, FolderSources(spark, tables_dir),
-        f"{folder}/target", f"{folder}/work",
+        job_database(spark, folder), f"{folder}/work",
         control=_control(spark, tables_dir), job_type=JOB_TYPE, raise_on_failure=False,
     )
     return plan.report(spark, outcomes)
@@ -462,10 +465,10 @@ def migrate_catalog_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def migrate_catalog_schema_with_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Migrate the tables of ``ops`` and every view over them; one outcome row for each."""
     folder = job_folder(spark, "migrate_catalog_schema_with_views")
-    catalog, src = table(spark, tables_dir, CATALOG), FolderSources(spark, tables_dir)
+    catalog, src, database = table(spark, tables_dir, CATALOG), FolderSources(spark, tables_dir), job_database(spark, folder)
     outcomes = plan.migrate_catalog_schema(
-        spark, catalog.where(~is_view(F.col("table_type"))), OPS, src, f"{folder}/target", f"{folder}/work",
-        control=_control(spark, tables_dir), job_type=JOB_TYPE, raise_on_failure=False, grains={USAGE_DAILY: DAY},
+        spark, catalog.where(~is_view(F.col("table_type"))), OPS, src, database, f"{folder}/work",
+        control=_control(spark, tables_dir), job_type=JOB_TYPE, raise_on_failure=False, settings={USAGE_DAILY: plan.TableSettings(grain=DAY)},
     )
     texts = table(spark, tables_dir, VIEWS).where(F.col("db_name") == OPS).select("view_name", "view_sql").collect()
     with staging_copy(snapshot(*src.row_events(OPS, SHIPMENTS)), f"{folder}/work") as (_, shipments):
@@ -474,7 +477,7 @@ def migrate_catalog_schema_with_views(spark: SparkSession, tables_dir: str) -> D
             USAGE_DAILY: f"SELECT * FROM parquet.`{tables_dir.rstrip('/')}/{USAGE_DAILY}.parquet`",
         }
         outcomes += migrate_views(
-            spark, OPS, served, {r["view_name"]: r["view_sql"] for r in texts}, f"{folder}/target", raise_on_failure=False
+            spark, OPS, served, {r["view_name"]: r["view_sql"] for r in texts}, database, raise_on_failure=False
         )
     return plan.report(spark, outcomes)
 
@@ -485,7 +488,7 @@ def migrate_jdbc_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = FolderSources(spark, tables_dir)
     catalog = table(spark, tables_dir, CATALOG)
     outcomes = plan.migrate_jdbc_schema(
-        spark, plan.jdbc_base_tables(catalog, FINANCE), FINANCE, src.split_read, f"{folder}/target",
+        spark, plan.jdbc_base_tables(catalog, FINANCE), FINANCE, src.split_read, job_database(spark, folder),
         raise_on_failure=False,
     )
     return plan.report(spark, outcomes)

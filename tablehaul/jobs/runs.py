@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablehaul.jobs.common import CATALOG, CONTROL, JOB_TYPE, RUN_LOG, job_folder, table
+from tablehaul.jobs.common import CATALOG, CONTROL, JOB_TYPE, RUN_LOG, job_database, job_folder, table
 from tablehaul.jobs.migrations import FolderSources
 from tablehaul.plans import migrate as plan
 from tablehaul.plans.migrate import Outcome
@@ -157,7 +157,7 @@ def restart_schema_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcomes = []
     for db_name in sorted({r["db_name"] for r in listed}):
         outcomes += plan.migrate_catalog_schema(
-            spark, catalog, db_name, FolderSources(spark, tables_dir), f"{folder}/target/{db_name}", f"{folder}/work",
+            spark, catalog, db_name, FolderSources(spark, tables_dir), job_database(spark, folder, db_name), f"{folder}/work",
             control=project_control(table(spark, tables_dir, CONTROL)), job_type=JOB_TYPE, raise_on_failure=False,
             only={r["table_name"] for r in listed if r["db_name"] == db_name},
         )

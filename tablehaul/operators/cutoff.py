@@ -72,11 +72,11 @@ def filter_cutoff(df: DataFrame, audit_column: str, offset: str | None) -> DataF
     """Rows with ``audit_column <= offset``; no offset means no filter.
 
     With an offset, NULL audit values are dropped (the comparison is unknown).
-    A missing audit column is an error when an offset is given.
+    A missing audit column is an error when an offset is given. Its name ignores case.
     """
     if offset is None:
         return df
-    if audit_column not in df.columns:
+    found = [f for f in df.schema.fields if f.name.lower() == audit_column.lower()]
+    if len(found) != 1:
         raise BadOffset(f"audit column {audit_column!r} not found; columns are {df.columns}")
-    bound = offset_literal(offset, df.schema[audit_column].dataType)
-    return df.where(F.col(audit_column) <= bound)
+    return df.where(F.col(f"`{found[0].name}`") <= offset_literal(offset, found[0].dataType))

@@ -15,6 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tablehaul.plans.migrate import Outcome, migrate_catalog_table, run_each
+from tablehaul.sinks.target import table_in
 from tablehaul.sources.catalog import Layout, qualified
 
 
@@ -61,7 +62,7 @@ def defined_views(
 
 
 def migrate_views(
-    spark: SparkSession, db_name: str, tables: dict[str, str], views: dict[str, str | None], target_root: str,
+    spark: SparkSession, db_name: str, tables: dict[str, str], views: dict[str, str | None], database: str,
     *, raise_on_failure: bool = True,
 ) -> list[Outcome]:
     """Load every view's rows, unpartitioned, into a target of its own; a failed view does not stop the rest."""
@@ -71,6 +72,6 @@ def migrate_views(
             if name in errors:
                 raise errors[name]
             rows = spark.table(qualified(db_name, name))
-            return migrate_catalog_table(rows, Layout(None), f"{target_root.rstrip('/')}/{name}", table_name=name)
+            return migrate_catalog_table(rows, Layout(None), table_in(database, name), table_name=name)
 
         return run_each(sorted(views), one, raise_on_failure=raise_on_failure)

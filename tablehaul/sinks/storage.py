@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -47,16 +46,14 @@ def newest(spark: SparkSession, pattern: str) -> str | None:
     return max(found)[1] if found else None
 
 
-def size_of(spark: SparkSession, files: list[str]) -> int:
-    """Bytes in the files, named as ``inputFiles`` does (URL-encoded); those that share a folder are counted by it."""
-    folders: dict[str, list[str]] = {}
-    for file in map(unquote, files):
-        folders.setdefault(file.rsplit("/", 1)[0], []).append(file)
-    total = 0
-    for folder, inside in folders.items():
-        fs, p = _fs_and_path(spark, folder if len(inside) > 1 else inside[0])
-        total += int(fs.getContentSummary(p).getLength())
-    return total
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Let the session list many partition folders in a few tasks, unless it has a number of its own.
+
+    Spark's default starts one task for each folder, which takes longer than reading them.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, str(4 * spark.sparkContext.defaultParallelism))
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

@@ -1,53 +1,42 @@
-"""Target tables: versioned Parquet folders that are replaced atomically.
-
-A target is a folder. Each load writes a complete new *version* beside the
-live one, under ``<target>/_versions/<run id>/``:
-
-* ``schema.json`` - the declared schema of the load (types and nullability,
-  which Parquet readers would otherwise widen to nullable);
-* ``layout.json`` - file format, partition column and clustering columns;
-* ``data/`` - the rows, written by one Spark job;
-* ``emptied/`` - partitions that a later refresh left without rows;
-* ``refreshed/`` - properties that later refreshes recorded.
-
-A marker is written last, so a version is live only once every task has
-committed. Readers take the version committed last. A
-load that fails midway never gets its marker, and the previous version stays
-the one readers see; nothing is renamed, which matters on object stores where
-a rename is a full copy. Superseded versions stay in place for time travel
-and for whatever retention policy the deployment applies.
-
-Layout: at most one date partition column, written with Hive-style
-``key=value`` folders, plus clustering columns. Clustering range-partitions
-rows by (partition key, clustering columns, row hash) and sorts each task's
-rows by (partition key, clustering columns). The row hash lets the range
-partitioner split a hot clustering value over several tasks, so one dominant
-key cannot make one huge task, while files stay sorted by the clustering
-columns.
+"""Target tables in Spark's catalog, replaced atomically.
+
+A target is a view, and what it shows is a *version*: a table of the same
+database that one load wrote. A load writes its version beside the one in use and then
+points the view at it, in one change of the catalog. A load that fails
+midway leaves the view as it was, and nothing is renamed, which matters on
+object stores where a rename is a full copy. Superseded versions stay for time
+travel and for whatever retention policy the deployment applies.
+
+The catalog also keeps a version's partitions, format and properties (offsets,
+watermarks). A refresh of some partitions overwrites them in the version itself and
+drops those left without rows.
+
+Layout: at most one date partition column, plus clustering columns. Rows are
+range-partitioned by (partition key, clustering columns, row hash) and each
+task's rows sorted by (partition key, clustering columns). The row hash lets the
+range partitioner split a hot value over several tasks, so one dominant key
+cannot make one huge task, while files stay sorted by the clustering columns.
+The number of tasks is the session's ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tablehaul.functions.kinds import holds_map
 from tablehaul.operators.schema_diff import check_evolution
 from tablehaul.sinks import storage
 
-VERSIONS = "_versions"
-SCHEMA_FILE = "schema.json"
-PROPERTIES_FILE = "properties.json"
-LAYOUT_FILE = "layout.json"
-EMPTIED = "emptied"
-REFRESHED = "refreshed"
-DATA = "data"
-TASK_BYTES = 256 * 1024 * 1024
+VERSION = "tablehaul.version"
+LAYOUT = "tablehaul.layout"
+PROPERTY = "tablehaul.property."
 
 
 @dataclass(frozen=True)
@@ -57,76 +46,65 @@ class LoadResult:
     n_rows: int
 
 
-def _committed(version: str) -> str:
-    """Marker beside a version's data that tells when its load ended; refreshes do not touch it."""
-    return f"{version}/_COMMITTED"
+def ensure_database(spark: SparkSession, name: str, folder: str) -> str:
+    """The database ``name``, made in ``folder`` unless the catalog has it."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION '{folder}'")
+    return name
 
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """The version folder committed last, or None."""
-    marker = storage.newest(spark, _committed(f"{target.rstrip('/')}/{VERSIONS}/*"))
-    return marker.rsplit("/", 1)[0] if marker else None
+def table_in(database: str, name: str) -> str:
+    """The target for a source table; characters that the catalog does not take become underscores."""
+    return f"{database}.{re.sub(r'[^0-9A-Za-z_]', '_', name)}"
 
 
-def superseded_versions(spark: SparkSession, target: str) -> list[str]:
-    """Committed version folders that readers no longer use, for a retention job to remove."""
-    live = current_version(spark, target)
-    markers = storage.glob(spark, _committed(f"{target.rstrip('/')}/{VERSIONS}/*"))
-    return [v for v in (m.rsplit("/", 1)[0] for m in markers) if v != live]
+def quoted(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def stored_layout(spark: SparkSession, version: str) -> dict:
-    return json.loads(storage.read_text(spark, f"{version}/{LAYOUT_FILE}"))
+def _column(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
-def _emptied(spark: SparkSession, version: str) -> list[str | None]:
-    """Partition values, as text, that the last refresh left without rows."""
-    lists = storage.glob(spark, f"{version}/{EMPTIED}/*.json")
-    return json.loads(storage.read_text(spark, lists[-1])) if lists else []
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quoted(name)}").collect()}
 
 
-def stored_schema(spark: SparkSession, version: str) -> StructType:
-    return StructType.fromJson(json.loads(storage.read_text(spark, f"{version}/{SCHEMA_FILE}")))
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """The table that the target shows, or None."""
+    return _properties(spark, target)[VERSION] if spark.catalog.tableExists(target) else None
 
 
-def target_properties(spark: SparkSession, target: str) -> dict[str, str]:
-    """Properties recorded with the live version (offsets, watermarks), or {}."""
-    version = current_version(spark, target)
-    if version is None:
-        return {}
-    refreshed = storage.glob(spark, f"{version}/{REFRESHED}/*.json")
-    return json.loads(storage.read_text(spark, refreshed[-1] if refreshed else f"{version}/{PROPERTIES_FILE}"))
+def superseded_versions(spark: SparkSession, target: str) -> list[str]:
+    """Tables of earlier loads that the target no longer shows, for a retention job to drop."""
+    database, name = target.rsplit(".", 1)
+    listed = [f"{database}.{t.name}" for t in spark.catalog.listTables(database) if t.name.startswith(f"{name.lower()}__")]
+    return sorted(set(listed) - {current_version(spark, target)})
 
 
-def read_version(spark: SparkSession, version: str) -> DataFrame:
-    schema, layout = stored_schema(spark, version), stored_layout(spark, version)
-    rows = spark.read.schema(schema).format(layout["format"]).load(f"{version}/{DATA}").select(*schema.names)
-    for value in _emptied(spark, version):
-        rows = rows.where(~F.col(layout["partition_by"]).cast("string").eqNullSafe(F.lit(value)))
-    return rows
+def stored_layout(spark: SparkSession, version: str) -> dict:
+    return json.loads(_properties(spark, version)[LAYOUT])
 
 
-def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The live rows of a target, typed by its stored schema."""
+def target_properties(spark: SparkSession, target: str) -> dict[str, str]:
+    """Properties recorded with the current version (offsets, watermarks), or {}."""
     version = current_version(spark, target)
-    if version is None:
-        raise FileNotFoundError(f"target {target} has no committed version")
-    return read_version(spark, version)
+    kept = _properties(spark, version) if version else {}
+    return {k.removeprefix(PROPERTY): v for k, v in kept.items() if k.startswith(PROPERTY)}
 
 
-def target_schema(spark: SparkSession, target: str) -> StructType | None:
-    version = current_version(spark, target)
-    return stored_schema(spark, version) if version else None
-
+def read_target(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a target; a version replaced later does not change a frame that was read before."""
+    storage.list_in_few_tasks(spark)
+    return spark.table(quoted(target))
 
-def write_tasks(df: DataFrame) -> int:
-    """Range partitions for a clustered write: one for each ``TASK_BYTES`` of input, never fewer than the cores.
 
-    A given count keeps adaptive execution from coalescing a small input into
-    one task, which would then write every partition folder's file alone.
-    """
-    size = storage.size_of(df.sparkSession, df.inputFiles())
-    return max(-(-size // TASK_BYTES), df.sparkSession.sparkContext.defaultParallelism)
+def target_schema(spark: SparkSession, target: str) -> StructType | None:
+    """The schema of the last load, with the columns it required, which a Parquet reader takes for nullable."""
+    version = current_version(spark, target)
+    if version is None:
+        return None
+    required = set(stored_layout(spark, version)["required"])
+    return StructType([StructField(f.name, f.dataType, f.name not in required) for f in read_target(spark, target).schema])
 
 
 def cluster_rows(df: DataFrame, partition_by: str | None, cluster_by: tuple[str, ...] | list[str]) -> DataFrame:
@@ -134,14 +112,15 @@ def cluster_rows(df: DataFrame, partition_by: str | None, cluster_by: tuple[str,
 
     A deterministic hash of the whole row is the last range key, so a single
     dominant key value is spread over several tasks; retried tasks see the
-    same hash, so no row is lost or repeated.
+    same hash, so no row is lost or repeated. Partitions give many files
+    anyway, so their number of tasks is kept; without them Spark joins small tasks.
     """
-    keys = ([partition_by] if partition_by else []) + list(cluster_by)
+    keys = [F.col(_column(k)).asc_nulls_first() for k in [*([partition_by] if partition_by else []), *cluster_by]]
     if not keys:
         return df
-    tiebreak = F.xxhash64(*[F.col(f.name) for f in df.schema.fields if not holds_map(f.dataType)], F.lit(0))
-    ranged = df.repartitionByRange(write_tasks(df), *[F.col(k).asc_nulls_first() for k in keys], tiebreak)
-    return ranged.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
+    tiebreak = F.xxhash64(*[F.col(_column(f.name)) for f in df.schema.fields if not holds_map(f.dataType)], F.lit(0))
+    tasks = [int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))] if partition_by else []
+    return df.repartitionByRange(*tasks, *keys, tiebreak).sortWithinPartitions(*keys)
 
 
 def write_version(
@@ -155,35 +134,38 @@ def write_version(
     options: dict[str, str] | None = None,
     properties: dict[str, str] | None = None,
 ) -> LoadResult:
-    """Write ``df`` as a new committed version of ``target`` and return it with its row count.
+    """Write ``df`` as a new version of ``target`` (``database.table``) and return it with its row count.
 
     The schema check runs before any data is written: added and relaxed
     columns are accepted; dropped, retyped or tightened ones are rejected
-    (unless ``replace_schema``) and the target stays as it was.
+    (unless ``replace_schema``) and the target stays as it was. ``fmt`` and
+    ``options`` go to Spark's writer as they are, for any connector it has.
     """
     spark = df.sparkSession
-    previous = target_schema(spark, target)
-    if previous is not None and not replace_schema:
+    storage.list_in_few_tasks(spark)
+    previous = None if replace_schema else target_schema(spark, target)
+    if previous is not None:
         check_evolution(previous, df.schema)
     if partition_by is not None and len(df.columns) == 1:
         partition_by = None
-    version = f"{target.rstrip('/')}/{VERSIONS}/{storage.new_run_id()}"
+    version = f"{target.lower()}__{re.sub(r'[^0-9a-z]', '_', storage.new_run_id().lower())}"
+    required = [f.name for f in df.schema.fields if not f.nullable]
+    layout = {"format": fmt, "options": options or {}, "partition_by": partition_by, "cluster_by": list(cluster_by), "required": required}
     obs = Observation("load")
     shaped = cluster_rows(df, partition_by, cluster_by).observe(obs, F.count(F.lit(1)).alias("n_rows"))
+    writer = shaped.writeTo(quoted(version)).using(fmt).options(**(options or {})).tableProperty(LAYOUT, json.dumps(layout))
+    for name, value in (properties or {}).items():
+        writer = writer.tableProperty(PROPERTY + name, value)
+    if partition_by:
+        writer = writer.partitionedBy(F.col(_column(partition_by)))
     try:
-        storage.write_text(spark, f"{version}/{SCHEMA_FILE}", df.schema.json())
-        storage.write_text(spark, f"{version}/{PROPERTIES_FILE}", json.dumps(properties or {}))
-        layout = {"format": fmt, "partition_by": partition_by, "cluster_by": list(cluster_by)}
-        storage.write_text(spark, f"{version}/{LAYOUT_FILE}", json.dumps(layout))
-        writer = shaped.write.format(fmt).mode("errorifexists").option("partitionOverwriteMode", "static")
-        for k, v in (options or {}).items():
-            writer = writer.option(k, v)
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.save(f"{version}/{DATA}")
-        storage.write_text(spark, _committed(version), "")
+        writer.create()
+        columns = ", ".join(map(_column, df.columns))
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(target)} TBLPROPERTIES ('{VERSION}' = '{version}') AS SELECT {columns} FROM {quoted(version)}")
     except BaseException:
-        storage.remove_own(spark, version)
+        spark.sql(f"DROP TABLE IF EXISTS {quoted(version)}")
+        database, name = version.rsplit(".", 1)
+        storage.remove_own(spark, f"{spark.catalog.getDatabase(database).locationUri}/{name}")
         raise
     return LoadResult(target, version, int(obs.get["n_rows"]))
 
@@ -194,6 +176,18 @@ def in_partitions(df: DataFrame, key: str, values: list) -> DataFrame:
     return df.where(named | F.col(key).isNull() if None in values else named)
 
 
+@contextmanager
+def _overwriting_partitions(spark: SparkSession):
+    """While it lasts, overwriting a table replaces only the partitions that the new rows have."""
+    name = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def refresh_partitions(
     spark: SparkSession,
     target: str,
@@ -203,43 +197,41 @@ def refresh_partitions(
     *,
     properties: dict[str, str] | None = None,
 ) -> int:
-    """Rewrite only the named partitions of the live version with ``rows``; None names the NULL partition.
+    """Rewrite only the named partitions of the current version with ``rows``; None names the NULL partition.
 
-    Uses Spark's dynamic partition overwrite: partitions not named are not
-    touched, file for file. It leaves a named partition without new rows as it
-    was, so such partitions are listed and readers skip them. ``properties``,
-    recorded last, replace the target's own. Returns the number of rows written.
+    The other partitions are not touched, file for file. Spark writes the new
+    files aside and moves them in when all are done; named partitions without new rows are
+    dropped from the catalog. ``properties``, recorded last, are added to the
+    target's own. Returns the number of rows written.
     """
     version = current_version(spark, target)
     if version is None:
-        raise FileNotFoundError(f"target {target} has no committed version")
-    schema = stored_schema(spark, version)
-    if [f.name for f in rows.schema.fields] != schema.names:
+        raise LookupError(f"target {target} has not been loaded")
+    if rows.columns != read_target(spark, target).columns:
         raise ValueError("refresh rows must have the target's columns in order")
     picked, layout = in_partitions(rows, partition_by, values), stored_layout(spark, version)
-    obs = Observation("refresh")
-    shaped = cluster_rows(picked, partition_by, layout["cluster_by"]).observe(obs, F.count(F.lit(1)).alias("n_rows"))
-    (
-        shaped.write.format(layout["format"])
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .save(f"{version}/{DATA}")
-    )
-    filled = {r[0] for r in picked.select(F.col(partition_by).cast("string")).distinct().collect()}
-    before, named = _emptied(spark, version), {None if v is None else str(v) for v in values}
-    emptied = [v for v in before if v not in named] + sorted(named - filled, key=str)
-    if emptied != before:
-        storage.write_text(spark, f"{version}/{EMPTIED}/{storage.new_run_id()}.json", json.dumps(emptied))
-    if properties is not None:
-        storage.write_text(spark, f"{version}/{REFRESHED}/{storage.new_run_id()}.json", json.dumps(properties))
-    return int(obs.get["n_rows"])
+    filled = {r[0] for r in picked.select(partition_by).distinct().collect()}
+    n_rows = 0
+    if filled:
+        obs = Observation("refresh")
+        shaped = cluster_rows(picked, partition_by, layout["cluster_by"]).observe(obs, F.count(F.lit(1)).alias("n_rows"))
+        with _overwriting_partitions(spark):
+            shaped.select(*map(_column, spark.table(quoted(version)).columns)).write.mode("overwrite").insertInto(quoted(version))
+        n_rows = int(obs.get["n_rows"])
+    emptied = [v for v in values if v not in filled]
+    if emptied:
+        parts = ", ".join(f"PARTITION ({_column(partition_by)} = {'null' if v is None else repr(str(v))})" for v in emptied)
+        spark.sql(f"ALTER TABLE {quoted(version)} DROP IF EXISTS {parts}")
+    if properties:
+        pairs = ", ".join(f"'{PROPERTY}{k}' = '{v}'" for k, v in properties.items())
+        spark.sql(f"ALTER TABLE {quoted(version)} SET TBLPROPERTIES ({pairs})")
+    return n_rows
 
 
 def _layout_of(spark: SparkSession, target: str) -> dict:
-    """The live version's layout as arguments for the next ``write_version``."""
+    """The current version's layout as arguments for the next ``write_version``."""
     layout = stored_layout(spark, current_version(spark, target))
-    return {"fmt": layout["format"], "partition_by": layout["partition_by"], "cluster_by": layout["cluster_by"]}
+    return {"fmt": layout["format"], **{k: layout[k] for k in ("options", "partition_by", "cluster_by")}}
 
 
 def upsert(
@@ -251,7 +243,7 @@ def upsert(
     *,
     properties: dict[str, str] | None = None,
 ) -> LoadResult:
-    """New version = live rows without changed or deleted keys, plus the changed rows.
+    """New version = present rows without changed or deleted keys, plus the changed rows.
 
     One shuffle by ``key`` for the anti-join (NULL keys match each other);
     ``changes`` holds every row of the keys it names. The target keeps its layout.
@@ -265,29 +257,6 @@ def upsert(
     return write_version(merged, target, properties=properties, **_layout_of(spark, target))
 
 
-def replace_changed_keys(
-    spark: SparkSession,
-    target: str,
-    wanted: DataFrame,
-    key: str,
-    *,
-    properties: dict[str, str] | None = None,
-) -> LoadResult:
-    """Bring ``target`` to exactly ``wanted``, rewriting only the rows of keys that changed.
-
-    A key changed when its multiset of rows differs between the live target
-    and ``wanted`` (``exceptAll`` both ways, exact, NULL keys included). The
-    new version keeps live rows of unchanged keys and takes every wanted row
-    of changed keys, so repeated keys and NULL keys come out right too.
-    """
-    live = read_target(spark, target)
-    wanted = wanted.select(*live.columns)
-    changed = live.exceptAll(wanted).select(key).unionByName(wanted.exceptAll(live).select(key)).distinct()
-    kept = live.join(changed, live[key].eqNullSafe(changed[key]), "left_anti")
-    fresh = wanted.join(changed, wanted[key].eqNullSafe(changed[key]), "left_semi")
-    return write_version(kept.unionByName(fresh), target, properties=properties, **_layout_of(spark, target))
-
-
 @contextmanager
 def staging_copy(df: DataFrame, folder: str):
     """Materialise ``df`` as a flat Parquet copy under a name unique to this run.

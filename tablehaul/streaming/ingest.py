@@ -28,7 +28,6 @@ from tablehaul.operators.partition_keys import split_quarantine
 from tablehaul.operators.snapshot import IDENTITY, snapshot
 from tablehaul.sinks import storage
 from tablehaul.sinks.target import (
-    current_version,
     in_partitions,
     read_target,
     staging_copy,
@@ -117,8 +116,9 @@ def maintain_snapshot(
         name = f"{stream_id(spark, checkpoint)}-{batch_id}"
         _write_batch_partitions(batch.withColumn(BATCH_COLUMN, F.lit(name)), store, [key, BATCH_COLUMN])
         touched = _keys_renamed(batch, key)
-        if current_version(spark, waiting):
-            touched = touched.unionByName(read_target(spark, waiting))
+        last = storage.newest(spark, f"{waiting}/*/_SUCCESS")
+        if last:
+            touched = touched.unionByName(spark.read.schema(touched.schema).parquet(last.rsplit("/", 1)[0]))
         touched = touched.distinct()
         parts = [r[0] for r in touched.select(f"_k_{key}").distinct().collect()]
         if not parts:
@@ -137,7 +137,7 @@ def maintain_snapshot(
             _write_batch_partitions(staged, snapshot_path, [key])
         ended = states.where(F.lower("state").isin("c", "a")).select(F.col("txn_id").alias("current_transaction"))
         open_events = relevant.join(ended, "current_transaction", "left_anti")
-        write_version(_keys_renamed(open_events, key).distinct(), waiting, replace_schema=True)
+        _keys_renamed(open_events, key).distinct().write.parquet(f"{waiting}/{storage.new_run_id()}")
 
     return stream.writeStream.foreachBatch(one_batch).option("checkpointLocation", checkpoint)
 
@@ -166,7 +166,7 @@ def merge_latest(stream: DataFrame, target: str, checkpoint: str, key: str, vers
         if batch_id <= int(known.get(stream, -1)):
             return
         rows = latest_in_batch
-        if current_version(spark, target):
+        if spark.catalog.tableExists(target):
             rows = _latest(read_target(spark, target).unionByName(latest_in_batch), key, version_column)
         top = batch.agg(F.max(version_column)).first()[0]
         offsets = [int(x) for x in (top, known.get("offset")) if x is not None]

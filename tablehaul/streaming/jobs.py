@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablehaul.functions.keys import DAY
-from tablehaul.jobs.common import ACID_EVENTS, LEDGER, TXN_STATES, USAGE_DAILY, job_folder, table
+from tablehaul.jobs.common import ACID_EVENTS, LEDGER, TXN_STATES, USAGE_DAILY, job_database, job_folder, table
 from tablehaul.jobs.keys import DAY_DATE_EXPR_SQL
 from tablehaul.operators.partition_keys import convert_partition_key
 from tablehaul.sinks.target import read_target
@@ -73,9 +73,9 @@ def stream_usage_into_partitions(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_ledger_changes_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the ledger's change stream into a target by entry_id; return the target."""
     folder = job_folder(spark, "stream_ledger_changes_merge")
+    target = f"{job_database(spark, folder)}.{LEDGER}"
     writer = ingest.merge_latest(
-        table_stream(spark, tables_dir, LEDGER), f"{folder}/target", f"{folder}/checkpoint",
-        "entry_id", "row_version",
+        table_stream(spark, tables_dir, LEDGER), target, f"{folder}/checkpoint", "entry_id", "row_version"
     )
     _drain(writer)
-    return read_target(spark, f"{folder}/target")
+    return read_target(spark, target)

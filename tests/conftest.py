@@ -40,3 +40,10 @@ def small(data_root) -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-")
+
+
+@pytest.fixture()
+def database(spark, scratch) -> str:
+    name = os.path.basename(scratch).replace("-", "_").lower()
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch}/targets'")
+    return name

@@ -39,20 +39,20 @@ def _catalog(spark):
     )
 
 
-def test_schema_run_records_failures_and_raises_at_the_end(spark, scratch):
+def test_schema_run_records_failures_and_raises_at_the_end(spark, scratch, database):
     frames = {
         "bad_keys": spark.createDataFrame([(1, "2024-02-29")], "id int, dt string"),
         "daily": spark.createDataFrame([(1, "20240101"), (2, "20240102")], "id int, dt string"),
         "flat": spark.createDataFrame([(1,)], "id int"),
     }
-    args = (spark, _catalog(spark), "sales", _Sources(frames), f"{scratch}/out", f"{scratch}/work")
+    args = (spark, _catalog(spark), "sales", _Sources(frames), database, f"{scratch}/work")
     with pytest.raises(plan.MigrationFailed) as failure:
         plan.migrate_catalog_schema(*args)
     outcomes = {o.table_name: o for o in failure.value.outcomes}
     assert set(outcomes) == {"bad_keys", "daily", "flat"}
     assert outcomes["bad_keys"].status == "failed" and outcomes["bad_keys"].error
     assert (outcomes["daily"].status, outcomes["daily"].n_rows, outcomes["daily"].grain) == ("ok", 2, "DAY")
-    assert not os.path.exists(f"{scratch}/out/bad_keys")
+    assert not spark.catalog.tableExists(f"{database}.bad_keys")
     quiet = plan.migrate_catalog_schema(*args, raise_on_failure=False)
     assert [o.status for o in quiet] == ["failed", "ok", "ok"]
     assert not os.listdir(f"{scratch}/work") if os.path.exists(f"{scratch}/work") else True

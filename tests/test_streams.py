@@ -52,17 +52,17 @@ def test_snapshot_follows_late_commits_deletes_and_new_checkpoints(spark, scratc
     assert step([insert(4, 1, 30, "202403")], "two", f"{scratch}/in2") == {10, 12, 20, 30}
 
 
-def test_merge_and_landing_take_the_first_batches_of_a_new_checkpoint(spark, scratch):
+def test_merge_and_landing_take_the_first_batches_of_a_new_checkpoint(spark, scratch, database):
     schema = "k long, version long, dt string"
     for turn, rows in enumerate([[(1, 1, "20240101"), (2, 1, "20240101")], [(1, 2, "20240101"), (3, 1, "bad")]]):
         inbox = f"{scratch}/in{turn}"
         _add(spark, inbox, rows, schema)
         kind = spark.createDataFrame([], schema).schema
         for _ in range(2):  # the second run finds nothing new
-            _run(spark, inbox, kind, lambda s, t=turn: ingest.merge_latest(s, f"{scratch}/target", f"{scratch}/m{t}", "k", "version"))
+            _run(spark, inbox, kind, lambda s, t=turn: ingest.merge_latest(s, f"{database}.target", f"{scratch}/m{t}", "k", "version"))
             _run(spark, inbox, kind, lambda s, t=turn: ingest.land_partitioned(
                 s, f"{scratch}/loaded", f"{scratch}/bad", f"{scratch}/l{t}"))
-    assert sorted(tuple(r)[:2] for r in read_target(spark, f"{scratch}/target").collect()) == [(1, 2), (2, 1), (3, 1)]
+    assert sorted(tuple(r)[:2] for r in read_target(spark, f"{database}.target").collect()) == [(1, 2), (2, 1), (3, 1)]
     assert spark.read.parquet(f"{scratch}/loaded").count() == 3 and spark.read.parquet(f"{scratch}/bad").count() == 1
 
 

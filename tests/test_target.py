@@ -30,17 +30,20 @@ from tablehaul.sinks.target import (
     read_target,
     refresh_partitions,
     staging_copy,
+    superseded_versions,
     upsert,
     write_version,
 )
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _folder(spark, version: str) -> str:
+    """The local folder that holds a version's files."""
+    database, name = version.split(".")
+    return spark.catalog.getDatabase(database).locationUri.removeprefix("file:") + f"/{name}"
 
 
-def test_overwrite_swaps_and_failed_load_keeps_old_target(spark, scratch):
-    target = f"{scratch}/t"
+def test_overwrite_swaps_and_failed_load_keeps_old_target(spark, database):
+    target = f"{database}.t"
     write_version(spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), target)
     write_version(spark.createDataFrame([(3, "c")], "id long, v string"), target)
     assert [tuple(r) for r in read_target(spark, target).collect()] == [(3, "c")]
@@ -50,12 +53,14 @@ def test_overwrite_swaps_and_failed_load_keeps_old_target(spark, scratch):
     )
     with pytest.raises(Exception):
         write_version(bad, target)
+    assert len(os.listdir(os.path.dirname(_folder(spark, live)))) == 2  # nothing is left of the failed load
+    assert superseded_versions(spark, target) != [live] and len(superseded_versions(spark, target)) == 1
     assert current_version(spark, target) == live
     assert [tuple(r) for r in read_target(spark, target).collect()] == [(3, "c")]
 
 
-def test_schema_evolution_rules(spark, scratch):
-    target = f"{scratch}/customers"
+def test_schema_evolution_rules(spark, database):
+    target = f"{database}.customers"
     v1 = StructType([StructField("c_custkey", LongType(), False), StructField("c_name", StringType(), False)])
     write_version(spark.createDataFrame([(1, "a")], v1), target)
     dropped = StructType([StructField("c_custkey", LongType(), False)])
@@ -80,7 +85,7 @@ def test_schema_evolution_rules(spark, scratch):
         write_version(spark.createDataFrame([(3, "x", 1)], tightened), target)
 
 
-def test_pass_through_types_survive(spark, scratch):
+def test_pass_through_types_survive(spark, database):
     schema = StructType([
         StructField("id", LongType()),
         StructField("amount", DecimalType(38, 18)),
@@ -97,13 +102,13 @@ def test_pass_through_types_survive(spark, scratch):
          dt.datetime(9999, 12, 31, 23, 59, 59, 999999), [], {"a": 1}, ("Oslo", None)),
         (2, None, None, None, None, None, None, None, None),
     ]
-    target = f"{scratch}/types"
+    target = f"{database}.types"
     write_version(spark.createDataFrame(rows, schema), target)
     assert sorted(read_target(spark, target).collect()) == sorted(spark.createDataFrame(rows, schema).collect())
 
 
-def test_clustered_files_are_sorted_and_partitioned(spark, scratch):
-    target = f"{scratch}/clustered"
+def test_clustered_files_are_sorted_and_partitioned(spark, database):
+    target = f"{database}.clustered"
     df = spark.range(2000).select(
         (F.col("id") % 7).alias("k"),
         F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 5).alias("c"),
@@ -111,20 +116,20 @@ def test_clustered_files_are_sorted_and_partitioned(spark, scratch):
     )
     result = write_version(df, target, partition_by="dt", cluster_by=["c", "k"])
     assert result.n_rows == 2000
-    dirs = sorted(os.path.basename(p) for p in glob.glob(f"{_local(result.version)}/data/dt=*"))
+    dirs = sorted(os.path.basename(p) for p in glob.glob(f"{_folder(spark, result.version)}/dt=*"))
     assert dirs == ["dt=2024-01-01", "dt=2024-01-02", "dt=2024-01-03"]
-    files = glob.glob(f"{_local(result.version)}/data/dt=*/*.parquet")
+    files = glob.glob(f"{_folder(spark, result.version)}/dt=*/*.parquet")
     for f in files:
         rows = [(r["c"], r["k"]) for r in spark.read.parquet(f).collect()]
         assert rows == sorted(rows, key=lambda t: (t[0] is not None, t[0] or 0, t[1]))
 
 
-def test_refresh_only_named_partitions(spark, scratch):
-    target = f"{scratch}/days"
+def test_refresh_only_named_partitions(spark, database):
+    target = f"{database}.days"
     base = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 2))], "id long, dt date")
     write_version(base, target, partition_by="dt")
-    version = _local(current_version(spark, target))
-    untouched = sorted(glob.glob(f"{version}/data/dt=2024-01-02/*"))
+    version = _folder(spark, current_version(spark, target))
+    untouched = sorted(glob.glob(f"{version}/dt=2024-01-02/*"))
     stamps = [os.path.getmtime(p) for p in untouched]
     fresh = spark.createDataFrame([(10, dt.date(2024, 1, 1)), (20, dt.date(2024, 1, 2))], "id long, dt date")
     refresh_partitions(spark, target, fresh, "dt", [dt.date(2024, 1, 1)])
@@ -132,8 +137,8 @@ def test_refresh_only_named_partitions(spark, scratch):
     assert [os.path.getmtime(p) for p in untouched] == stamps
 
 
-def test_upsert_replaces_inserts_and_deletes(spark, scratch):
-    target = f"{scratch}/upsert"
+def test_upsert_replaces_inserts_and_deletes(spark, database):
+    target = f"{database}.upsert"
     write_version(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string"), target)
     changes = spark.createDataFrame([(2, "B"), (4, "d")], "k long, v string")
     gone = spark.createDataFrame([(3,)], "k long")
@@ -145,15 +150,15 @@ def test_staging_copy_removed_on_success_and_failure(spark, scratch):
     df = spark.createDataFrame([(1,)], "x int")
     with staging_copy(df, scratch) as (staged, path):
         assert staged.count() == 1
-    assert not os.path.exists(_local(path))
+    assert not os.path.exists(path)
     with pytest.raises(RuntimeError):
         with staging_copy(df, scratch) as (_, path2):
             raise RuntimeError("stop")
     assert not os.path.exists(path2)
 
 
-def test_refresh_can_empty_a_partition_and_fill_it_again(spark, scratch):
-    target, day = f"{scratch}/emptied", dt.date(2024, 1, 1)
+def test_refresh_can_empty_a_partition_and_fill_it_again(spark, database):
+    target, day = f"{database}.emptied", dt.date(2024, 1, 1)
     rows = spark.createDataFrame([(1, day), (2, dt.date(2024, 1, 2)), (3, None)], "id long, dt date")
     write_version(rows, target, partition_by="dt")
     refresh_partitions(spark, target, rows.limit(0), "dt", [day])
@@ -162,18 +167,18 @@ def test_refresh_can_empty_a_partition_and_fill_it_again(spark, scratch):
     assert sorted(r["id"] for r in read_target(spark, target).collect()) == [2, 3, 9]
 
 
-def test_orc_maps_and_layout_are_kept(spark, scratch):
-    target = f"{scratch}/orc"
+def test_orc_maps_and_layout_are_kept(spark, database):
+    target = f"{database}.orc"
     rows = spark.createDataFrame([(1, {"a": 1}, "x"), (2, {"b": 2}, "y")], "k long, m map<string,int>, p string")
     write_version(rows, target, partition_by="p", cluster_by=["k"], fmt="orc")
     result = upsert(spark, target, spark.createDataFrame([(2, {"c": 3}, "y")], rows.schema), "k")
     assert {r["k"]: r["m"] for r in read_target(spark, target).collect()} == {1: {"a": 1}, 2: {"c": 3}}
-    assert glob.glob(f"{_local(result.version)}/data/p=x/*.orc")
+    assert glob.glob(f"{_folder(spark, result.version)}/p=x/*.orc")
 
 
-def test_failure_scores_after_a_load_in_the_same_session(spark, small, scratch):
+def test_failure_scores_after_a_load_in_the_same_session(spark, small, database):
     from tablehaul.jobs import runs
 
-    write_version(spark.range(3).toDF("id"), f"{scratch}/any")
+    write_version(spark.range(3).toDF("id"), f"{database}.any")
     scored = runs.predict_table_failure(spark, small)
     assert scored.where("p_fail between 0 and 1").count() == scored.count() > 0

@@ -15,7 +15,7 @@ from tablehaul.sinks.target import read_target, target_properties, write_version
 from tablehaul.sources.jdbc import RangeSplit
 
 
-def test_views_over_views_load_and_broken_ones_fail_alone(spark, scratch):
+def test_views_over_views_load_and_broken_ones_fail_alone(spark, database):
     views = {
         "top": "SELECT n FROM SHOP.Doubled WHERE n > 2",
         "doubled": "SELECT 2 * id AS n FROM shop.items",
@@ -23,10 +23,10 @@ def test_views_over_views_load_and_broken_ones_fail_alone(spark, scratch):
         "over_lost": "SELECT * FROM shop.lost",
         "hidden": None,
     }
-    out = migrate_views(spark, "shop", {"items": "SELECT id FROM range(3)"}, views, scratch, raise_on_failure=False)
+    out = migrate_views(spark, "shop", {"items": "SELECT id FROM range(3)"}, views, database, raise_on_failure=False)
     assert {o.table_name: o.n_rows for o in out} == {"top": 1, "doubled": 3, "lost": None, "over_lost": None, "hidden": None}
     assert all(o.error for o in out if o.n_rows is None)
-    assert [r["n"] for r in read_target(spark, f"{scratch}/top").collect()] == [4]
+    assert [r["n"] for r in read_target(spark, f"{database}.top").collect()] == [4]
     assert not spark.catalog.databaseExists("shop")
 
 
@@ -45,17 +45,17 @@ def test_waves_follow_reads_and_name_what_blocks(spark):
     }
 
 
-def test_late_rows_rewrite_only_their_days_and_only_once(spark, scratch):
+def test_late_rows_rewrite_only_their_days_and_only_once(spark, database):
     one, two = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     rows = spark.createDataFrame(
         [(1, 5, one), (2, 5, two), (3, 9, two), (3, 9, two), (4, 8, None), (5, None, one)], "id long, batch long, dt date"
     )
-    write_version(rows.where("batch <= 5"), f"{scratch}/t", partition_by="dt", properties={"offset": "5"})
-    got = {tuple(r) for r in refresh_late_days(spark, rows, f"{scratch}/t", "batch").collect()}
+    write_version(rows.where("batch <= 5"), f"{database}.t", partition_by="dt", properties={"offset": "5"})
+    got = {tuple(r) for r in refresh_late_days(spark, rows, f"{database}.t", "batch").collect()}
     assert got == {(two, 1, 3), (None, 0, 1)}
-    assert sorted(r["id"] for r in read_target(spark, f"{scratch}/t").collect()) == [1, 2, 3, 3, 4]
-    assert target_properties(spark, f"{scratch}/t") == {"offset": "9"}
-    assert refresh_late_days(spark, rows, f"{scratch}/t", "batch").isEmpty()
+    assert sorted(r["id"] for r in read_target(spark, f"{database}.t").collect()) == [1, 2, 3, 3, 4]
+    assert target_properties(spark, f"{database}.t") == {"offset": "9"}
+    assert refresh_late_days(spark, rows, f"{database}.t", "batch").isEmpty()
 
 
 def test_range_clauses_cover_every_row_once(spark):
