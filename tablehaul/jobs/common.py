@@ -58,9 +58,9 @@ def catalog_row(spark: SparkSession, tables_dir: str, db_name: str, table_name:
 
 
 def watermarks(spark: SparkSession, tables_dir: str, fractions: tuple[float, ...]) -> list[int]:
-    """Transaction ids at fixed fractions of the id range: floor(min + f * (max - min))."""
+    """Transaction ids at fixed fractions of the id range: floor(min + f * (max - min)); 0 without transactions."""
     row = table(spark, tables_dir, TXN_STATES).agg(F.min("txn_id").alias("lo"), F.max("txn_id").alias("hi")).first()
-    lo, hi = int(row["lo"]), int(row["hi"])
+    lo, hi = int(row["lo"] or 0), int(row["hi"] or 0)
     return [lo + (hi - lo) * int(round(f * 1000)) // 1000 for f in fractions]
 
 

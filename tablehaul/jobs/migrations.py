@@ -151,12 +151,6 @@ class FolderSources(plan.TableSources):
             return table(self.spark, self.tables_dir, ACID_EVENTS), table(self.spark, self.tables_dir, TXN_STATES)
         return super().row_events(db, name)
 
-    def split_read(self, db: str, name: str) -> DataFrame:
-        """A relational table read in ranges of its key, as a parallel JDBC read would."""
-        relation = self.plain(db, name)
-        split = split_for(relation, SPLIT_COLUMN)
-        return relation if split is None else split_read(relation, split)
-
 
 def _control(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project_control(table(spark, tables_dir, CONTROL))
@@ -353,15 +347,11 @@ def refresh_late_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- relational table
 
 
-def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FolderSources(spark, tables_dir).split_read(FINANCE, LEDGER)
-
-
 def migrate_jdbc_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy ``finance.ledger_entries``, read in entry_id ranges, unchanged; read it back."""
+    """Copy ``finance.ledger_entries``, as its files split it, unchanged; read it back."""
     folder = job_folder(spark, "migrate_jdbc_table")
     target = f"{job_database(spark, folder)}.{LEDGER}"
-    outcome = plan.migrate_jdbc_table(_ledger(spark, tables_dir), target, table_name=LEDGER)
+    outcome = plan.migrate_jdbc_table(table(spark, tables_dir, LEDGER), target, table_name=LEDGER)
     plan.report(spark, [outcome]).write.parquet(f"{folder}/report")
     return read_target(spark, target)
 
@@ -488,7 +478,7 @@ def migrate_jdbc_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = FolderSources(spark, tables_dir)
     catalog = table(spark, tables_dir, CATALOG)
     outcomes = plan.migrate_jdbc_schema(
-        spark, plan.jdbc_base_tables(catalog, FINANCE), FINANCE, src.split_read, job_database(spark, folder),
+        spark, plan.jdbc_base_tables(catalog, FINANCE), FINANCE, src.plain, job_database(spark, folder),
         raise_on_failure=False,
     )
     return plan.report(spark, outcomes)
@@ -500,7 +490,7 @@ def migrate_table_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = FolderSources(spark, tables_dir)
     outcomes = plan.migrate_entry(
         spark, "daily", "HIVE", OPS, "warehouse", SHIPMENTS,
-        catalog=table(spark, tables_dir, CATALOG), sources=src, read_jdbc=src.split_read,
+        catalog=table(spark, tables_dir, CATALOG), sources=src, read_jdbc=src.plain,
         warehouse=f"{folder}/target", work_folder=f"{folder}/work", control=_control(spark, tables_dir),
     )
     return plan.report(spark, outcomes)

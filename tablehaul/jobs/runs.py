@@ -165,14 +165,19 @@ def restart_schema_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remaining
 
 
-def duration_model(log: DataFrame) -> tuple[float, float]:
-    """Least-squares line seconds = a + b * n_rows over successful attempts (two numbers reach the driver)."""
+def duration_model(log: DataFrame) -> tuple[float | None, float]:
+    """Least-squares line seconds = a + b * n_rows over successful attempts (two numbers reach the driver).
+
+    Attempts that all had the same size give their mean and no slope; without attempts ``a`` is None.
+    """
     train = log.where(
         is_success(F.col("status")) & F.col("ended_at").isNotNull() & F.col("n_rows").isNotNull()
     ).select(F.col("n_rows").cast("double").alias("x"), seconds_between(F.col("started_at"), F.col("ended_at")).alias("y"))
     row = train.agg(
         F.covar_pop("y", "x").alias("cov"), F.var_pop("x").alias("var"), F.avg("x").alias("mx"), F.avg("y").alias("my")
     ).first()
+    if not row["var"]:
+        return row["my"], 0.0
     b = row["cov"] / row["var"]
     return row["my"] - b * row["mx"], b
 
@@ -181,7 +186,7 @@ def estimate_migration_duration(spark: SparkSession, tables_dir: str) -> DataFra
     """Predicted seconds per catalog table with an estimated size, from a line fitted to past attempts."""
     a, b = duration_model(table(spark, tables_dir, RUN_LOG))
     catalog = table(spark, tables_dir, CATALOG).where(F.col("est_rows").isNotNull())
-    return catalog.select("table_id", (F.lit(a) + F.lit(b) * F.col("est_rows")).alias("predicted_seconds"))
+    return catalog.select("table_id", (F.lit(a).cast("double") + F.lit(b) * F.col("est_rows")).alias("predicted_seconds"))
 
 
 def predict_table_failure(spark: SparkSession, tables_dir: str) -> DataFrame:

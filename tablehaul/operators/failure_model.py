@@ -48,7 +48,7 @@ def table_features(catalog: DataFrame, verdicts: DataFrame, versions: DataFrame,
 
 
 def predict_failures(catalog: DataFrame, verdicts: DataFrame, versions: DataFrame, log: DataFrame) -> DataFrame:
-    """Per table: probability that its next attempt fails, and the 0.5-threshold call."""
+    """Per table: probability that its next attempt fails, and the 0.5-threshold call; both NULL before any attempt."""
     latest = F.row_number().over(Window.partitionBy("table_id").orderBy(F.col("started_at").desc(), F.col("log_id").desc()))
     ranked = log.withColumn("_rank", latest)
     labels = ranked.where(F.col("_rank") == 1).select(
@@ -56,6 +56,8 @@ def predict_failures(catalog: DataFrame, verdicts: DataFrame, versions: DataFram
     )
     earlier = _history_features(ranked.where(F.col("_rank") > 1).drop("_rank"))
     train = table_features(catalog, verdicts, versions, earlier).join(labels, "table_id")
+    if train.isEmpty():
+        return catalog.select("table_id", F.lit(None).cast("double").alias("p_fail"), F.lit(None).cast("boolean").alias("predicted_fail"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(maxIter=50, regParam=0.01, standardization=True).fit(assembler.transform(train))
     scored = table_features(catalog, verdicts, versions, _history_features(log))

@@ -38,6 +38,7 @@ from tablehaul.operators.partition_keys import convert_partition_key, decide_gra
 from tablehaul.operators.snapshot import snapshot
 from tablehaul.sinks.target import LoadResult, ensure_database, read_target, staging_copy, stored_layout, table_in, write_version
 from tablehaul.sources.catalog import TEMPORARY_VIEW, Layout, layout_from_row, layout_from_spark_catalog, qualified
+from tablehaul.sources.jdbc import JdbcDatabase
 
 REPORT_SCHEMA = StructType(
     [
@@ -333,6 +334,21 @@ def migrate_registered_database(
     return run_each(sorted(listed), one, raise_on_failure=raise_on_failure)
 
 
+def migrate_jdbc_database(
+    spark: SparkSession,
+    source: JdbcDatabase,
+    schema: str,
+    database: str,
+    *,
+    settings: Settings | None = None,
+    raise_on_failure: bool = True,
+) -> list[Outcome]:
+    """Copy every base table that a relational database lists in ``schema`` into ``database``."""
+    return migrate_jdbc_schema(
+        spark, source.base_tables(schema), schema, source.read_table, database, settings=settings, raise_on_failure=raise_on_failure
+    )
+
+
 def layout_report(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
     """One row per table: its outcome and, where it loaded, the target's layout and number of partitions."""
     rows = []

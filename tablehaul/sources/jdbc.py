@@ -3,31 +3,38 @@
 A plain ``spark.read.jdbc(url, table)`` runs in a single task. For large
 tables the read is split into ranges of a numeric column, one task per range.
 Ranges only split the read, they never filter it: the first range also takes
-values below the lower bound and NULLs, the last one everything above the
-upper bound, so every row is read exactly once whatever the bounds.
+values below the first bound and NULLs, the last one everything from the
+last bound on, so every row is read exactly once whatever the bounds.
 
-The same range plan can be applied to a relation that is already defined in
-Spark (``split_read``), which is how a database export or a table served
-through another catalog is read with the same parallelism.
+Bounds of equal width leave most ranges empty where keys are skewed, so ``JdbcDatabase``
+asks the database for bounds between which about equally many rows lie.
+
+``split_read`` applies a range plan to a relation that is already defined in
+Spark: it is scanned once, and each range becomes one partition.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 
-RANGE_ROWS = 5_000_000
-MIN_RANGES, MAX_RANGES = 8, 1_000
+def range_clauses(column: str, cuts: list[int]) -> list[str]:
+    """One WHERE clause per range, ``cuts`` being where ranges after the first begin; each row meets exactly one."""
+    col = f'"{column}"' if not column.isidentifier() else column
+    if not cuts:
+        return ["1 = 1"]
+    first, last = f"{col} < {cuts[0]} OR {col} IS NULL", f"{col} >= {cuts[-1]}"
+    return [first, *(f"{col} >= {a} AND {col} < {b}" for a, b in zip(cuts, cuts[1:], strict=False)), last]
 
 
 @dataclass(frozen=True)
 class RangeSplit:
-    """Split a read into ``num_ranges`` ranges of ``column`` between two bounds."""
+    """Split a read into ``num_ranges`` ranges of ``column``, equally wide between two bounds."""
 
     column: str
     lower: int
@@ -44,15 +51,7 @@ class RangeSplit:
         return [self.lower + i * s for i in range(1, self.num_ranges)]
 
     def predicates(self) -> list[str]:
-        """One WHERE clause per range; together they cover every row exactly once."""
-        col = f'"{self.column}"' if not self.column.isidentifier() else self.column
-        cuts = self.boundaries()
-        if not cuts:
-            return ["1 = 1"]
-        preds = [f"{col} < {cuts[0]} OR {col} IS NULL"]
-        preds += [f"{col} >= {a} AND {col} < {b}" for a, b in zip(cuts, cuts[1:])]
-        preds.append(f"{col} >= {cuts[-1]}")
-        return preds
+        return range_clauses(self.column, self.boundaries())
 
     def range_column(self, col: F.Column | None = None) -> F.Column:
         """Range number of each row under this split (NULLs fall in range 0)."""
@@ -61,32 +60,6 @@ class RangeSplit:
         return F.coalesce(F.least(F.greatest(raw, F.lit(0)), F.lit(self.num_ranges - 1)), F.lit(0))
 
 
-def read_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    properties: dict[str, str],
-    split: RangeSplit | None = None,
-    options: dict[str, str] | None = None,
-) -> DataFrame:
-    """Read a whole table; with ``split``, one task per range of the split column."""
-    reader = spark.read
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    if split is None:
-        return reader.jdbc(url, table, properties=properties)
-    return reader.jdbc(url, table, predicates=split.predicates(), properties=properties)
-
-
-def jdbc_bounds(
-    spark: SparkSession, url: str, table: str, column: str, properties: dict[str, str]
-) -> tuple[int | None, int | None]:
-    """Min and max of the split column, computed by the database."""
-    q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = spark.read.jdbc(url, q, properties=properties).first()
-    return (row["lo"], row["hi"]) if row else (None, None)
-
-
 def list_base_tables_query(schema: str) -> str:
     """A subquery listing the base tables of one schema, in the standard information schema."""
     quoted = schema.replace("'", "''")
@@ -97,25 +70,52 @@ def list_base_tables_query(schema: str) -> str:
     )
 
 
-def scan_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict[str, str]) -> DataFrame:
-    """Rows of a query the source database runs (pushed down as a subquery)."""
-    return spark.read.jdbc(url, query, properties=properties)
+def even_cuts_query(table: str, column: str, num_ranges: int) -> str:
+    """A subquery with the value at which each of ``num_ranges`` equally full ranges begins."""
+    return (
+        f"(SELECT MIN({column}) AS cut FROM "
+        f"(SELECT {column}, NTILE({num_ranges}) OVER (ORDER BY {column}) AS part FROM {table} WHERE {column} IS NOT NULL) parts "
+        "GROUP BY part) cuts"
+    )
 
 
-def split_read(relation: DataFrame, split: RangeSplit) -> DataFrame:
-    """Apply a range plan to a relation Spark already knows: one filtered scan per range.
+@dataclass(frozen=True)
+class JdbcDatabase:
+    """The tables of one database, each read by the range of its split column where ``split_columns`` names one.
 
-    Each range keeps its own filter, so a columnar source prunes row groups
-    by the split column's statistics exactly as a database would use an index.
+    ``properties`` and ``options`` are those of Spark's JDBC reader.
     """
-    col = F.col(split.column)
-    cuts = split.boundaries()
-    if not cuts:
-        return relation
-    parts = [relation.where((col < cuts[0]) | col.isNull())]
-    parts += [relation.where((col >= a) & (col < b)) for a, b in zip(cuts, cuts[1:])]
-    parts.append(relation.where(col >= cuts[-1]))
-    return reduce(DataFrame.unionByName, parts)
+
+    spark: SparkSession
+    url: str
+    properties: Mapping[str, str] = field(default_factory=dict)
+    split_columns: Mapping[str, str] = field(default_factory=dict)
+    num_ranges: int = 64
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def rows_of(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        """A table, or a named subquery that the database runs; with ``predicates``, one task for each."""
+        reader = self.spark.read.options(**self.options)
+        if predicates is None:
+            return reader.jdbc(self.url, table, properties=dict(self.properties))
+        return reader.jdbc(self.url, table, predicates=predicates, properties=dict(self.properties))
+
+    def base_tables(self, schema: str) -> list[str]:
+        """Names of a schema's base tables as the database stores them (metadata, collected)."""
+        return sorted(r["table_name"] for r in self.rows_of(list_base_tables_query(schema)).select("table_name").collect())
+
+    def read_table(self, schema: str, name: str) -> DataFrame:
+        """A whole table; with a split column, one task for each of ``num_ranges`` equally full ranges."""
+        table, column = f"{schema}.{name}", self.split_columns.get(name)
+        if column is None:
+            return self.rows_of(table)
+        found = self.rows_of(even_cuts_query(table, column, self.num_ranges)).collect()
+        return self.rows_of(table, range_clauses(column, sorted({int(r[0]) for r in found})[1:]))
+
+
+def split_read(relation: DataFrame, split: RangeSplit) -> DataFrame:
+    """A relation Spark already knows, scanned once, with one partition for each range."""
+    return relation.repartitionById(split.num_ranges, split.range_column())
 
 
 RANGE_SCHEMA = StructType(
@@ -127,16 +127,11 @@ RANGE_SCHEMA = StructType(
 )
 
 
-def split_for(relation: DataFrame, column: str, num_ranges: int | None = None) -> RangeSplit | None:
-    """A split spanning the column's actual min and max (one aggregate row).
-
-    Without ``num_ranges``, a range holds about ``RANGE_ROWS`` rows.
-    """
-    row = relation.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["lo"] is None:
+def split_for(relation: DataFrame, column: str, num_ranges: int) -> RangeSplit | None:
+    """A split spanning the column's actual min and max (one aggregate row)."""
+    row = relation.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if row["lo"] is None:
         return None
-    if num_ranges is None:
-        num_ranges = min(MAX_RANGES, max(MIN_RANGES, -(-row["n"] // RANGE_ROWS)))
     return RangeSplit(column, int(row["lo"]), int(row["hi"]), num_ranges)
 
 

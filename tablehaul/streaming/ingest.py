@@ -151,6 +151,8 @@ def snapshot_with_identity(events: DataFrame, txn_states: DataFrame, key: str =
 
 def read_snapshot(spark: SparkSession, snapshot_path: str, schema: StructType, columns: list[str]) -> DataFrame:
     """The maintained snapshot, typed by its schema (partition values stay strings)."""
+    if not storage.glob(spark, f"{snapshot_path}/*"):
+        return spark.createDataFrame([], schema).select(*columns)
     rows = spark.read.schema(schema).parquet(snapshot_path).where(F.col(IDENTITY[0]).isNotNull())
     return rows.select(*columns)
 
