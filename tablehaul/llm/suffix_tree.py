@@ -95,9 +95,9 @@ class Bitmap:
         place = F.col(column).bitwiseAND(F.lit(size - 1))
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
         words = codes.select(F.shiftright(place, 6).alias("word"), mask.alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("mask"))
-        found = words.toPandas()
+        found = words.toArrow()  # toPandas would make an object of every number first
         bits = np.zeros(size // 64, np.int64)
-        bits[found["word"].to_numpy(np.int64)] = found["mask"].to_numpy(np.int64)
+        bits[found["word"].to_numpy()] = found["mask"].to_numpy()
         return Bitmap(bits.view(np.uint64))
 
     def may_hold(self, codes: np.ndarray) -> np.ndarray:
@@ -209,7 +209,7 @@ def fit_language_model(texts: DataFrame, depth: int = DEPTH) -> LanguageModel:
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of (doc_id, held_out, text): token counts, the single-word base score and the tree's score, log10."""
     share = F.col("n") >= max(1.0, COMMON_SHARE * model.tokens)
-    common = model.parts.where(share).toPandas().sort_values("run")
+    common = model.parts.where(share).toArrow().sort_by("run")
     rest = model.parts.where(~share)
     table = [common[c].to_numpy() for c in ("run", "known", "word_log", "part")]
     known = docs.sparkSession.sparkContext.broadcast((table, Bitmap.of(rest, "run", rest.count())))
