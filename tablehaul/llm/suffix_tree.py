@@ -208,9 +208,9 @@ def fit_language_model(texts: DataFrame, depth: int = DEPTH) -> LanguageModel:
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of (doc_id, held_out, text): token counts, the single-word base score and the tree's score, log10."""
-    share = F.col("n") >= max(1.0, COMMON_SHARE * model.tokens)
-    common = model.parts.where(share).toArrow().sort_by("run")
-    rest = model.parts.where(~share)
+    often = F.col("n") >= max(1.0, COMMON_SHARE * model.tokens)
+    common = model.parts.where(often).toArrow().sort_by("run")
+    rest = model.parts.where(~often)
     table = [common[c].to_numpy() for c in ("run", "known", "word_log", "part")]
     known = docs.sparkSession.sparkContext.broadcast((table, Bitmap.of(rest, "run", rest.count())))
     model_longest = model.longest
@@ -243,10 +243,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def other_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
             keys = batch.column(0).to_numpy(zero_copy_only=False)
-            once = np.zeros(len(keys), bool)
-            once[np.unique(keys, return_index=True)[1]] = True  # equal rows share a key, so one of them speaks for all
             for text, run, _, found in runs(*word_stream(batch.column(1))):
-                wanted = ~found & once[text]
+                wanted = ~found
                 wanted[wanted] = known.value[1].may_hold(run[wanted])
                 key, run = keys[text[wanted]], run[wanted]
                 _, first, times = np.unique(joined_code(key.view(np.uint64), run), return_index=True, return_counts=True)
@@ -258,16 +256,18 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     joined = (
         keyed.select("doc_key", "text").mapInArrow(other_runs, "doc_key long, run long, times long")
         .join(rest, "run")
-        .dropDuplicates(["run", "doc_key"])
         .groupBy("doc_key")
-        .agg(*(F.sum(F.col("times") * F.col(c)).alias(f"more_{c}") for c in ("known", "word_log", "part")))
+        .agg(*(F.sum(F.col("times") * F.col(c)).alias(c) for c in ("known", "word_log", "part")))
     )
+    # Equal rows share a key and were summed together, so each gets its share.
+    rows = keyed.groupBy("doc_key").agg(F.count(F.lit(1)).alias("rows"))
+    share = joined.join(rows, "doc_key").select("doc_key", *((F.col(c) / F.col("rows")).alias(f"more_{c}") for c in ("known", "word_log", "part")))
     base = F.col("word_logs") + F.coalesce("more_word_log", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))
-    return looked_up.join(joined, "doc_key", "left").select(
+    return looked_up.join(share, "doc_key", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        (F.col("known") + F.coalesce(F.round("more_known"), F.lit(0.0))).cast("long").alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
         (base + F.col("parts") + F.coalesce("more_part", F.lit(0.0))).alias("score"),
