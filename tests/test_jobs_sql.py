@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from tablehaul.jobs import control, events, keys, migrations, runs
+from tablehaul.jobs import control, events, keys, migrations, runs, upkeep
 from tablehaul.streaming import jobs as streams
 
 CASES = [
@@ -72,6 +72,10 @@ CASES = [
     (migrations.load_wide_decimal, migrations.LOAD_WIDE_DECIMAL_SQL),
     (migrations.merge_ledger_changes, migrations.MERGE_LEDGER_CHANGES_SQL),
     (migrations.merge_snapshot_into_target, migrations.MERGE_SNAPSHOT_INTO_TARGET_SQL),
+    (upkeep.plan_cutover_groups, upkeep.PLAN_CUTOVER_GROUPS_SQL),
+    (upkeep.find_join_columns, upkeep.FIND_JOIN_COLUMNS_SQL),
+    (upkeep.refresh_view_from_changes, upkeep.REFRESH_VIEW_FROM_CHANGES_SQL),
+    (upkeep.erase_accounts_everywhere, upkeep.ERASE_ACCOUNTS_EVERYWHERE_SQL),
     (streams.stream_row_events_snapshot, events.SNAPSHOT_TRANSACTIONAL_SQL),
     (streams.stream_ledger_changes_merge, migrations.MIGRATE_JDBC_TABLE_SQL),
 ]
