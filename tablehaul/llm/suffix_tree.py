@@ -14,6 +14,7 @@ next word it has counted, so a text's score is a sum over its runs of words,
 found by joining them to the table of parts. Runs that hold a fixed share of all
 tokens, which would be hot keys there, are looked up. Before a join, a bitmap of
 bounded size drops most runs that cannot find a partner, and never another one.
+Tables that are read again are written to the shared working folder.
 
 Nulls and odd input: a null or blank text is one end token; a null doc_id is
 trained on; with no training text every word is unknown. Exact repeats of a row
@@ -35,7 +36,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tablehaul.llm.frames import cut_lineage, remainder, row_key, small_batches
+from tablehaul.llm.frames import remainder, row_key, small_batches
+from tablehaul.sinks.storage import run_folder
+from tablehaul.sinks.target import staging_copy
 
 DEPTH = 4
 MIN_CONTEXT = 10
@@ -110,6 +113,11 @@ def _longs(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=list(columns))
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """(run, n) of every word, and of START and END, over the column ``text``."""
 
@@ -121,8 +129,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
-def run_counts(texts: DataFrame, length: int, contexts) -> DataFrame:
-    """(context, suffix, n) of the runs of ``length`` words whose context, all but the last word, may be a candidate."""
+def run_counts(texts: DataFrame, length: int, contexts, suffixes) -> DataFrame:
+    """(context, suffix, n) of the runs of ``length`` words that may count.
+
+    The context, all but the last word, may be a candidate, and the suffix, all but the first, occur often enough.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 0):
@@ -131,6 +142,7 @@ def run_counts(texts: DataFrame, length: int, contexts) -> DataFrame:
                 shorter = longer_runs(shorter)
             last = np.flatnonzero(position >= length - 1)
             last = last[contexts.value.may_hold(shorter[last - 1])]
+            last = last[suffixes.value.may_hold(shorter[last])]
             context, suffix = shorter[last - 1], shorter[last]
             _, first, n = np.unique(joined_code(context, suffix), return_index=True, return_counts=True)
             yield _longs(context=context[first], suffix=suffix[first], n=n)
@@ -139,13 +151,12 @@ def run_counts(texts: DataFrame, length: int, contexts) -> DataFrame:
     return counted.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
 
 
-def grow(shorter: DataFrame, counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+def grow(shorter: DataFrame, entries: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Runs one word longer as (run, n, ends, p, part), and the kept contexts as (run, n, part).
 
     ``p`` is the probability of a run's last word after the others, ``part`` what is added to a text's log10 score.
+    ``entries`` are the counted runs with their suffix's ``p`` as ``parent``. Both results are written to ``folder``.
     """
-    parents = shorter.select(F.col("run").alias("suffix"), F.col("p").alias("parent"), "ends")
-    entries = cut_lineage(counted.where(F.col("n") >= MIN_ENTRY).join(parents, "suffix"))
     seen = entries.groupBy("context").agg(
         F.sum("n").alias("seen"),
         F.count(F.lit(1)).alias("kinds"),
@@ -157,10 +168,11 @@ def grow(shorter: DataFrame, counted: DataFrame) -> tuple[DataFrame, DataFrame]:
     rest_gain = F.when(rest > 0, rest * F.log(rest / F.col("total") / F.greatest(1 - F.col("known"), F.lit(1e-12)))).otherwise(0.0)
     gain = F.col("gain") - F.col("seen") * F.log("total") + rest_gain
     mass = F.col("total") + F.col("kinds") + 1
-    kept = cut_lineage(
+    kept = _written(
         candidates.join(seen, "context")
         .where(gain > 0.5 * (F.col("kinds") + 1) * F.log("total"))
-        .select("context", "total", mass.alias("mass"), ((rest + F.col("kinds") + 1) / mass).alias("passed_on"))
+        .select("context", "total", mass.alias("mass"), ((rest + F.col("kinds") + 1) / mass).alias("passed_on")),
+        f"{folder}/contexts",
     )
     own = F.col("n") / F.col("mass") + F.col("passed_on") * F.col("parent")
     longer = entries.join(kept, "context", "left").select(
@@ -170,7 +182,7 @@ def grow(shorter: DataFrame, counted: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.coalesce(own, "parent").alias("p"),
         F.coalesce(F.log10(own / F.col("parent") / F.col("passed_on")), F.lit(0.0)).alias("part"),
     )
-    return cut_lineage(longer), kept.select(F.col("context").alias("run"), F.col("total").alias("n"), F.log10("passed_on").alias("part"))
+    return _written(longer, f"{folder}/runs"), kept.select(F.col("context").alias("run"), F.col("total").alias("n"), F.log10("passed_on").alias("part"))
 
 
 @dataclass
@@ -184,7 +196,8 @@ class LanguageModel:
 def fit_language_model(texts: DataFrame, depth: int = DEPTH) -> LanguageModel:
     """Count all training texts and grow the tree one context length at a time."""
     start, end = (int(np.uint64(x).view(np.int64)) for x in (START, END))
-    words = cut_lineage(word_counts(texts))
+    folder = run_folder(texts.sparkSession, "language_model")
+    words = _written(word_counts(texts), f"{folder}/words")
     is_word = F.col("run") != start
     total = words.where(is_word).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     tokens, distinct = int(total["n"] or 0), int(total["v"])
@@ -197,13 +210,18 @@ def fit_language_model(texts: DataFrame, depth: int = DEPTH) -> LanguageModel:
         n = candidates.count()
         if not n:
             break
-        bitmap = texts.sparkSession.sparkContext.broadcast(Bitmap.of(candidates, "run", n))
+        often = runs.where(F.col("n") >= MIN_ENTRY)
+        share = texts.sparkSession.sparkContext.broadcast
+        contexts, suffixes = share(Bitmap.of(candidates, "run", n)), share(Bitmap.of(often, "run", often.count()))
         longest = length
-        runs, kept = grow(runs, run_counts(texts, length, bitmap))
+        parents = often.select(F.col("run").alias("suffix"), F.col("p").alias("parent"), "ends")
+        counted = run_counts(texts, length, contexts, suffixes).where(F.col("n") >= MIN_ENTRY)
+        with staging_copy(counted.join(parents, "suffix"), folder) as (entries, _):
+            runs, kept = grow(runs, entries, f"{folder}/{length}")
         for more in (kept, runs.where("part != 0")):
             parts = parts.unionByName(more.select("run", "n", F.lit(0).alias("known"), nothing, "part"))
     merged = parts.groupBy("run").agg(*(f(c).alias(c) for f, c in ((F.max, "n"), (F.max, "known"), (F.max, "word_log"), (F.sum, "part"))))
-    return LanguageModel(cut_lineage(merged), tokens, distinct, longest)
+    return LanguageModel(_written(merged, f"{folder}/parts"), tokens, distinct, longest)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
