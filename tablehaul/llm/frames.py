@@ -52,9 +52,11 @@ def bounded_sample(rows: DataFrame, key: str | list[str], at_most: int) -> DataF
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: int, at_most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``at_most`` bytes of text (column number ``text``), and at least one row each."""
+    """The same rows in batches of about ``at_most`` bytes of text, or of lists of longs, in column number ``text``, and at least one row each."""
     for batch in batches:
-        sizes = pc.fill_null(pc.cast(pc.binary_length(batch.column(text)), pa.int64()), 0).to_numpy(zero_copy_only=False)
+        column = batch.column(text)
+        lengths = pc.multiply(pc.list_value_length(column), 8) if pa.types.is_list(column.type) else pc.binary_length(column)
+        sizes = pc.fill_null(pc.cast(lengths, pa.int64()), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes) // at_most
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
         for start, end in zip(edges, edges[1:], strict=False):

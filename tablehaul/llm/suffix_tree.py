@@ -11,10 +11,10 @@ The tree grows with the corpus: the thresholds are fixed counts, and all counts
 stay in Spark. Runs of words are known by 64-bit codes. A kept context changes the log
 probability of what follows it by its own part, and by one more part for each
 next word it has counted, so a text's score is a sum over its runs of words,
-found by joining them to the table of parts. Runs that hold a fixed share of all
-tokens, which would be hot keys there, are looked up. Before a join, a bitmap of
+found by bringing them together with the table of parts, in buckets of bounded size. Runs that hold a fixed share of all
+tokens, which would be hot keys there, are looked up. Before that, a bitmap of
 bounded size drops most runs that cannot find a partner, and never another one.
-Tables that are read again are written to the shared working folder.
+Texts are turned into codes once. Tables that are read again are written to the shared working folder.
 
 Nulls and odd input: a null or blank text is one end token; a null doc_id is
 trained on; with no training text every word is unknown. Exact repeats of a row
@@ -45,6 +45,7 @@ MIN_CONTEXT = 10
 MIN_ENTRY = 2
 COMMON_SHARE = 1e-6
 MOST_BITS = 1 << 28
+BUCKET_TOKENS = 500_000
 START, END = (xxhash.xxh3_64_intdigest(b"\n" + name) for name in (b"start", b"end"))  # no word holds a line break
 
 
@@ -114,22 +115,45 @@ def _longs(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    df.write.option("parquet.dictionary.page.size", 8 << 20).parquet(path)  # room for the codes of all usual words
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(run, n) of every word, and of START and END, over the column ``text``."""
+def coded_texts(docs: DataFrame) -> DataFrame:
+    """Written once: the columns of ``docs`` with ``text``, the last one, replaced by its ``codes``."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, batch_text):
+            codes, _, sizes = word_stream(batch.column(batch_text))
+            ends = pa.array(np.concatenate([[0], np.cumsum(sizes + 1)]).astype(np.int32))
+            lists = pa.ListArray.from_arrays(ends, pa.array(codes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*names, "codes"])
+
+    *names, _ = docs.columns
+    batch_text = len(names)
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema.fields[:-1]), "codes array<long>"])
+    return _written(docs.mapInArrow(code, schema), f"{run_folder(docs.sparkSession, 'coded_texts')}/codes")
+
+
+def coded_stream(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``word_stream`` gave for the texts whose codes are listed."""
+    lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    codes = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    return codes, np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths), lengths - 1
+
+
+def word_counts(coded: DataFrame) -> DataFrame:
+    """(run, n) of every word, and of START and END, over the column ``codes``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 0):
-            run, n = np.unique(word_stream(batch.column(0))[0], return_counts=True)
+            run, n = np.unique(coded_stream(batch.column(0))[0], return_counts=True)
             yield _longs(run=run, n=n)
 
-    return texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return coded.select("codes").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
-def run_counts(texts: DataFrame, length: int, contexts, suffixes) -> DataFrame:
+def run_counts(coded: DataFrame, length: int, contexts, suffixes) -> DataFrame:
     """(context, suffix, n) of the runs of ``length`` words that may count.
 
     The context, all but the last word, may be a candidate, and the suffix, all but the first, occur often enough.
@@ -137,7 +161,7 @@ def run_counts(texts: DataFrame, length: int, contexts, suffixes) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 0):
-            shorter, position, _ = word_stream(batch.column(0))
+            shorter, position, _ = coded_stream(batch.column(0))
             for _ in range(length - 2):
                 shorter = longer_runs(shorter)
             last = np.flatnonzero(position >= length - 1)
@@ -147,7 +171,7 @@ def run_counts(texts: DataFrame, length: int, contexts, suffixes) -> DataFrame:
             _, first, n = np.unique(joined_code(context, suffix), return_index=True, return_counts=True)
             yield _longs(context=context[first], suffix=suffix[first], n=n)
 
-    counted = texts.select("text").mapInArrow(count, "context long, suffix long, n long")
+    counted = coded.select("codes").mapInArrow(count, "context long, suffix long, n long")
     return counted.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
 
 
@@ -194,10 +218,15 @@ class LanguageModel:
 
 
 def fit_language_model(texts: DataFrame, depth: int = DEPTH) -> LanguageModel:
+    """Learn from the column ``text`` of all rows."""
+    return _fit(coded_texts(texts.select("text")), depth)
+
+
+def _fit(coded: DataFrame, depth: int = DEPTH) -> LanguageModel:
     """Count all training texts and grow the tree one context length at a time."""
     start, end = (int(np.uint64(x).view(np.int64)) for x in (START, END))
-    folder = run_folder(texts.sparkSession, "language_model")
-    words = _written(word_counts(texts), f"{folder}/words")
+    folder = run_folder(coded.sparkSession, "language_model")
+    words = _written(word_counts(coded), f"{folder}/words")
     is_word = F.col("run") != start
     total = words.where(is_word).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     tokens, distinct = int(total["n"] or 0), int(total["v"])
@@ -211,11 +240,11 @@ def fit_language_model(texts: DataFrame, depth: int = DEPTH) -> LanguageModel:
         if not n:
             break
         often = runs.where(F.col("n") >= MIN_ENTRY)
-        share = texts.sparkSession.sparkContext.broadcast
+        share = coded.sparkSession.sparkContext.broadcast
         contexts, suffixes = share(Bitmap.of(candidates, "run", n)), share(Bitmap.of(often, "run", often.count()))
         longest = length
         parents = often.select(F.col("run").alias("suffix"), F.col("p").alias("parent"), "ends")
-        counted = run_counts(texts, length, contexts, suffixes).where(F.col("n") >= MIN_ENTRY)
+        counted = run_counts(coded, length, contexts, suffixes).where(F.col("n") >= MIN_ENTRY)
         with staging_copy(counted.join(parents, "suffix"), folder) as (entries, _):
             runs, kept = grow(runs, entries, f"{folder}/{length}")
         for more in (kept, runs.where("part != 0")):
@@ -224,15 +253,32 @@ def fit_language_model(texts: DataFrame, depth: int = DEPTH) -> LanguageModel:
     return LanguageModel(_written(merged, f"{folder}/parts"), tokens, distinct, longest)
 
 
+def bucketed_sums(runs: pa.Table, parts: pa.Table) -> pa.Table:
+    """Per document key what its runs of one bucket add up to, from lists of runs and the bucket's table of parts."""
+    key, run = (pc.list_flatten(runs[c]).to_numpy() for c in ("doc_key", "run"))
+    order = np.argsort(parts["run"].to_numpy())
+    known = parts["run"].to_numpy()[order]
+    at = np.minimum(np.searchsorted(known, run), max(0, len(known) - 1))
+    found = known[at] == run if len(known) else np.zeros(len(run), bool)
+    keys, place = np.unique(key[found], return_inverse=True)
+    sums = [np.bincount(place, parts[c].to_numpy()[order][at[found]], len(keys)) for c in ("known", "word_log", "part")]
+    return pa.table([pa.array(c) for c in (keys, *sums)], names=["doc_key", "known", "word_log", "part"])
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of (doc_id, held_out, text): token counts, the single-word base score and the tree's score, log10."""
+    return _score(coded_texts(docs.select("doc_id", "held_out", row_key("doc_id", "text").alias("doc_key"), "text")), model)
+
+
+def _score(coded: DataFrame, model: LanguageModel) -> DataFrame:
     often = F.col("n") >= max(1.0, COMMON_SHARE * model.tokens)
     common = model.parts.where(often).toArrow().sort_by("run")
     rest = model.parts.where(~often)
     table = [common[c].to_numpy() for c in ("run", "known", "word_log", "part")]
-    known = docs.sparkSession.sparkContext.broadcast((table, Bitmap.of(rest, "run", rest.count())))
+    known = coded.sparkSession.sparkContext.broadcast((table, Bitmap.of(rest, "run", rest.count())))
     model_longest = model.longest
-    keyed = docs.select("doc_id", "held_out", row_key("doc_id", "text").alias("doc_key"), "text")
+    tokens = coded.agg(F.sum(F.size("codes"))).first()[0] or 0
+    buckets = 1 << (tokens // BUCKET_TOKENS).bit_length()
 
     def runs(codes: np.ndarray, position: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Text number and code of the runs of each length, their places in the table of common ones, and whether they are there."""
@@ -243,12 +289,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             some = position >= length - 1
             run = codes[some].view(np.int64)
             at = np.minimum(np.searchsorted(where, run), max(0, len(where) - 1))
-            yield text_of[some], run.view(np.uint64), at, where[at] == run if len(where) else np.zeros(len(run), bool)
+            yield text_of[some], run, at, where[at] == run if len(where) else np.zeros(len(run), bool)
 
     def by_lookup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 3):
             sums = np.zeros((3, len(batch)))
-            stream = word_stream(batch.column(3))
+            stream = coded_stream(batch.column(3))
             for text, _, at, found in runs(*stream):
                 for k, values in enumerate(known.value[0][1:]):
                     sums[k] += np.bincount(text[found], values[at[found]], minlength=len(batch))
@@ -259,26 +305,33 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     def other_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per bucket, with the lists of its runs and of the documents that hold them."""
         for batch in small_batches(batches, 1):
             keys = batch.column(0).to_numpy(zero_copy_only=False)
-            for text, run, _, found in runs(*word_stream(batch.column(1))):
+            for text, run, _, found in runs(*coded_stream(batch.column(1))):
                 wanted = ~found
-                wanted[wanted] = known.value[1].may_hold(run[wanted])
+                wanted[wanted] = known.value[1].may_hold(run[wanted].view(np.uint64))
                 key, run = keys[text[wanted]], run[wanted]
-                _, first, times = np.unique(joined_code(key.view(np.uint64), run), return_index=True, return_counts=True)
-                yield _longs(doc_key=key[first], run=run[first], times=times)
-
-    looked_up = keyed.mapInArrow(
+                bucket = run & (buckets - 1)
+                order = np.argsort(bucket, kind="stable")
+                filled, starts = np.unique(bucket[order], return_index=True)
+                ends = pa.array(np.append(starts, len(order)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(c)) for c in (key[order], run[order])]
+                yield pa.RecordBatch.from_arrays([pa.array(filled), *lists], names=["bucket", "doc_key", "run"])
+
+    looked_up = coded.select("doc_id", "held_out", "doc_key", "codes").mapInArrow(
         by_lookup, "doc_id long, held_out boolean, doc_key long, n_tokens long, known long, word_logs double, parts double"
     )
+    listed = coded.select("doc_key", "codes").mapInArrow(other_runs, "bucket long, doc_key array<long>, run array<long>")
+    tables = rest.select(F.col("run").bitwiseAND(F.lit(buckets - 1)).alias("bucket"), "run", "known", "word_log", "part")
     joined = (
-        keyed.select("doc_key", "text").mapInArrow(other_runs, "doc_key long, run long, times long")
-        .join(rest, "run")
+        listed.groupBy("bucket").cogroup(tables.groupBy("bucket"))
+        .applyInArrow(bucketed_sums, "doc_key long, known double, word_log double, part double")
         .groupBy("doc_key")
-        .agg(*(F.sum(F.col("times") * F.col(c)).alias(c) for c in ("known", "word_log", "part")))
+        .agg(*(F.sum(c).alias(c) for c in ("known", "word_log", "part")))
     )
     # Equal rows share a key and were summed together, so each gets its share.
-    rows = keyed.groupBy("doc_key").agg(F.count(F.lit(1)).alias("rows"))
+    rows = coded.groupBy("doc_key").agg(F.count(F.lit(1)).alias("rows"))
     share = joined.join(rows, "doc_key").select("doc_key", *((F.col(c) / F.col("rows")).alias(f"more_{c}") for c in ("known", "word_log", "part")))
     base = F.col("word_logs") + F.coalesce("more_word_log", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))
     return looked_up.join(share, "doc_key", "left").select(
@@ -294,5 +347,6 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def score_held_out(docs: DataFrame, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
     """Train on all folds but one and score every document."""
-    marked = docs.select(F.col("doc_id").cast("long"), (remainder("doc_id", folds) == held_out_fold).alias("held_out"), "text")
-    return score_texts(marked, fit_language_model(marked.where("not held_out")))
+    fold = (remainder("doc_id", folds) == held_out_fold).alias("held_out")
+    coded = coded_texts(docs.select(F.col("doc_id").cast("long"), fold, row_key(F.col("doc_id").cast("long"), "text").alias("doc_key"), "text"))
+    return _score(coded, _fit(coded.where("not held_out")))
