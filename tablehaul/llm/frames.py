@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.sinks.storage import work_root
-
 #: A word is a run of characters other than ASCII white space; ``bytes.split()`` finds the same runs.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -29,15 +27,6 @@ def row_key(doc_id: str | Column, text: str | Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, so that a lost executor costs no recomputation."""
-    spark = df.sparkSession
-    root = work_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint()
-
-
 def remainder(doc_id: str, modulus: int) -> Column:
     """crc32 of the id's decimal text, modulo ``modulus``; -1 for a null id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % modulus, F.lit(-1))

@@ -27,7 +27,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.llm.frames import cut_lineage, row_key
+from tablehaul.llm.frames import row_key
+from tablehaul.sinks.storage import cut_lineage
 
 #: (label, phrase)
 PHRASES = (("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved"))

@@ -27,7 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.llm.frames import WORD, cut_lineage, free_name, row_key
+from tablehaul.llm.frames import WORD, free_name, row_key
+from tablehaul.sinks.storage import cut_lineage
 
 MAX_REPEATS = 3
 GROUP_ROWS = 2_000

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablehaul.llm import components, mixing, nearest, packing, simhash, span_dedup
+from tablehaul.llm import mixing, nearest, packing, simhash, span_dedup
+from tablehaul.operators import components
 
 DOCS = "doc_id long, text string, source string"
 
