@@ -33,6 +33,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     fs, p = _fs_and_path(spark, pattern)
     found = fs.globStatus(p)

@@ -13,7 +13,9 @@ from tablehaul.functions.keys import DAY
 from tablehaul.jobs.common import ACID_EVENTS, LEDGER, TXN_STATES, USAGE_DAILY, job_database, job_folder, table
 from tablehaul.jobs.keys import DAY_DATE_EXPR_SQL
 from tablehaul.operators.partition_keys import convert_partition_key
+from tablehaul.sinks import storage
 from tablehaul.sinks.target import read_target
+from tablehaul.sources.files import table_path
 from tablehaul.streaming import ingest
 
 STREAM_USAGE_INTO_PARTITIONS_SQL = (
@@ -27,15 +29,16 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A file stream over one table of the folder, typed by the table's own schema."""
-    schema = table(spark, tables_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(tables_dir)
-    )
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A file stream over one table of the folder, a file or a folder of files, typed by the table's own schema.
+
+    A batch takes all files that are new, since a merge rewrites its target once for each batch.
+    """
+    stream = spark.readStream.schema(table(spark, tables_dir, name).schema)
+    path = table_path(tables_dir, name)
+    if storage.is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)  # a stream reads folders only
 
 
 def _drain(writer) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablehaul.operators.snapshot import snapshot
 from tablehaul.sinks.target import read_target
-from tablehaul.streaming import ingest
+from tablehaul.streaming import ingest, jobs
 
 EVENTS = (
     "operation int, original_transaction long, bucket int, row_id long, current_transaction long, "
@@ -66,6 +66,19 @@ def test_merge_and_landing_take_the_first_batches_of_a_new_checkpoint(spark, scr
     assert spark.read.parquet(f"{scratch}/loaded").count() == 3 and spark.read.parquet(f"{scratch}/bad").count() == 1
 
 
+def _in_folders(spark, tables, scratch, *names):
+    """The named tables as folders of three files each."""
+    for name in names:
+        spark.read.parquet(f"{tables}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_ledger_stream_takes_a_table_of_several_files(spark, small, scratch):
+    merged = jobs.stream_ledger_changes_merge(spark, _in_folders(spark, small, scratch, "ledger_entries"))
+    source = spark.read.parquet(f"{small}/ledger_entries.parquet")
+    assert sorted(map(str, merged.collect())) == sorted(map(str, source.select(merged.columns).collect()))
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
 def test_date_cutoff_is_midnight_in_every_session_zone(spark, zone):
     from tablehaul.operators.cutoff import filter_cutoff
