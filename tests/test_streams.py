@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tablehaul.jobs.events import snapshot_transactional
+from tablehaul.operators.partition_keys import split_quarantine
 from tablehaul.operators.snapshot import snapshot
 from tablehaul.sinks.target import read_target
 from tablehaul.streaming import ingest, jobs
@@ -79,6 +81,16 @@ def test_ledger_stream_takes_a_table_of_several_files(spark, small, scratch):
     assert sorted(map(str, merged.collect())) == sorted(map(str, source.select(merged.columns).collect()))
 
 
+def test_readings_and_events_streams_take_tables_of_several_files(spark, small, scratch):
+    tables = _in_folders(spark, small, scratch, "usage_daily", "acid_events", "txn_states")
+    readings, _ = split_quarantine(spark.read.parquet(f"{small}/usage_daily.parquet"), "dt", "DAY")
+    for found, wanted in (
+        (jobs.stream_usage_into_partitions(spark, tables), readings),
+        (jobs.stream_row_events_snapshot(spark, tables), snapshot_transactional(spark, small)),
+    ):
+        assert sorted(map(str, found.collect())) == sorted(map(str, wanted.select(found.columns).collect())) != []
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
 def test_date_cutoff_is_midnight_in_every_session_zone(spark, zone):
     from tablehaul.operators.cutoff import filter_cutoff
