@@ -20,13 +20,16 @@ import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from string import punctuation
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablehaul.llm.frames import small_batches
 from tablehaul.sinks.storage import cut_lineage
 
 CAPACITY = 2048
@@ -37,52 +40,69 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian bytes, remembering those of words.
+    """Token ids of texts, remembering those of words.
 
     The tokenizer lower-cases and splits at white space before anything else,
-    so a text's ids are its words' ids in a row. A full stop or comma behind a
-    letter or digit is a token of its own, so ``word.`` is put together from
-    ``word`` and ``.`` and only few different words need the tokenizer. Letters
-    that change their number when composed or lower-cased are left to it, and so is
-    the case of a text that has any. The memory is emptied when it is full.
+    so a text's ids are its words' ids in a row, and a batch of texts needs each
+    of its different words once. Punctuation behind a letter or digit is a token
+    run of its own, so ``word.`` is put together from ``word`` and ``.`` and fewer
+    different words need the tokenizer. Letters that change their number when
+    composed or lower-cased are left to it, and so is the case of a word that has
+    any. When the memory is full, it keeps the words of the batch at hand.
     """
 
     #: Letters of which each stays one letter whatever the tokenizer does to them.
     LETTER = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
-    PLAIN, ENDING = re.compile(f"[{LETTER}]+"), re.compile(f"[{LETTER}0-9][.,]")
+    PLAIN, ENDING = re.compile(f"[{LETTER}]+"), re.compile(f"[{LETTER}0-9]")
 
     def __init__(self, tokenizer_json: str, most: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         self.tokenizer, self.most, self.known = Tokenizer.from_str(tokenizer_json), most, {"": b""}
+        self.bare = Tokenizer.from_str(tokenizer_json)  # for words that are in lower case and composed already
+        self.bare.normalizer = normalizers.Sequence([])
 
     def encode(self, text: str) -> bytes:
-        if text.isascii() and "<|" not in text:  # where it is, upper case may tell a special token from plain text
-            text = text.lower()
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
+        """The ids of one text as little-endian bytes."""
+        return self.encode_all(pa.array([text]))[0].tobytes()
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has; a null text has none."""
+        whole = texts.take(pa.array(np.arange(len(texts))))  # the kernels below misread slices of an array
+        split = pc.ascii_split_whitespace(pc.fill_null(whole.cast(pa.large_string()), ""))
+        words = split.flatten().dictionary_encode()
+        # Where "<|" is, upper case may tell a special token from plain text.
+        different = [w.lower() if w.isascii() and "<|" not in w else w for w in words.dictionary.to_numpy(zero_copy_only=False)]
+        new = set(different).difference(self.known)
         if len(self.known) + 2 * len(new) > self.most:
-            self.known = {"": b""}
-            new = set(words).difference(self.known)
+            self.known = {"": b""} | {w: self.known[w] for w in different if w in self.known}
         if new:
             self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        found = list(map(self.known.__getitem__, different))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        at = words.indices.to_numpy(zero_copy_only=False)
+        counts = sizes[at]
+        shift = (np.cumsum(sizes) - sizes)[at] - (np.cumsum(counts) - counts)
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shift, counts) + np.arange(counts.sum())]
+        ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
+        return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[ends], prepend=0)
 
     def _learn(self, new: set[str]) -> None:
-        ended = [w for w in new if self.ENDING.fullmatch(w[-2:])]
-        whole = new.difference(ended).union([w[:-1] for w in ended], (".", ",")).difference(self.known)
+        ended = [(w, s) for w in new if (s := w.rstrip(punctuation)) != w and self.ENDING.fullmatch(s[-1:]) and "<|" not in w]
+        whole = new.difference(w for w, _ in ended)
+        whole = whole.union((s for _, s in ended), (w[len(s) :] for w, s in ended)).difference(self.known)
         plain = list(filter(self.PLAIN.fullmatch, whole))
         if plain:  # each is one word to the tokenizer, which takes them faster as one text
-            together = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
+            together = self.bare.encode(" ".join(map(str.lower, plain)), add_special_tokens=False)
             ids, sizes = np.array(together.ids, "<u4").tobytes(), np.bincount(together.word_ids, minlength=len(plain))
             ends = (4 * np.cumsum(sizes)).tolist()
             self.known.update(zip(plain, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=True))
         others = list(whole.difference(plain))
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.known[word] = struct.pack(f"<{len(found)}I", *found.ids)
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+        for word, stem in ended:
+            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -97,10 +117,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = zlib.crc32(vocabulary.value.encode())
         encoder = _encoders.setdefault(number, _encoders.get(number) or WordEncoder(vocabulary.value))
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             rows = []
-            for doc_id, text in zip(*(batch.column(k).to_pylist() for k in range(2)), strict=True):
-                ids = encoder.encode(text or "") + end
+            every, sizes = encoder.encode_all(batch.column(1))
+            ends = np.cumsum(sizes)
+            for doc_id, first, last in zip(batch.column(0).to_pylist(), (ends - sizes).tolist(), ends.tolist(), strict=True):
+                ids = every[first:last].tobytes() + end
                 n = len(ids) // 4
                 for piece, start in enumerate(range(0, n, capacity)):
                     part = ids[4 * start : 4 * (start + capacity)]

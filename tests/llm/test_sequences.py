@@ -11,6 +11,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tablehaul.llm import byte_pairs, nearest, packing, periodic_runs, suffix_tree, turn_repair
@@ -102,6 +103,21 @@ def test_packed_ids_equal_the_tokenizers():
         assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+def test_a_batch_of_texts_has_the_tokenizers_ids_and_learns_each_word_once():
+    tokenizer = _tokenizer(WORDS)
+    with open(WORDS, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    texts = [None, *_texts(4000), "wort***", "wort.*** <|endoftext|>*", "<|EndOfText|>"]
+    ids, sizes = encoder.encode_all(pa.array(texts))
+    wanted = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sizes.tolist() == list(map(len, wanted)) and ids.tolist() == [i for found in wanted for i in found]
+
+    learned, learn = [], encoder._learn
+    encoder._learn = lambda new: (learned.append(new), learn(new))
+    encoder.encode_all(pa.array(["Harbour*** harbour", "harbour HARBOUR***"]))
+    assert learned == [{"harbour", "harbour***"}]
+
+
 def _slow_repair(turns: list[tuple[str, str]]) -> tuple[int, str, list[str]]:
     """Cost, edits and lines of the cheapest repair, by trying ways in order of cost and then of their edits."""
     follows = {"": "su", "s": "u", "u": "a", "a": "u"}
