@@ -25,19 +25,21 @@ ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tablehaul.llm.frames import remainder, row_key, small_batches
-from tablehaul.sinks.storage import run_folder
+from tablehaul.sinks.storage import remove_own, run_folder
 from tablehaul.sinks.target import staging_copy
 
 DEPTH = 4
@@ -46,6 +48,9 @@ MIN_ENTRY = 2
 COMMON_SHARE = 1e-6
 MOST_BITS = 1 << 28
 BUCKET_TOKENS = 500_000
+ROUND_BITS = 2  # texts are scored in 4 rounds, each with a quarter of all runs, so that a quarter of them lies on disk
+BATCH_BYTES = 4_000_000  # of codes at a time; a task's memory is some 20 times as much
+SUMS = ("rows", "known", "word_log", "part")  # what is added up for each document key
 START, END = (xxhash.xxh3_64_intdigest(b"\n" + name) for name in (b"start", b"end"))  # no word holds a line break
 
 
@@ -114,6 +119,18 @@ def _longs(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=list(columns))
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Results written inside remove their shuffle files at once; otherwise those of all counts would lie on disk together."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.option("parquet.dictionary.page.size", 8 << 20).parquet(path)  # room for the codes of all usual words
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -123,7 +140,7 @@ def coded_texts(docs: DataFrame) -> DataFrame:
     """Written once: the columns of ``docs`` with ``text``, the last one, replaced by its ``codes``."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, batch_text):
+        for batch in small_batches(batches, batch_text, BATCH_BYTES // 2):
             codes, _, sizes = word_stream(batch.column(batch_text))
             ends = pa.array(np.concatenate([[0], np.cumsum(sizes + 1)]).astype(np.int32))
             lists = pa.ListArray.from_arrays(ends, pa.array(codes.view(np.int64)))
@@ -146,21 +163,53 @@ def word_counts(coded: DataFrame) -> DataFrame:
     """(run, n) of every word, and of START and END, over the column ``codes``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 0):
+        for batch in small_batches(batches, 0, BATCH_BYTES):
             run, n = np.unique(coded_stream(batch.column(0))[0], return_counts=True)
             yield _longs(run=run, n=n)
 
     return coded.select("codes").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
-def run_counts(coded: DataFrame, length: int, contexts, suffixes) -> DataFrame:
-    """(context, suffix, n) of the runs of ``length`` words that may count.
+def together(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal codes together, and the places in it where another one starts."""
+    order = np.argsort(codes)
+    ordered = codes[order]
+    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(codes)])
+
+
+def bucket_bits(coded: DataFrame) -> int:
+    """How many leading bits of a code name its bucket, so that a bucket gets about ``BUCKET_TOKENS`` words."""
+    tokens = coded.agg(F.sum(F.size("codes"))).first()[0] or 0
+    return max(ROUND_BITS, (tokens // BUCKET_TOKENS).bit_length())
+
+
+def in_buckets(codes: np.ndarray, bits: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket of the ``codes``, with the bytes of its numbers in each column."""
+    bucket = (codes >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.int64)
+    order = np.argsort(bucket, kind="stable")
+    ordered = bucket[order]
+    edges = [0, *(np.flatnonzero(ordered[1:] != ordered[:-1]) + 1).tolist(), len(order)] if len(order) else [0]
+    packed = []
+    for numbers in columns.values():
+        data = numbers[order].tobytes()
+        ends = pa.array(np.array(edges) * numbers.itemsize, pa.int32())
+        packed.append(pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, ends.buffers()[1], pa.py_buffer(data)]))
+    return pa.RecordBatch.from_arrays([pa.array(ordered[edges[:-1]].astype(np.int64)), *packed], names=["bucket", *columns])
+
+
+def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all rows of a column from ``in_buckets``."""
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
+
+
+def run_counts(coded: DataFrame, length: int, contexts, suffixes, bits: int) -> DataFrame:
+    """(context, suffix, n) of the runs of ``length`` words that occur ``MIN_ENTRY`` times and may count.
 
     The context, all but the last word, may be a candidate, and the suffix, all but the first, occur often enough.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 0):
+        for batch in small_batches(batches, 0, BATCH_BYTES):
             shorter, position, _ = coded_stream(batch.column(0))
             for _ in range(length - 2):
                 shorter = longer_runs(shorter)
@@ -168,11 +217,22 @@ def run_counts(coded: DataFrame, length: int, contexts, suffixes) -> DataFrame:
             last = last[contexts.value.may_hold(shorter[last - 1])]
             last = last[suffixes.value.may_hold(shorter[last])]
             context, suffix = shorter[last - 1], shorter[last]
-            _, first, n = np.unique(joined_code(context, suffix), return_index=True, return_counts=True)
-            yield _longs(context=context[first], suffix=suffix[first], n=n)
+            run = joined_code(context, suffix)
+            order, starts = together(run)
+            first = order[starts]
+            n = np.diff(np.append(starts, len(run))).astype(np.int32)
+            yield in_buckets(run[first], bits, context=context[first], suffix=suffix[first], n=n)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        context, suffix = (unpacked(rows[c], np.uint64) for c in ("context", "suffix"))
+        order, starts = together(joined_code(context, suffix))
+        n = np.add.reduceat(unpacked(rows["n"], np.int32)[order].astype(np.int64), starts)
+        often = n >= MIN_ENTRY
+        first = order[starts[often]]
+        return pa.Table.from_batches([_longs(context=context[first], suffix=suffix[first], n=n[often])])
 
-    counted = coded.select("codes").mapInArrow(count, "context long, suffix long, n long")
-    return counted.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    counted = coded.select("codes").mapInArrow(count, "bucket long, context binary, suffix binary, n binary")
+    return counted.groupBy("bucket").applyInArrow(add_up, "context long, suffix long, n long")
 
 
 def grow(shorter: DataFrame, entries: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -223,6 +283,11 @@ def fit_language_model(texts: DataFrame, depth: int = DEPTH) -> LanguageModel:
 
 
 def _fit(coded: DataFrame, depth: int = DEPTH) -> LanguageModel:
+    with shuffles_removed(coded.sparkSession):
+        return _grown(coded, depth)
+
+
+def _grown(coded: DataFrame, depth: int) -> LanguageModel:
     """Count all training texts and grow the tree one context length at a time."""
     start, end = (int(np.uint64(x).view(np.int64)) for x in (START, END))
     folder = run_folder(coded.sparkSession, "language_model")
@@ -230,10 +295,9 @@ def _fit(coded: DataFrame, depth: int = DEPTH) -> LanguageModel:
     is_word = F.col("run") != start
     total = words.where(is_word).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     tokens, distinct = int(total["n"] or 0), int(total["v"])
-    nothing = F.lit(0.0).alias("word_log")
     parts = words.where(is_word).select("run", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("word_log"), F.lit(0.0).alias("part"))
     runs = words.select("run", "n", (F.col("run") == end).alias("ends"), ((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("p"))
-    longest = 1
+    longest, bits, found = 1, bucket_bits(coded), f"{folder}/found"
     for length in range(2, depth + 2):
         candidates = runs.where(~F.col("ends") & (F.col("n") >= MIN_CONTEXT))
         n = candidates.count()
@@ -244,25 +308,55 @@ def _fit(coded: DataFrame, depth: int = DEPTH) -> LanguageModel:
         contexts, suffixes = share(Bitmap.of(candidates, "run", n)), share(Bitmap.of(often, "run", often.count()))
         longest = length
         parents = often.select(F.col("run").alias("suffix"), F.col("p").alias("parent"), "ends")
-        counted = run_counts(coded, length, contexts, suffixes).where(F.col("n") >= MIN_ENTRY)
+        counted = run_counts(coded, length, contexts, suffixes, bits)
         with staging_copy(counted.join(parents, "suffix"), folder) as (entries, _):
-            runs, kept = grow(runs, entries, f"{folder}/{length}")
-        for more in (kept, runs.where("part != 0")):
-            parts = parts.unionByName(more.select("run", "n", F.lit(0).alias("known"), nothing, "part"))
+            longer, kept = grow(runs, entries, f"{folder}/{length}")
+        for more in (kept, longer.where("part != 0")):
+            more.select("run", "n", "part").write.mode("append").parquet(found)
+        remove_own(coded.sparkSession, f"{folder}/{length - 1}")  # nothing reads the shorter runs any more
+        runs = longer
+    if longest > 1:
+        more = coded.sparkSession.read.schema("run long, n long, part double").parquet(found)
+        parts = parts.unionByName(more.select("run", "n", F.lit(0).alias("known"), F.lit(0.0).alias("word_log"), "part"))
+        remove_own(coded.sparkSession, f"{folder}/{longest}")
     merged = parts.groupBy("run").agg(*(f(c).alias(c) for f, c in ((F.max, "n"), (F.max, "known"), (F.max, "word_log"), (F.sum, "part"))))
-    return LanguageModel(_written(merged, f"{folder}/parts"), tokens, distinct, longest)
+    written = _written(merged, f"{folder}/parts")
+    remove_own(coded.sparkSession, found)
+    return LanguageModel(written, tokens, distinct, longest)
+
 
+def _with_all_columns(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with nulls for the columns that it lacks of ``run`` and ``SUMS``."""
+    names = ["bucket", "doc_key", "run", *SUMS]
+    have = dict(zip(batch.schema.names, batch.columns, strict=True))
+    return pa.RecordBatch.from_arrays([have.get(c, pa.nulls(len(batch), pa.binary())) for c in names], names=names)
 
-def bucketed_sums(runs: pa.Table, parts: pa.Table) -> pa.Table:
-    """Per document key what its runs of one bucket add up to, from lists of runs and the bucket's table of parts."""
-    key, run = (pc.list_flatten(runs[c]).to_numpy() for c in ("doc_key", "run"))
+
+def bucketed_sums(runs: pa.Table, parts: pa.Table, bits: int) -> pa.Table:
+    """What the runs of one bucket add to each document key, by the bucket's table of parts, in buckets of keys.
+
+    Rows without runs hold sums already, which are passed on.
+    """
+    ready = runs.filter(pc.is_null(runs["run"]))
+    runs = runs.filter(pc.is_valid(runs["run"]))
+    key, run = unpacked(runs["doc_key"], np.uint64), unpacked(runs["run"], np.int64)
     order = np.argsort(parts["run"].to_numpy())
     known = parts["run"].to_numpy()[order]
     at = np.minimum(np.searchsorted(known, run), max(0, len(known) - 1))
     found = known[at] == run if len(known) else np.zeros(len(run), bool)
     keys, place = np.unique(key[found], return_inverse=True)
-    sums = [np.bincount(place, parts[c].to_numpy()[order][at[found]], len(keys)) for c in ("known", "word_log", "part")]
-    return pa.table([pa.array(c) for c in (keys, *sums)], names=["doc_key", "known", "word_log", "part"])
+    sums = {c: np.bincount(place, parts[c].to_numpy()[order][at[found]], len(keys)) for c in SUMS[1:]}
+    sums = {"rows": np.zeros(len(keys)), **sums}
+    keys = np.concatenate([keys, unpacked(ready["doc_key"], np.uint64)])
+    sums = {c: np.concatenate([sums[c], unpacked(ready[c], np.float64)]) for c in SUMS}
+    return pa.Table.from_batches([in_buckets(keys, bits, doc_key=keys, **sums)])
+
+
+def summed_by_key(rows: pa.Table) -> pa.Table:
+    """The sums of each document key in one bucket of keys."""
+    keys, place = np.unique(unpacked(rows["doc_key"], np.int64), return_inverse=True)
+    sums = [np.bincount(place, unpacked(rows[c], np.float64), len(keys)) for c in SUMS]
+    return pa.table([pa.array(c) for c in (keys, *sums)], names=["doc_key", *SUMS])
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -273,75 +367,64 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _score(coded: DataFrame, model: LanguageModel) -> DataFrame:
     often = F.col("n") >= max(1.0, COMMON_SHARE * model.tokens)
     common = model.parts.where(often).toArrow().sort_by("run")
-    rest = model.parts.where(~often)
-    table = [common[c].to_numpy() for c in ("run", "known", "word_log", "part")]
-    known = coded.sparkSession.sparkContext.broadcast((table, Bitmap.of(rest, "run", rest.count())))
-    model_longest = model.longest
-    tokens = coded.agg(F.sum(F.size("codes"))).first()[0] or 0
-    buckets = 1 << (tokens // BUCKET_TOKENS).bit_length()
-
-    def runs(codes: np.ndarray, position: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Text number and code of the runs of each length, their places in the table of common ones, and whether they are there."""
-        text_of = np.repeat(np.arange(len(sizes)), sizes + 1)
-        where = known.value[0][0]
-        for length in range(1, model_longest + 1):
-            codes = longer_runs(codes) if length > 1 else codes
-            some = position >= length - 1
-            run = codes[some].view(np.int64)
-            at = np.minimum(np.searchsorted(where, run), max(0, len(where) - 1))
-            yield text_of[some], run, at, where[at] == run if len(where) else np.zeros(len(run), bool)
-
-    def by_lookup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 3):
-            sums = np.zeros((3, len(batch)))
-            stream = coded_stream(batch.column(3))
-            for text, _, at, found in runs(*stream):
-                for k, values in enumerate(known.value[0][1:]):
-                    sums[k] += np.bincount(text[found], values[at[found]], minlength=len(batch))
-            columns = [stream[2], sums[0].astype(np.int64), sums[1], sums[2]]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in range(3)), *map(pa.array, columns)],
-                names=["doc_id", "held_out", "doc_key", "n_tokens", "known", "word_logs", "parts"],
-            )
-
-    def other_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per bucket, with the lists of its runs and of the documents that hold them."""
-        for batch in small_batches(batches, 1):
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
-            for text, run, _, found in runs(*coded_stream(batch.column(1))):
-                wanted = ~found
-                wanted[wanted] = known.value[1].may_hold(run[wanted].view(np.uint64))
-                key, run = keys[text[wanted]], run[wanted]
-                bucket = run & (buckets - 1)
-                order = np.argsort(bucket, kind="stable")
-                filled, starts = np.unique(bucket[order], return_index=True)
-                ends = pa.array(np.append(starts, len(order)).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(ends, pa.array(c)) for c in (key[order], run[order])]
-                yield pa.RecordBatch.from_arrays([pa.array(filled), *lists], names=["bucket", "doc_key", "run"])
-
-    looked_up = coded.select("doc_id", "held_out", "doc_key", "codes").mapInArrow(
-        by_lookup, "doc_id long, held_out boolean, doc_key long, n_tokens long, known long, word_logs double, parts double"
-    )
-    listed = coded.select("doc_key", "codes").mapInArrow(other_runs, "bucket long, doc_key array<long>, run array<long>")
-    tables = rest.select(F.col("run").bitwiseAND(F.lit(buckets - 1)).alias("bucket"), "run", "known", "word_log", "part")
-    joined = (
-        listed.groupBy("bucket").cogroup(tables.groupBy("bucket"))
-        .applyInArrow(bucketed_sums, "doc_key long, known double, word_log double, part double")
-        .groupBy("doc_key")
-        .agg(*(F.sum(c).alias(c) for c in ("known", "word_log", "part")))
-    )
+    table = [common[c].to_numpy() for c in ("run", *SUMS[1:])]
+    known = coded.sparkSession.sparkContext.broadcast((table, Bitmap.of(model.parts, "run", model.parts.count())))
+    longest, bits = model.longest, bucket_bits(coded)
+
+    packed = ", ".join(f"{c} binary" for c in SUMS)
+
+    def sums_of(part: int) -> DataFrame:
+        """Per document key the sums over the runs whose codes begin with the bits ``part``."""
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Sums over the common runs of each document, and the other runs that may have a part, all in buckets."""
+            (where, *values), bitmap = known.value
+            for batch in small_batches(batches, 1, BATCH_BYTES):
+                keys = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
+                codes, position, sizes = coded_stream(batch.column(1))
+                text_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + 1)
+                sums = np.zeros((len(values), len(sizes)))
+                for length in range(1, longest + 1):
+                    codes = longer_runs(codes) if length > 1 else codes
+                    some = np.flatnonzero((codes >> np.uint64(64 - ROUND_BITS) == part) & (position >= length - 1))
+                    some = some[bitmap.may_hold(codes[some])]
+                    run, text = codes[some].view(np.int64), text_of[some]
+                    at = np.minimum(np.searchsorted(where, run), max(0, len(where) - 1))
+                    found = where[at] == run if len(where) else np.zeros(len(run), bool)
+                    for total, value in zip(sums, values, strict=True):
+                        total += np.bincount(text[found], value[at[found]], len(sizes))
+                    rest = run[~found].view(np.uint64)
+                    yield _with_all_columns(in_buckets(rest, bits, doc_key=keys[text[~found]], run=rest))
+                rows = np.full(len(keys), float(part == 0))  # counted in one round only
+                # They may go to any bucket, since they need no table.
+                yield _with_all_columns(in_buckets(keys, bits, doc_key=keys, rows=rows, **dict(zip(SUMS[1:], sums, strict=True))))
+
+        listed = coded.select("doc_key", "codes").mapInArrow(look_up, f"bucket long, doc_key binary, run binary, {packed}")
+        tables = model.parts.where(~often & (F.shiftrightunsigned("run", 64 - ROUND_BITS) == part))
+        tables = tables.select(F.shiftrightunsigned("run", 64 - bits).alias("bucket"), "run", *SUMS[1:])
+        return (
+            listed.groupBy("bucket").cogroup(tables.groupBy("bucket"))
+            .applyInArrow(lambda runs, parts: bucketed_sums(runs, parts, bits), f"bucket long, doc_key binary, {packed}")
+            .groupBy("bucket")
+            .applyInArrow(summed_by_key, ", ".join(["doc_key long", *(f"{c} double" for c in SUMS)]))
+        )
+
+    folder = run_folder(coded.sparkSession, "language_model_sums")
+    with shuffles_removed(coded.sparkSession):
+        rounds = [_written(sums_of(part), f"{folder}/{part}") for part in range(1 << ROUND_BITS)]
+    sums = reduce(DataFrame.unionByName, rounds).groupBy("doc_key").agg(*(F.sum(c).alias(c) for c in SUMS))
     # Equal rows share a key and were summed together, so each gets its share.
-    rows = coded.groupBy("doc_key").agg(F.count(F.lit(1)).alias("rows"))
-    share = joined.join(rows, "doc_key").select("doc_key", *((F.col(c) / F.col("rows")).alias(f"more_{c}") for c in ("known", "word_log", "part")))
-    base = F.col("word_logs") + F.coalesce("more_word_log", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))
-    return looked_up.join(share, "doc_key", "left").select(
+    share = sums.select("doc_key", *((F.col(c) / F.col("rows")).alias(c) for c in SUMS[1:]))
+    base = F.col("word_log") - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))
+    rows = coded.select("doc_id", "held_out", "doc_key", (F.size("codes") - 1).cast("long").alias("n_tokens"))
+    return rows.join(share, "doc_key").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("known") + F.coalesce(F.round("more_known"), F.lit(0.0))).cast("long").alias("n_known"),
+        F.round("known").cast("long").alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("parts") + F.coalesce("more_part", F.lit(0.0))).alias("score"),
+        (base + F.col("part")).alias("score"),
     )
 
 

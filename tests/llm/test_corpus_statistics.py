@@ -147,6 +147,23 @@ def test_parts_of_a_batch_hold_their_own_words():
     assert position.tolist() == [0, 1, 2, 3, 0, 1, 0, 1, 2, 3, 4]
 
 
+def test_numbers_come_back_from_their_buckets():
+    codes = np.random.default_rng(4).integers(0, 1 << 63, 1000).astype(np.uint64) * np.uint64(2)
+    packed = pa.Table.from_batches([suffix_tree.in_buckets(codes, 3, code=codes), suffix_tree.in_buckets(codes[:0], 3, code=codes[:0])])
+    assert packed["bucket"].to_pylist() == list(range(8))
+    for bucket, numbers in zip(packed["bucket"].to_pylist(), packed["code"].to_pylist(), strict=True):
+        assert sorted(np.frombuffer(numbers, np.uint64)) == sorted(codes[codes >> np.uint64(61) == bucket])
+
+
+def test_shuffle_files_and_spent_tables_do_not_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "run_folder", lambda _, job: f"{tmp_path}/{job}")
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    suffix_tree.fit_language_model(spark.createDataFrame([("a b c d e f",)] * 50, "text string"))
+    assert {p.name for p in (tmp_path / "language_model").iterdir()} == {"words", "parts"}
+    assert spark.conf.get(name) == before
+
+
 def test_rare_words_predict_what_follows_them(spark):
     rng = np.random.default_rng(8)
     names = rng.permutation(np.repeat(np.arange(11_000), 14)).reshape(-1, 100)
